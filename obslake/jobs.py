@@ -14,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.plans import climate, forecast, hourly, quality
+from obslake.config import SDMX_DATASET
+from obslake.plans import climate, demographics, forecast, hourly, quality, sdmx
 from obslake.plans import weather as W
 from obslake.sources import requests as R
 from obslake.sources import tables
@@ -226,3 +227,60 @@ def sdmx_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_backfill_requests(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return R.missing_backfill_requests(weather_backfill_requests(spark, tables_dir, as_of), _payloads(spark, tables_dir))
+
+
+# Statistics
+
+
+def _sdmx_filters(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
+    specs = tables.dataset_specs(spark, tables_dir)
+    row = specs.where(specs.dataset == SDMX_DATASET).select("filters").first()
+    return dict(row["filters"] or {}) if row is not None else {}
+
+
+def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sdmx.population_observations(tables.sdmx_payloads(spark, tables_dir), _sdmx_filters(spark, tables_dir))
+
+
+def _indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.demographic_indicators(_observations(spark, tables_dir))
+
+
+def sdmx_payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sdmx.payload_decode(tables.sdmx_payloads(spark, tables_dir))
+
+
+def sdmx_series_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sdmx.series_parse(tables.sdmx_payloads(spark, tables_dir))
+
+
+def population_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _observations(spark, tables_dir)
+
+
+def sdmx_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sdmx.sdmx_rejects(tables.sdmx_payloads(spark, tables_dir))
+
+
+def demographic_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _indicators(spark, tables_dir)
+
+
+def indicator_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.indicator_year_over_year(_indicators(spark, tables_dir))
+
+
+def area_age_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.area_age_extremes(_indicators(spark, tables_dir))
+
+
+def median_age_gender_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.median_age_gender_gap(_indicators(spark, tables_dir))
+
+
+def sdmx_unit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.sdmx_unit_conflicts(_observations(spark, tables_dir))
+
+
+def sdmx_series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.sdmx_series_catalog(_observations(spark, tables_dir))
