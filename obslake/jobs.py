@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.config import SDMX_DATASET
-from obslake.plans import climate, demographics, forecast, hourly, quality, sdmx
+from obslake.plans import climate, demographics, forecast, hourly, pipelines, quality, sdmx
 from obslake.plans import weather as W
+from obslake.sources import bronze, fetch, storage, tables
 from obslake.sources import requests as R
-from obslake.sources import tables
 
 # Date up to which backfill requests are built when no other date is given:
 # the last day of the latest year the archive specification covers.
@@ -284,3 +284,56 @@ def sdmx_unit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sdmx_series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demographics.sdmx_series_catalog(_observations(spark, tables_dir))
+
+
+# Fetching, landing and refresh (these write under a fresh folder of the
+# session's checkpoint location unless given a lake root)
+
+
+def weather_archive_fetch(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    specs = tables.dataset_specs(spark, tables_dir)
+    reqs = R.weather_request_urls(weather_backfill_requests(spark, tables_dir, as_of), specs)
+    return fetch.fetch(reqs, body_type="text")
+
+
+def weather_forecast_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    specs = tables.dataset_specs(spark, tables_dir)
+    reqs = R.weather_request_urls(weather_forecast_requests(spark, tables_dir), specs)
+    return fetch.fetch(reqs, body_type="text")
+
+
+def sdmx_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.fetch(sdmx_requests(spark, tables_dir), body_type="bytes", max_attempts=1)
+
+
+def _raw_path(spark: SparkSession, tables_dir: str, dataset: str, lake_root: str) -> str:
+    spec = tables.dataset_specs(spark, tables_dir).where(f"dataset = '{dataset}'").select("raw_path").first()
+    return storage.resolve(lake_root, spec["raw_path"])
+
+
+def weather_bronze_landing(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the staged weather responses (`weather_payloads`) in bronze."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    path = _raw_path(spark, tables_dir, "weather_archive", root)
+    return bronze.land(spark, _payloads(spark, tables_dir), path, tables.WEATHER_PAYLOADS)
+
+
+def sdmx_bronze_landing(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the staged statistics responses (`sdmx_payloads`) in bronze."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    path = _raw_path(spark, tables_dir, SDMX_DATASET, root)
+    return bronze.land(spark, tables.sdmx_payloads(spark, tables_dir), path, tables.SDMX_PAYLOADS)
+
+
+def weather_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild the weather silver and gold tables from landed bronze."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    return pipelines.weather_refresh(spark, _payloads(spark, tables_dir), tables.dataset_specs(spark, tables_dir), root)
+
+
+def demographics_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild the statistics silver and gold tables from landed bronze."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    return pipelines.demographics_refresh(
+        spark, tables.sdmx_payloads(spark, tables_dir), tables.dataset_specs(spark, tables_dir), root
+    )

@@ -136,7 +136,11 @@ REJECT_COLUMNS = ("request_id", "dataset", "section", "position", "reason", "raw
 
 def weather_rejects(payloads: DataFrame) -> DataFrame:
     """Quarantine: invalid documents and bad array positions, with a reason."""
-    parsed = parsed_payloads(payloads)
+    return rejects_from(parsed_payloads(payloads))
+
+
+def rejects_from(parsed: DataFrame) -> DataFrame:
+    """Rejects of already parsed payloads (see `parsed_payloads`)."""
     bad_docs = parsed.where(~F.col("valid")).select(
         "request_id",
         "dataset",
@@ -146,9 +150,9 @@ def weather_rejects(payloads: DataFrame) -> DataFrame:
         F.col("payload").alias("raw"),
     )
     docs = parsed.where(F.col("valid"))
-    parts = [bad_docs]
+    out = bad_docs
     for section, positions in (("daily", daily_positions), ("hourly", hourly_positions)):
-        parts.append(
+        out = out.unionByName(
             positions(docs)
             .where(F.col("reason").isNotNull())
             .select(
@@ -160,28 +164,30 @@ def weather_rejects(payloads: DataFrame) -> DataFrame:
                 F.when(F.col("reason") != "no_time", F.col("time_text")).alias("raw"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out.dropDuplicates(["request_id", "section", "position", "reason"])
 
 
 def daily_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
     """Daily readings of valid documents before merging across documents."""
-    return (
-        daily_positions(valid_documents(payloads, dataset))
-        .where(F.col("reason").isNull())
-        .drop("reason", "time_text")
-    )
+    return daily_candidates_from(parsed_payloads(payloads), dataset)
 
 
 def hourly_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
     """Hourly readings of valid documents before merging across documents."""
-    return (
-        hourly_positions(valid_documents(payloads, dataset))
-        .where(F.col("reason").isNull())
-        .drop("reason", "time_text")
-    )
+    return hourly_candidates_from(parsed_payloads(payloads), dataset)
+
+
+def _valid(parsed: DataFrame, dataset: str | None) -> DataFrame:
+    docs = parsed.where(F.col("valid"))
+    return docs if dataset is None else docs.where(F.col("dataset") == dataset)
+
+
+def daily_candidates_from(parsed: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
+    return daily_positions(_valid(parsed, dataset)).where(F.col("reason").isNull()).drop("reason", "time_text")
+
+
+def hourly_candidates_from(parsed: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
+    return hourly_positions(_valid(parsed, dataset)).where(F.col("reason").isNull()).drop("reason", "time_text")
 
 
 DAILY_FACT_COLUMNS = (
@@ -205,7 +211,18 @@ HOURLY_FACT_COLUMNS = (
 )
 
 
-def merge_daily(candidates: DataFrame) -> DataFrame:
+SOURCE_COLUMNS = ("source_request_id", "source_fetched_at")
+
+
+def _source(keep: bool) -> list:
+    """The winning document of each fact row, kept in stored tables so later
+    merges can apply the latest-fetch rule."""
+    if not keep:
+        return []
+    return [F.col("request_id").alias("source_request_id"), F.col("fetched_at").alias("source_fetched_at")]
+
+
+def merge_daily(candidates: DataFrame, keep_source: bool = False) -> DataFrame:
     """One row per location and date; the latest fetch supplies every value."""
     latest = keep_first(candidates, [*LOC, "date"], latest_fetch_order())
     return latest.select(
@@ -214,12 +231,13 @@ def merge_daily(candidates: DataFrame) -> DataFrame:
         date_id(F.col("date")).alias("date_id"),
         "date",
         *(name for name, _ in DAILY_MEASURES),
+        *_source(keep_source),
         F.year("date").alias("year"),
         F.month("date").alias("month"),
     )
 
 
-def merge_hourly(candidates: DataFrame) -> DataFrame:
+def merge_hourly(candidates: DataFrame, keep_source: bool = False) -> DataFrame:
     """One row per location and local hour; the latest fetch supplies every value."""
     latest = keep_first(candidates, [*LOC, "datetime"], latest_fetch_order())
     return latest.select(
@@ -228,6 +246,7 @@ def merge_hourly(candidates: DataFrame) -> DataFrame:
         datetime_id(F.col("datetime")).alias("datetime_id"),
         "datetime",
         *(name for name, _ in HOURLY_MEASURES),
+        *_source(keep_source),
         F.year("datetime").alias("year"),
         F.month("datetime").alias("month"),
     )
@@ -243,7 +262,11 @@ def weather_hourly_fact(payloads: DataFrame) -> DataFrame:
 
 def location_dimension(payloads: DataFrame) -> DataFrame:
     """One row per distinct location tuple of valid documents (both datasets)."""
-    locs = valid_documents(payloads).select(*LOC).distinct()
+    return location_dimension_from(parsed_payloads(payloads))
+
+
+def location_dimension_from(parsed: DataFrame) -> DataFrame:
+    locs = _valid(parsed, None).select(*LOC).distinct()
     return locs.select(location_id().alias("location_id"), *LOC)
 
 
