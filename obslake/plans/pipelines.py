@@ -197,7 +197,7 @@ def upsert_daily_fact(
     storage.write_partitions(merged, fact_path, ("year", "month"))
 
     dims = spark.read.parquet(location_path)
-    grown = dims.unionByName(W.location_dimension_from(parsed)).dropDuplicates(["location_id"])
+    grown = dims.unionByName(W.location_dimension_from(parsed)).distinct()
     grown = grown.checkpoint(eager=True)
     storage.write_table(grown, location_path)
     return spark.read.schema(schema).parquet(fact_path)
@@ -228,7 +228,7 @@ def upsert_observations(
     stored = spark.read.schema(schema).parquet(table_path).select(*columns)
     new_rows = sdmx.observations_with_source(new_payloads, filters).select(*columns)
     keys = [*SDMX_DIMENSIONS, "year"]
-    merged = keep_first(stored.unionByName(new_rows), keys, sdmx.OBS_ORDER)
+    merged = keep_first(stored.unionByName(new_rows), keys, sdmx.obs_order())
     new_ids = new_rows.select("request_id").distinct()
     changed = merged.join(new_ids, "request_id", "left_semi").limit(1).count() > 0
     if changed:

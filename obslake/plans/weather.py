@@ -115,7 +115,8 @@ def document_parse(payloads: DataFrame) -> DataFrame:
         _section_measures(F.col("daily")).alias("daily_measures"),
         _section_measures(F.col("hourly")).alias("hourly_measures"),
     )
-    return docs.dropDuplicates(["request_id"])
+    # Copies of a request are identical rows, so distinct keeps one each.
+    return docs.distinct()
 
 
 CARRY = ("request_id", "dataset", "chunk", "fetched_at", *LOC)
@@ -164,7 +165,7 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
                 F.when(F.col("reason") != "no_time", F.col("time_text")).alias("raw"),
             )
         )
-    return out.dropDuplicates(["request_id", "section", "position", "reason"])
+    return out.distinct()
 
 
 def daily_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
@@ -310,8 +311,9 @@ def datetime_dimension(hourly_fact: DataFrame) -> DataFrame:
 
 def weather_forecast_hourly(payloads: DataFrame) -> DataFrame:
     """Every hourly value of every valid forecast document, kept per issue."""
-    rows = hourly_candidates(payloads, WEATHER_FORECAST).dropDuplicates(["request_id", "datetime"])
+    rows = hourly_candidates(payloads, WEATHER_FORECAST)
     issue = F.col("chunk").try_cast("date")
+    # Copies of one response give identical rows; distinct keeps one each.
     return rows.select(
         "request_id",
         "fetched_at",
@@ -323,4 +325,4 @@ def weather_forecast_hourly(payloads: DataFrame) -> DataFrame:
         "datetime",
         F.datediff(F.to_date("datetime"), issue).alias("lead_day"),
         *(name for name, _ in HOURLY_MEASURES),
-    )
+    ).distinct()

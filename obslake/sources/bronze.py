@@ -30,7 +30,8 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
         merged = kept.unionByName(good)
     else:
         merged = good
-    merged = merged.dropDuplicates([*PARTITIONS, "request_id"])
+    # Rows sharing a request_id are copies of one response: keep one.
+    merged = merged.distinct()
     # The write replaces partitions this plan reads from: materialize first
     # in the checkpoint folder so the overwrite never reads its own output.
     storage.checkpoint_root(spark)
