@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.config import SDMX_DATASET
-from obslake.plans import climate, demographics, forecast, hourly, pipelines, quality, sdmx
+from obslake.plans import climate, demographics, forecast, hourly, model, pipelines, quality, sdmx
 from obslake.plans import weather as W
 from obslake.sources import bronze, fetch, storage, tables
 from obslake.sources import requests as R
@@ -337,3 +337,10 @@ def demographics_refresh(spark: SparkSession, tables_dir: str, lake_root: str |
     return pipelines.demographics_refresh(
         spark, tables.sdmx_payloads(spark, tables_dir), tables.dataset_specs(spark, tables_dir), root
     )
+
+
+# Forecasting model
+
+
+def next_day_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.next_day_temperature_model(_daily(spark, tables_dir))
