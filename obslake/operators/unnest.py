@@ -10,8 +10,9 @@ as a candidate reading or set aside with a reason:
 * `repeated_time`: an earlier position of the same document holds the same
   valid time (the first position wins).
 
-Repeats are found inside each document's array (sort, then compare
-neighbours), so classifying positions needs no shuffle.
+Times are parsed once per document into an array. Repeats are found inside
+that array (sort, then compare neighbours) only when it has duplicates, so
+classifying positions needs no shuffle.
 """
 
 from __future__ import annotations
@@ -23,29 +24,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIME = "time"
+EMPTY_INTS = "array<int>"
 
 
-def _repeated_positions(time: Column, parse: Callable[[Column], Column]) -> Column:
-    """Positions (0-based) whose valid time already occurred earlier."""
-    indexed = F.transform(time, lambda t, i: F.struct(t.alias("t"), i.alias("i")))
-    valid = F.filter(indexed, lambda x: parse(x["t"]).isNotNull())
-    has_repeats = F.size(F.array_distinct(F.transform(valid, lambda x: x["t"]))) < F.size(valid)
-    init = F.struct(
-        F.lit(None).cast("string").alias("prev"),
-        F.array().cast("array<int>").alias("rep"),
-    )
+def _repeated_positions(parsed: Column, valid_positions: Column) -> Column:
+    """Positions whose valid time already occurred at an earlier position.
+
+    `valid_positions` holds struct(v, i) for the valid times, in position
+    order; sorting by (v, i) puts the first occurrence of each time before
+    its repeats.
+    """
+    has_repeats = F.size(F.array_distinct(F.filter(parsed, lambda v: v.isNotNull()))) < F.size(valid_positions)
+    init = F.struct(F.get(parsed, F.lit(-1)).alias("prev"), F.array().cast(EMPTY_INTS).alias("rep"))
     walk = F.aggregate(
-        F.array_sort(valid),
+        F.array_sort(valid_positions),
         init,
         lambda acc, x: F.struct(
-            x["t"].alias("prev"),
-            F.when(acc["prev"] == x["t"], F.array_append(acc["rep"], x["i"]))
-            .otherwise(acc["rep"])
-            .alias("rep"),
+            x["v"].alias("prev"),
+            F.when(acc["prev"] == x["v"], F.array_append(acc["rep"], x["i"])).otherwise(acc["rep"]).alias("rep"),
         ),
         lambda acc: acc["rep"],
     )
-    return F.when(has_repeats, walk).otherwise(F.array().cast("array<int>"))
+    return F.when(has_repeats, walk).otherwise(F.array().cast(EMPTY_INTS))
 
 
 def explode_section(
@@ -65,27 +65,30 @@ def explode_section(
     m = F.col(section)
     time = m.getItem(TIME)
     others = F.map_values(F.map_filter(m, lambda k, v: k != F.lit(TIME)))
-    reach = F.aggregate(
-        others, F.lit(0), lambda acc, a: F.greatest(acc, F.coalesce(F.size(a), F.lit(0)))
-    )
-    staged = docs.select(
+    reach = F.aggregate(others, F.lit(0), lambda acc, a: F.greatest(acc, F.coalesce(F.size(a), F.lit(0))))
+    per_doc = docs.select(
         *carry,
         time.alias("_time"),
+        F.transform(time, parse).alias("_parsed"),
         F.coalesce(F.size(time), F.lit(0)).alias("_n_time"),
         F.coalesce(reach, F.lit(0)).alias("_reach"),
-        F.coalesce(_repeated_positions(time, parse), F.array().cast("array<int>")).alias(
-            "_repeats"
-        ),
         *[m.getItem(name).try_cast(T.ArrayType(dtype)).alias(f"_m_{name}") for name, dtype in measures],
     )
-    n_pos = F.greatest(F.col("_n_time"), F.col("_reach"))
-    positions = F.when(n_pos > 0, F.sequence(F.lit(0), n_pos - 1)).otherwise(
-        F.array().cast("array<int>")
+    with_valid = per_doc.withColumn(
+        "_valid",
+        F.filter(
+            F.transform(F.col("_parsed"), lambda v, i: F.struct(v.alias("v"), i.alias("i"))),
+            lambda x: x["v"].isNotNull(),
+        ),
     )
+    staged = with_valid.withColumn(
+        "_repeats", F.coalesce(_repeated_positions(F.col("_parsed"), F.col("_valid")), F.array().cast(EMPTY_INTS))
+    ).drop("_valid")
+    n_pos = F.greatest(F.col("_n_time"), F.col("_reach"))
+    positions = F.when(n_pos > 0, F.sequence(F.lit(0), n_pos - 1)).otherwise(F.array().cast(EMPTY_INTS))
     exploded = staged.select("*", F.explode(positions).alias("position"))
     pos = F.col("position")
-    text = F.get(F.col("_time"), pos)
-    parsed = parse(text)
+    parsed = F.get(F.col("_parsed"), pos)
     reason = (
         F.when(pos >= F.col("_n_time"), F.lit("no_time"))
         .when(parsed.isNull(), F.lit("bad_time"))
@@ -94,7 +97,7 @@ def explode_section(
     return exploded.select(
         *carry,
         pos,
-        F.when(pos < F.col("_n_time"), text).alias("time_text"),
+        F.when(pos < F.col("_n_time"), F.get(F.col("_time"), pos)).alias("time_text"),
         parsed.alias(time_name),
         reason.alias("reason"),
         *[F.get(F.col(f"_m_{name}"), pos).alias(name) for name, _ in measures],

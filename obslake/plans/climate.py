@@ -60,12 +60,21 @@ def month_extremes(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def climate_trends_yearly(daily: DataFrame) -> DataFrame:
     """Climate metrics per location and year over the year's daily rows, with
-    the hottest and coldest month."""
+    the hottest and coldest month.
+
+    One shuffle on (location, year) serves both: a window attaches each
+    day's monthly mean, and a single aggregate takes the metrics and the
+    extreme months (a minimum over days equals the minimum over months)."""
     keys = (*LOCATION, "year")
-    yearly = daily.groupBy(*keys).agg(*_trend_aggregates())
-    extremes = month_extremes(daily, ("location_id", "year"))
-    return yearly.join(extremes, ["location_id", "year"], "left").select(
-        *keys, *TREND_METRICS, "hottest_month", "coldest_month"
+    by_year = daily.repartition("location_id", "year")
+    m = F.avg("temperature_2m_mean").over(Window.partitionBy("location_id", "year", "month"))
+    with_month = by_year.withColumn("_m", m)
+    ranked = F.when(F.col("_m").isNotNull(), F.struct((-F.col("_m")).alias("k"), F.col("month")))
+    ranked_low = F.when(F.col("_m").isNotNull(), F.struct(F.col("_m").alias("k"), F.col("month")))
+    return with_month.groupBy(*keys).agg(
+        *_trend_aggregates(),
+        F.min(ranked).getField("month").alias("hottest_month"),
+        F.min(ranked_low).getField("month").alias("coldest_month"),
     )
 
 

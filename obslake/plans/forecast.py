@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obslake.operators.gate import keep_where
 from obslake.operators.latest import keep_first, latest_fetch_order
 
 PLACE = ("latitude", "longitude", "timezone")
@@ -36,11 +37,11 @@ def forecast_vs_archive_error(forecast_hourly: DataFrame, hourly_fact: DataFrame
     averaged first, so each forecast hour pairs once.
     """
     archive = (
-        hourly_fact.where(F.col("temperature_2m").isNotNull())
+        keep_where(hourly_fact, F.col("temperature_2m").isNotNull())
         .groupBy(*PLACE, "datetime")
         .agg(F.avg("temperature_2m").alias("archive"))
     )
-    fc = forecast_hourly.where(F.col("temperature_2m").isNotNull()).select(
+    fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull()).select(
         *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
     )
     cond = [fc[c].eqNullSafe(archive[c]) for c in (*PLACE, "datetime")]

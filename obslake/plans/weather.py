@@ -25,8 +25,10 @@ from obslake.config import (
 )
 from obslake.functions.keys import date_id, datetime_id, location_id, normalized_loc
 from obslake.functions.timeparse import strict_date, strict_local_hour
+from obslake.operators.gate import keep_where
 from obslake.operators.latest import keep_first, latest_fetch_order
 from obslake.operators.unnest import explode_section
+from obslake.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
 
@@ -66,7 +68,7 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
     One row per landed row; copies of a request are still present. `valid`
     is true for a strict JSON object with nothing after it.
     """
-    landed = payloads.where(F.col("status") == 200)
+    landed = spread(payloads.where(F.col("status") == 200))
     doc = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, STRICT_JSON)
     text = F.trim(F.col("payload"))
     parsed = landed.select(*DOC_KEYS, "payload", doc.alias("doc"))
@@ -89,10 +91,9 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def valid_documents(payloads: DataFrame, dataset: str | None = None) -> DataFrame:
-    docs = parsed_payloads(payloads).where(F.col("valid"))
     if dataset is not None:
-        docs = docs.where(F.col("dataset") == dataset)
-    return docs
+        payloads = payloads.where(F.col("dataset") == dataset)
+    return keep_where(parsed_payloads(payloads), F.col("valid"))
 
 
 def _section_measures(section: F.Column) -> F.Column:
@@ -142,7 +143,7 @@ def weather_rejects(payloads: DataFrame) -> DataFrame:
 
 def rejects_from(parsed: DataFrame) -> DataFrame:
     """Rejects of already parsed payloads (see `parsed_payloads`)."""
-    bad_docs = parsed.where(~F.col("valid")).select(
+    bad_docs = keep_where(parsed, ~F.col("valid")).select(
         "request_id",
         "dataset",
         F.lit("document").alias("section"),
@@ -150,7 +151,7 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
         F.lit("not_json").alias("reason"),
         F.col("payload").alias("raw"),
     )
-    docs = parsed.where(F.col("valid"))
+    docs = keep_where(parsed, F.col("valid"))
     out = bad_docs
     for section, positions in (("daily", daily_positions), ("hourly", hourly_positions)):
         out = out.unionByName(
@@ -179,8 +180,9 @@ def hourly_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> Da
 
 
 def _valid(parsed: DataFrame, dataset: str | None) -> DataFrame:
-    docs = parsed.where(F.col("valid"))
-    return docs if dataset is None else docs.where(F.col("dataset") == dataset)
+    if dataset is not None:
+        parsed = parsed.where(F.col("dataset") == dataset)
+    return keep_where(parsed, F.col("valid"))
 
 
 def daily_candidates_from(parsed: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:

@@ -95,3 +95,19 @@ def weather_sites(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_specs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dataset_specs")
+
+
+def spread(df: DataFrame, key: str = "request_id") -> DataFrame:
+    """Hash-distribute rows on `key` when the scan yields fewer tasks than
+    the session can run at once.
+
+    Landed responses are few, large documents: a table stored as one row
+    group would otherwise be parsed by a single task. A table already split
+    into at least as many tasks as the cluster runs is left as it is, so
+    large inputs pay no extra shuffle. Copies of a request land together.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, key)
