@@ -176,3 +176,35 @@ def same_float(a, b):
     if isinstance(a, float) and isinstance(b, float) and math.isnan(a):
         return math.isnan(b)
     return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+
+
+def forecast_rows(payload_rows):
+    """weather_forecast_hourly rows as dicts (one per document and valid
+    hourly position)."""
+    out = []
+    for r, doc in documents(payload_rows):
+        if r["dataset"] != "weather_forecast":
+            continue
+        loc = loc_of(doc)
+        issue = dt.date.fromisoformat(r["chunk"])
+        for pos, text, parsed, reason, values in positions(r, doc, "hourly", HOURLY_MEASURES, parse_hour):
+            if reason is None:
+                row = dict(zip(LOC, loc))
+                row.update(values)
+                row.update(
+                    request_id=r["request_id"], fetched_at=r["fetched_at"], datetime=parsed,
+                    lead_day=(parsed.date() - issue).days,
+                )
+                out.append(row)
+    return out
+
+
+def fact_rows(payload_rows, section):
+    key_name = "date" if section == "daily" else "datetime"
+    out = []
+    for key, values in fact(payload_rows, section).items():
+        row = dict(zip(LOC, key[:6]))
+        row[key_name] = key[6]
+        row.update(values)
+        out.append(row)
+    return out
