@@ -48,20 +48,16 @@ def _repeated_positions(parsed: Column, valid_positions: Column) -> Column:
     return F.when(has_repeats, walk).otherwise(F.array().cast(EMPTY_INTS))
 
 
-def explode_section(
+def stage_section(
     docs: DataFrame,
     section: str,
     measures: Sequence[tuple[str, T.DataType]],
     parse: Callable[[Column], Column],
     carry: Sequence[str],
-    time_name: str,
 ) -> DataFrame:
-    """One row per position of `section` in each document.
-
-    `docs` holds a column `section` of type map<string, array<string>>.
-    Output columns: `carry`, `position`, `time_text`, `time_name` (parsed),
-    `reason` (null for a candidate) and one typed column per measure.
-    """
+    """One row per document with the section's arrays prepared: the time
+    texts, the parsed times, the count of times, the farthest position any
+    array reaches, the repeated positions and the typed measure arrays."""
     m = F.col(section)
     time = m.getItem(TIME)
     others = F.map_values(F.map_filter(m, lambda k, v: k != F.lit(TIME)))
@@ -81,9 +77,26 @@ def explode_section(
             lambda x: x["v"].isNotNull(),
         ),
     )
-    staged = with_valid.withColumn(
+    return with_valid.withColumn(
         "_repeats", F.coalesce(_repeated_positions(F.col("_parsed"), F.col("_valid")), F.array().cast(EMPTY_INTS))
     ).drop("_valid")
+
+
+def explode_section(
+    docs: DataFrame,
+    section: str,
+    measures: Sequence[tuple[str, T.DataType]],
+    parse: Callable[[Column], Column],
+    carry: Sequence[str],
+    time_name: str,
+) -> DataFrame:
+    """One row per position of `section` in each document.
+
+    `docs` holds a column `section` of type map<string, array<string>>.
+    Output columns: `carry`, `position`, `time_text`, `time_name` (parsed),
+    `reason` (null for a candidate) and one typed column per measure.
+    """
+    staged = stage_section(docs, section, measures, parse, carry)
     n_pos = F.greatest(F.col("_n_time"), F.col("_reach"))
     positions = F.when(n_pos > 0, F.sequence(F.lit(0), n_pos - 1)).otherwise(F.array().cast(EMPTY_INTS))
     exploded = staged.select("*", F.explode(positions).alias("position"))
@@ -102,3 +115,4 @@ def explode_section(
         reason.alias("reason"),
         *[F.get(F.col(f"_m_{name}"), pos).alias(name) for name, _ in measures],
     )
+
