@@ -183,7 +183,7 @@ def upsert_daily_fact(
     location dimension gains the new locations; ids are hashes of the
     location tuple, so existing ids never change.
     """
-    parsed = W.parsed_payloads(new_payloads)
+    parsed = W.parsed_payloads(new_payloads, ("daily",))
     new_rows = W.merge_daily(W.daily_candidates_from(parsed), keep_source=True)
     schema = daily_fact_schema()
     columns = [f.name for f in schema.fields]

@@ -35,16 +35,24 @@ CORRUPT = "_corrupt_record"
 SECTION = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 UNITS = T.MapType(T.StringType(), T.StringType())
 
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, LOC_TYPES[name]) for name in LOC]
-    + [
-        T.StructField("daily_units", UNITS),
-        T.StructField("daily", SECTION),
-        T.StructField("hourly_units", UNITS),
-        T.StructField("hourly", SECTION),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+SECTION_TYPES = {"daily": SECTION, "hourly": SECTION, "daily_units": UNITS, "hourly_units": UNITS}
+BOTH = ("daily", "hourly")
+
+
+def payload_schema(sections: tuple[str, ...]) -> T.StructType:
+    """Explicit schema of a weather response: the location tuple, the
+    requested sections and the corrupt-record column.
+
+    A job declares only the sections it reads, so the parser materializes
+    nothing else (the hourly section is about 24 times the daily one). The
+    whole text is still tokenized, so a syntax error anywhere marks the
+    response invalid for every job.
+    """
+    return T.StructType(
+        [T.StructField(name, LOC_TYPES[name]) for name in LOC]
+        + [T.StructField(s, SECTION_TYPES[s]) for s in sections]
+        + [T.StructField(CORRUPT, T.StringType())]
+    )
 
 # Strict JSON: double quotes only, no NaN/Infinity tokens; a record that does
 # not parse is kept with its text in the corrupt-record column.
@@ -62,14 +70,15 @@ STRICT_JSON = {
 DOC_KEYS = ("request_id", "dataset", "chunk", "url", "fetched_at")
 
 
-def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Landed responses (status 200) with their parsed document.
+def parsed_payloads(payloads: DataFrame, sections: tuple[str, ...] = BOTH) -> DataFrame:
+    """Landed responses (status 200) with their parsed document: the
+    location tuple and the requested `sections`.
 
     One row per landed row; copies of a request are still present. `valid`
     is true for a strict JSON object with nothing after it.
     """
     landed = spread(payloads.where(F.col("status") == 200))
-    doc = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, STRICT_JSON)
+    doc = F.from_json(F.col("payload"), payload_schema(tuple(sections)), STRICT_JSON)
     text = F.trim(F.col("payload"))
     parsed = landed.select(*DOC_KEYS, "payload", doc.alias("doc"))
     valid = (
@@ -83,17 +92,16 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
         F.coalesce(valid, F.lit(False)).alias("valid"),
         F.col("payload"),
         *normalized_loc("doc"),
-        F.col("doc.daily").alias("daily"),
-        F.col("doc.hourly").alias("hourly"),
-        F.col("doc.daily_units").alias("daily_units"),
-        F.col("doc.hourly_units").alias("hourly_units"),
+        *[F.col(f"doc.{s}").alias(s) for s in sections],
     )
 
 
-def valid_documents(payloads: DataFrame, dataset: str | None = None) -> DataFrame:
+def valid_documents(
+    payloads: DataFrame, dataset: str | None = None, sections: tuple[str, ...] = ()
+) -> DataFrame:
     if dataset is not None:
         payloads = payloads.where(F.col("dataset") == dataset)
-    return keep_where(parsed_payloads(payloads), F.col("valid"))
+    return keep_where(parsed_payloads(payloads, sections), F.col("valid"))
 
 
 def _section_measures(section: F.Column) -> F.Column:
@@ -105,7 +113,7 @@ def _section_measures(section: F.Column) -> F.Column:
 def document_parse(payloads: DataFrame) -> DataFrame:
     """One typed row per valid weather document, with array lengths and the
     measures each section carries."""
-    docs = valid_documents(payloads).select(
+    docs = valid_documents(payloads, sections=BOTH).select(
         "request_id",
         "dataset",
         "chunk",
@@ -138,7 +146,7 @@ REJECT_COLUMNS = ("request_id", "dataset", "section", "position", "reason", "raw
 
 def weather_rejects(payloads: DataFrame) -> DataFrame:
     """Quarantine: invalid documents and bad array positions, with a reason."""
-    return rejects_from(parsed_payloads(payloads))
+    return rejects_from(parsed_payloads(payloads, BOTH))
 
 
 def rejects_from(parsed: DataFrame) -> DataFrame:
@@ -171,12 +179,16 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
 
 def daily_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
     """Daily readings of valid documents before merging across documents."""
-    return daily_candidates_from(parsed_payloads(payloads), dataset)
+    if dataset is not None:
+        payloads = payloads.where(F.col("dataset") == dataset)
+    return daily_candidates_from(parsed_payloads(payloads, ("daily",)), dataset)
 
 
 def hourly_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
     """Hourly readings of valid documents before merging across documents."""
-    return hourly_candidates_from(parsed_payloads(payloads), dataset)
+    if dataset is not None:
+        payloads = payloads.where(F.col("dataset") == dataset)
+    return hourly_candidates_from(parsed_payloads(payloads, ("hourly",)), dataset)
 
 
 def _valid(parsed: DataFrame, dataset: str | None) -> DataFrame:
@@ -265,7 +277,7 @@ def weather_hourly_fact(payloads: DataFrame) -> DataFrame:
 
 def location_dimension(payloads: DataFrame) -> DataFrame:
     """One row per distinct location tuple of valid documents (both datasets)."""
-    return location_dimension_from(parsed_payloads(payloads))
+    return location_dimension_from(parsed_payloads(payloads, ()))
 
 
 def location_dimension_from(parsed: DataFrame) -> DataFrame:
