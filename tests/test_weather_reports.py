@@ -221,3 +221,66 @@ def test_site_location_map_and_missing_requests(spark, payloads):
             ):
                 landed.add(key)
     assert missing == set(requests) - landed
+
+
+def test_hour_of_day_profile(spark, hourly_rows):
+    groups = defaultdict(list)
+    for r in hourly_rows:
+        groups[loc(r) + (r["datetime"].hour,)].append(r)
+    got = {loc(r) + (r["hour"],): r for r in run(spark, "hour_of_day_profile")}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        g = got[key]
+        assert close(g["avg_temp_by_hour"], mean(r["temperature_2m"] for r in rows))
+        assert close(g["avg_wind_by_hour"], mean(r["wind_speed_10m"] for r in rows))
+        precip = [r["precipitation"] for r in rows if r["precipitation"] is not None]
+        assert close(g["total_precipitation_by_hour"], math.fsum(precip) if precip else None)
+
+
+def test_wet_day_percentiles_within_allowed_error(spark, daily):
+    groups = defaultdict(list)
+    for r in daily:
+        if r["precipitation_sum"] is not None and r["precipitation_sum"] > 0:
+            groups[loc(r) + (r["date"].year,)].append(r["precipitation_sum"])
+    got = {loc(r) + (r["year"],): r for r in run(spark, "approx_wet_day_percentiles")}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["n"] == n
+        for p, name in ((0.5, "p50"), (0.95, "p95")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[key][name]]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n
+
+
+def test_forecast_hourly_rows(spark, payloads):
+    want = {(r["request_id"], r["datetime"]): r for r in B.forecast_rows(payloads)}
+    got = {(r["request_id"], r["datetime"]): r for r in run(spark, "weather_forecast_hourly")}
+    chunks = {p["request_id"]: p["chunk"] for p in payloads}
+    assert set(got) == set(want)
+    for (request_id, when), r in want.items():
+        g = got[(request_id, when)]
+        assert g["lead_day"] == r["lead_day"] and close(g["temperature_2m"], r["temperature_2m"])
+        assert g["issue_date"] == dt.date.fromisoformat(chunks[request_id])
+
+
+def test_units_check_and_dimensions(spark, payloads, daily, hourly_rows):
+    units = defaultdict(set)
+    docs = defaultdict(set)
+    for r, doc in B.documents(payloads):
+        for section in ("daily", "hourly"):
+            for measure, unit in (doc.get(f"{section}_units") or {}).items():
+                if measure == "time":
+                    continue
+                docs[(section, measure)].add(r["request_id"])
+                if unit is not None:
+                    units[(section, measure)].add(unit)
+    got = {(r["section"], r["measure"]): r for r in run(spark, "measure_units_check")}
+    assert set(got) == set(docs)
+    assert all(got[k]["units"] == sorted(units[k]) and got[k]["n_documents"] == len(v) for k, v in docs.items())
+    dates = {r["date_id"]: r for r in run(spark, "date_dimension")}
+    assert set(dates) == {int(r["date"].strftime("%Y%m%d")) for r in daily}
+    assert all(d["day_of_week"] == (d["date"].isoweekday() % 7) + 1 and d["quarter"] == (d["month"] - 1) // 3 + 1 for d in dates.values())
+    hours = {r["datetime_id"]: r for r in run(spark, "datetime_dimension")}
+    assert set(hours) == {int(r["datetime"].strftime("%Y%m%d%H")) for r in hourly_rows}
+    assert all(h["timestamp"] == h["datetime"] and h["date"] == h["datetime"].date() for h in hours.values())
