@@ -210,7 +210,7 @@ FROM versions GROUP BY ALL HAVING count(*) >= 2
 """
 )
 
-ORACLE_SQL = {
+STATEMENTS = {
     "weather_bronze_landing": WEATHER_BRONZE_LANDING,
     "sdmx_bronze_landing": SDMX_BRONZE_LANDING,
     "duplicate_sites": DUPLICATE_SITES,

@@ -156,7 +156,7 @@ def demographics_refresh(
 
 
 def daily_fact_schema() -> T.StructType:
-    """Stored daily fact: contract columns, the winning response, and the
+    """Stored daily fact: the fact's columns, the winning response, and the
     year/month partition columns."""
     from obslake.config import DAILY_MEASURES, LOC_TYPES
 

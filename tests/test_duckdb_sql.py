@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from obslake import jobs
-from obslake.plans.reference_sql import ORACLE_SQL
+from obslake.plans.duckdb_sql import STATEMENTS
 from tests.conftest import data_dir
 
 VIEWS = ("weather_payloads", "weather_sites", "sdmx_payloads", "dataset_specs")
@@ -32,10 +32,10 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_duckdb_statement(spark, name, scale):
     root = data_dir(scale)
     got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, root).collect()), key=repr)
-    want = sorted((tuple(_norm(v) for v in r) for r in duck_rows(root, ORACLE_SQL[name])), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in duck_rows(root, STATEMENTS[name])), key=repr)
     assert len(got) == len(want)
     assert got == want
