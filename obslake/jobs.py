@@ -41,34 +41,42 @@ def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_document_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per valid weather response: location fields, array lengths and the measures each section carries."""
     return W.document_parse(_payloads(spark, tables_dir))
 
 
 def weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather input that cannot enter the facts: invalid documents and bad array positions, each with a reason."""
     return W.weather_rejects(_payloads(spark, tables_dir))
 
 
 def weather_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily fact: one row per location and day from archive documents, 16 measures, the latest fetch winning."""
     return _daily(spark, tables_dir)
 
 
 def weather_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly fact: one row per location and local hour from archive documents, 7 measures, the latest fetch winning."""
     return _hourly(spark, tables_dir)
 
 
 def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct location tuple of valid responses, with its stable hashed id."""
     return W.location_dimension(_payloads(spark, tables_dir))
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates present in the daily fact, with calendar parts."""
     return W.date_dimension(_daily(spark, tables_dir))
 
 
 def datetime_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local wall-clock hours present in the hourly fact, with calendar parts."""
     return W.datetime_dimension(_hourly(spark, tables_dir))
 
 
 def weather_forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hourly value of every valid forecast response, kept per issue with its lead day."""
     return W.weather_forecast_hourly(_payloads(spark, tables_dir))
 
 
@@ -76,46 +84,57 @@ def weather_forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def climate_trends_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold climate metrics per location, year and month (means, totals, deviations; rounded)."""
     return climate.climate_trends_monthly(_daily(spark, tables_dir))
 
 
 def climate_trends_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold climate metrics per location and year over the year's days, with the hottest and coldest month."""
     return climate.climate_trends_yearly(_daily(spark, tables_dir))
 
 
 def climate_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of the yearly mean temperature, rain and snow against the location's previous year."""
     return climate.climate_year_over_year(climate.climate_trends_yearly(_daily(spark, tables_dir)))
 
 
 def calendar_month_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each calendar month, the warmest and the coldest location-year by monthly mean temperature."""
     return climate.calendar_month_records(_daily(spark, tables_dir))
 
 
 def monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normals per location and calendar month over all years: mean temperature and precipitation, coverage."""
     return climate.monthly_climatology(_daily(spark, tables_dir))
 
 
 def daily_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's mean temperature minus its location's normal for that calendar month."""
     return climate.daily_anomaly(_daily(spark, tables_dir))
 
 
 def climate_trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of yearly mean temperature against year, per location."""
     return climate.climate_trend_slope(_daily(spark, tables_dir))
 
 
 def daily_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of the daily fact per location and year: days present, days missing, first missing day."""
     return climate.daily_gap_report(_daily(spark, tables_dir))
 
 
 def diurnal_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest daily temperature range per location, year and month."""
     return climate.diurnal_temperature_range(_daily(spark, tables_dir))
 
 
 def dry_spell_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive dry days per location and year, with its start and the dry-day count."""
     return climate.dry_spell_lengths(_daily(spark, tables_dir))
 
 
 def approx_wet_day_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of precipitation on wet days per location and year."""
     return climate.approx_wet_day_percentiles(_daily(spark, tables_dir))
 
 
@@ -123,30 +142,37 @@ def approx_wet_day_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def hourly_patterns_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold mean temperature and humidity per location, year, month and hour of day."""
     return hourly.hourly_patterns_monthly(_hourly(spark, tables_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature, humidity and wind and total precipitation per location and hour of day, all years."""
     return hourly.hour_of_day_profile(_hourly(spark, tables_dir))
 
 
 def hourly_to_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly fact rolled up to local days: hour count, temperature extremes and means, precipitation."""
     return hourly.hourly_to_daily_rollup(_hourly(spark, tables_dir))
 
 
 def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local days of the hourly fact without all 24 hours, with the hours missing."""
     return hourly.hourly_gap_report(_hourly(spark, tables_dir))
 
 
 def approx_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of hourly temperature per location, year and month."""
     return hourly.approx_temperature_percentiles(_hourly(spark, tables_dir))
 
 
 def hourly_gap_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wall-clock hour between a location's first and last reading, gaps filled linearly."""
     return hourly.hourly_gap_interpolation(_hourly(spark, tables_dir))
 
 
 def daily_hourly_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's reported temperature extremes against the extremes of its hourly readings."""
     payloads = _payloads(spark, tables_dir)
     rollup = hourly.hourly_to_daily_rollup(W.weather_hourly_fact(payloads))
     return forecast.daily_hourly_reconciliation(W.weather_daily_fact(payloads), rollup)
@@ -156,10 +182,12 @@ def daily_hourly_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def forecast_latest_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each place and local hour, the values of the most recently issued forecast."""
     return forecast.forecast_latest_per_hour(W.weather_forecast_hourly(_payloads(spark, tables_dir)))
 
 
 def forecast_vs_archive_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast skill by lead day: mean absolute error and bias against archived hours."""
     payloads = _payloads(spark, tables_dir)
     return forecast.forecast_vs_archive_error(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))
 
@@ -168,34 +196,42 @@ def forecast_vs_archive_error(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def fetch_outcome_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every failed fetch of either service, whether it may be retried and whether a later fetch fixed it."""
     return quality.fetch_outcome_check(_payloads(spark, tables_dir), tables.sdmx_payloads(spark, tables_dir))
 
 
 def duplicate_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of site ids registered with the same coordinates and time zone."""
     return quality.duplicate_sites(tables.weather_sites(spark, tables_dir))
 
 
 def location_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places that arrive as several locations because offset, abbreviation or elevation differ."""
     return quality.location_conflicts(_payloads(spark, tables_dir))
 
 
 def measure_units_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit labels each weather measure arrives with, per section, to catch unit changes."""
     return quality.measure_units_check(_payloads(spark, tables_dir))
 
 
 def overlapping_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location-days carried by several archive responses, how many, the winner and whether values differ."""
     return quality.overlapping_fetches(_payloads(spark, tables_dir))
 
 
 def weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location, day and measure whose value differs between archive responses, earliest and latest."""
     return quality.weather_revisions(_payloads(spark, tables_dir))
 
 
 def site_location_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered site with the locations its archive responses produced."""
     return quality.site_location_map(tables.weather_sites(spark, tables_dir), _payloads(spark, tables_dir))
 
 
 def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star-schema checks: grain uniqueness and key resolution, one violation count per check."""
     payloads = _payloads(spark, tables_dir)
     daily = W.weather_daily_fact(payloads)
     hourly_fact = W.weather_hourly_fact(payloads)
@@ -212,20 +248,24 @@ def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_backfill_requests(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Archive requests: one date range per site and specified year, up to `as_of`."""
     return R.weather_backfill_requests(
         tables.weather_sites(spark, tables_dir), tables.dataset_specs(spark, tables_dir), as_of
     )
 
 
 def weather_forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast requests: one per site."""
     return R.weather_forecast_requests(tables.weather_sites(spark, tables_dir), tables.dataset_specs(spark, tables_dir))
 
 
 def sdmx_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics requests: one per value of the area filter, carrying the other filters."""
     return R.sdmx_requests(tables.dataset_specs(spark, tables_dir))
 
 
 def missing_backfill_requests(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Archive requests not yet landed successfully, so a stopped backfill fetches only those."""
     return R.missing_backfill_requests(weather_backfill_requests(spark, tables_dir, as_of), _payloads(spark, tables_dir))
 
 
@@ -247,42 +287,52 @@ def _indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sdmx_payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed statistics body decoded to XML text, gzip detected by its leading bytes."""
     return sdmx.payload_decode(tables.sdmx_payloads(spark, tables_dir))
 
 
 def sdmx_series_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series of every well-formed statistics document, with its key and observation count."""
     return sdmx.series_parse(tables.sdmx_payloads(spark, tables_dir))
 
 
 def population_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver long table: one typed value per area, unit, indicator, frequency and year."""
     return _observations(spark, tables_dir)
 
 
 def sdmx_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics input set aside: undecodable or malformed documents, keyless series, bad observations."""
     return sdmx.sdmx_rejects(tables.sdmx_payloads(spark, tables_dir))
 
 
 def demographic_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold indicators: one row per area and year, one column per documented indicator."""
     return _indicators(spark, tables_dir)
 
 
 def indicator_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each demographic indicator against the same area's previous year."""
     return demographics.indicator_year_over_year(_indicators(spark, tables_dir))
 
 
 def area_age_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each year, the area with the oldest and the area with the youngest median age."""
     return demographics.area_age_extremes(_indicators(spark, tables_dir))
 
 
 def median_age_gender_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female minus male median age per area and year, and its change since the first year."""
     return demographics.median_age_gender_gap(_indicators(spark, tables_dir))
 
 
 def sdmx_unit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator values reported in several units or frequencies, and the pair the gold table takes."""
     return demographics.sdmx_unit_conflicts(_observations(spark, tables_dir))
 
 
 def sdmx_series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years covered, gaps and latest value of each statistical series."""
     return demographics.sdmx_series_catalog(_observations(spark, tables_dir))
 
 
@@ -291,18 +341,21 @@ def sdmx_series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_archive_fetch(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Fetch the archive requests on executors with bounded retries: body, status, attempts, error."""
     specs = tables.dataset_specs(spark, tables_dir)
     reqs = R.weather_request_urls(weather_backfill_requests(spark, tables_dir, as_of), specs)
     return fetch.fetch(reqs, body_type="text")
 
 
 def weather_forecast_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the forecast requests on executors: body, status, attempts, error."""
     specs = tables.dataset_specs(spark, tables_dir)
     reqs = R.weather_request_urls(weather_forecast_requests(spark, tables_dir), specs)
     return fetch.fetch(reqs, body_type="text")
 
 
 def sdmx_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the statistics requests on executors: body bytes, status, attempts, error."""
     return fetch.fetch(sdmx_requests(spark, tables_dir), body_type="bytes", max_attempts=1)
 
 
@@ -343,4 +396,5 @@ def demographics_refresh(spark: SparkSession, tables_dir: str, lake_root: str |
 
 
 def next_day_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-location linear model of next-day mean temperature with held-out and baseline errors."""
     return model.next_day_temperature_model(_daily(spark, tables_dir))
