@@ -398,3 +398,14 @@ def demographics_refresh(spark: SparkSession, tables_dir: str, lake_root: str |
 def next_day_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-location linear model of next-day mean temperature with held-out and baseline errors."""
     return model.next_day_temperature_model(_daily(spark, tables_dir))
+
+
+def hourly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hourly temperature minus its location's normal for that calendar month and hour of day."""
+    return hourly.hourly_anomaly(_hourly(spark, tables_dir))
+
+
+def forecast_bias_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error by lead day and local hour of day against archived hours."""
+    payloads = _payloads(spark, tables_dir)
+    return forecast.forecast_bias_by_hour(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))

@@ -89,3 +89,26 @@ def daily_hourly_reconciliation(daily_fact: DataFrame, rollup: DataFrame) -> Dat
         "hourly_min",
         (F.col("daily_min") - F.col("hourly_min")).alias("min_gap"),
     )
+
+
+def forecast_bias_by_hour(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame:
+    """Forecast error by lead day and local hour of day, with the same pairs
+    as `forecast_vs_archive_error`: whether skill depends on the time of
+    day."""
+    archive = (
+        keep_where(hourly_fact, F.col("temperature_2m").isNotNull())
+        .groupBy(*PLACE, "datetime")
+        .agg(F.avg("temperature_2m").alias("archive"))
+    )
+    fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull()).select(
+        *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
+    )
+    cond = [fc[c].eqNullSafe(archive[c]) for c in (*PLACE, "datetime")]
+    pairs = fc.join(archive, cond, "inner").select(
+        "lead_day", F.hour(fc["datetime"]).alias("hour"), (F.col("forecast") - F.col("archive")).alias("err")
+    )
+    return pairs.groupBy("lead_day", "hour").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.abs("err")).alias("mean_abs_error"),
+        F.avg("err").alias("bias"),
+    )

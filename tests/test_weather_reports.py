@@ -284,3 +284,28 @@ def test_units_check_and_dimensions(spark, payloads, daily, hourly_rows):
     hours = {r["datetime_id"]: r for r in run(spark, "datetime_dimension")}
     assert set(hours) == {int(r["datetime"].strftime("%Y%m%d%H")) for r in hourly_rows}
     assert all(h["timestamp"] == h["datetime"] and h["date"] == h["datetime"].date() for h in hours.values())
+
+
+def test_hourly_anomaly_and_bias_by_hour(spark, payloads, hourly_rows):
+    normals = defaultdict(list)
+    for r in hourly_rows:
+        normals[loc(r) + (r["datetime"].month, r["datetime"].hour)].append(r["temperature_2m"])
+    got = {loc(r) + (r["datetime"],): r for r in run(spark, "hourly_anomaly")}
+    assert len(got) == len(hourly_rows)
+    for r in hourly_rows:
+        g = got[loc(r) + (r["datetime"],)]
+        normal = mean(normals[loc(r) + (r["datetime"].month, r["datetime"].hour)])
+        assert close(g["normal_temp"], normal)
+        assert close(g["anomaly"], None if r["temperature_2m"] is None or normal is None else r["temperature_2m"] - normal)
+    archive = defaultdict(list)
+    for r in hourly_rows:
+        if r["temperature_2m"] is not None:
+            archive[(r["latitude"], r["longitude"], r["timezone"], r["datetime"])].append(r["temperature_2m"])
+    errs = defaultdict(list)
+    for r in B.forecast_rows(payloads):
+        key = (r["latitude"], r["longitude"], r["timezone"], r["datetime"])
+        if r["temperature_2m"] is not None and key in archive:
+            errs[(r["lead_day"], r["datetime"].hour)].append(r["temperature_2m"] - statistics.fmean(archive[key]))
+    bias = {(r["lead_day"], r["hour"]): r for r in run(spark, "forecast_bias_by_hour")}
+    assert set(bias) == set(errs)
+    assert all(bias[k]["n_pairs"] == len(v) and close(bias[k]["bias"], statistics.fmean(v)) for k, v in errs.items())
