@@ -155,3 +155,25 @@ def test_model_recovers_an_exact_linear_relation(spark):
     assert r["rmse_test"] < 0.01 < r["rmse_persistence"]
     coef = dict(zip(r["terms"], r["coefficients"]))
     assert abs(coef["temp_mean"] - 0.5) < 0.01 and abs(coef["temp_mean_lag1"] - 0.2) < 0.01
+
+
+def test_fact_key_integrity_counts_violations(spark):
+    from obslake.plans import quality
+
+    # Made-up star schema with one duplicate fact row, one unknown location,
+    # one unknown date and one duplicated dimension id.
+    loc = spark.createDataFrame([(1,), (2,), (2,)], "location_id bigint")
+    dates = spark.createDataFrame([(20240101,)], "date_id bigint")
+    hours = spark.createDataFrame([(2024010100,)], "datetime_id bigint")
+    daily = spark.createDataFrame([(1, 20240101), (1, 20240101), (3, 20240101), (1, 20240102)], "location_id bigint, date_id bigint")
+    hourly = spark.createDataFrame([(1, 2024010100)], "location_id bigint, datetime_id bigint")
+    got = dict(quality.fact_key_integrity(loc, dates, hours, daily, hourly).collect())
+    assert got == {
+        "daily_grain": 1,
+        "daily_location": 1,
+        "daily_date": 1,
+        "hourly_grain": 0,
+        "hourly_location": 0,
+        "hourly_datetime": 0,
+        "location_id_unique": 1,
+    }
