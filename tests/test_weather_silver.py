@@ -57,3 +57,16 @@ def test_fact_grain_is_unique_and_ids_resolve(spark):
     dim = W.location_dimension(payloads)
     assert dim.count() == dim.select("location_id").distinct().count()
     assert daily.join(dim, "location_id", "left_anti").count() == 0
+
+
+def test_hourly_rows_do_not_depend_on_session_zone(spark):
+    payloads = tables.weather_payloads(spark, data_dir("sf0.01"))
+    columns = ["location_id", "datetime_id", "datetime", "temperature_2m", "year", "month"]
+    before = sorted(map(tuple, W.weather_hourly_fact(payloads).select(*columns).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = sorted(map(tuple, W.weather_hourly_fact(payloads).select(*columns).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
