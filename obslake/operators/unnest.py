@@ -35,6 +35,8 @@ def _repeated_positions(parsed: Column, valid_positions: Column) -> Column:
     its repeats.
     """
     has_repeats = F.size(F.array_distinct(F.filter(parsed, lambda v: v.isNotNull()))) < F.size(valid_positions)
+    # `prev` starts as a null of the parsed element type (date or
+    # timestamp): index -1 is always out of range.
     init = F.struct(F.get(parsed, F.lit(-1)).alias("prev"), F.array().cast(EMPTY_INTS).alias("rep"))
     walk = F.aggregate(
         F.array_sort(valid_positions),

@@ -43,21 +43,6 @@ def climate_trends_monthly(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*LOCATION, "year", "month").agg(*_trend_aggregates())
 
 
-def month_extremes(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Warmest and coldest month per `keys` by unrounded monthly mean
-    temperature; months with a null mean never win, ties go to the earliest
-    month."""
-    monthly = (
-        daily.groupBy(*keys, "month")
-        .agg(F.avg("temperature_2m_mean").alias("m"))
-        .where(F.col("m").isNotNull())
-    )
-    return monthly.groupBy(*keys).agg(
-        F.min(F.struct((-F.col("m")).alias("k"), F.col("month"))).getField("month").alias("hottest_month"),
-        F.min(F.struct(F.col("m").alias("k"), F.col("month"))).getField("month").alias("coldest_month"),
-    )
-
-
 def climate_trends_yearly(daily: DataFrame) -> DataFrame:
     """Climate metrics per location and year over the year's daily rows, with
     the hottest and coldest month.
@@ -82,19 +67,16 @@ def climate_year_over_year(yearly: DataFrame) -> DataFrame:
     """Change of the rounded yearly metrics against the location's previous
     calendar year (null when that year is absent)."""
     w = Window.partitionBy("location_id").orderBy("year")
-    prev_year = F.lag("year").over(w)
-    out = yearly
-    cols = {}
-    for metric, delta in (
-        ("yearly_avg_temp", "delta_avg_temp"),
-        ("yearly_total_rain", "delta_total_rain"),
-        ("yearly_total_snow", "delta_total_snow"),
-    ):
-        cols[delta] = F.when(
-            prev_year == F.col("year") - 1, round2(F.col(metric) - F.lag(metric).over(w))
+    has_prev = F.lag("year").over(w) == F.col("year") - 1
+    deltas = [
+        F.when(has_prev, round2(F.col(metric) - F.lag(metric).over(w))).alias(delta)
+        for metric, delta in (
+            ("yearly_avg_temp", "delta_avg_temp"),
+            ("yearly_total_rain", "delta_total_rain"),
+            ("yearly_total_snow", "delta_total_snow"),
         )
-    out = yearly.select(*LOCATION, "year", "yearly_avg_temp", *[c.alias(n) for n, c in cols.items()])
-    return out
+    ]
+    return yearly.select(*LOCATION, "year", "yearly_avg_temp", *deltas)
 
 
 def calendar_month_records(daily: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from obslake.config import INDICATOR_COLUMNS
 INDICATORS = tuple(column for _, column in INDICATOR_COLUMNS)
 
 
-def _pick(obs_cols=("unit", "freq", "value")):
-    return F.struct(*[F.col(c) for c in obs_cols])
+def _pick() -> F.Column:
+    """Order in which one of several values is taken: lowest unit, then
+    frequency, then value (NaN above numbers)."""
+    return F.struct(F.col("unit"), F.col("freq"), F.col("value"))
 
 
 def demographic_indicators(observations: DataFrame) -> DataFrame:

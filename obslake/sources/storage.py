@@ -46,10 +46,6 @@ def resolve(root: str, path: str) -> str:
     return f"{root.rstrip('/')}/{path.strip('/')}"
 
 
-def join(*parts: str) -> str:
-    return "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (Hadoop file system of the session)."""
     jvm = spark.sparkContext._jvm
@@ -81,9 +77,3 @@ def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def local_path(path: str) -> str:
-    """File-system path of a `file:` URI (for local sessions)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
