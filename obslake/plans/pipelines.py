@@ -187,19 +187,21 @@ def upsert_daily_fact(
     new_rows = W.merge_daily(W.daily_candidates_from(parsed), keep_source=True)
     schema = daily_fact_schema()
     columns = [f.name for f in schema.fields]
-    stored = spark.read.schema(schema).parquet(fact_path).select(*columns)
-    touched = new_rows.select("year", "month").distinct()
-    current = stored.join(touched, ["year", "month"], "left_semi")
-    order = [F.col("source_fetched_at").desc(), F.col("source_request_id").desc()]
-    merged = keep_first(current.unionByName(new_rows.select(*columns)), [*LOC, "date"], order)
+    new_rows = new_rows.select(*columns)
     storage.checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    if storage.exists(spark, fact_path):
+        stored = spark.read.schema(schema).parquet(fact_path).select(*columns)
+        touched = new_rows.select("year", "month").distinct()
+        current = stored.join(touched, ["year", "month"], "left_semi")
+        order = [F.col("source_fetched_at").desc(), F.col("source_request_id").desc()]
+        new_rows = keep_first(current.unionByName(new_rows), [*LOC, "date"], order)
+    merged = new_rows.checkpoint(eager=True)
     storage.write_partitions(merged, fact_path, ("year", "month"))
 
-    dims = spark.read.parquet(location_path)
-    grown = dims.unionByName(W.location_dimension_from(parsed)).distinct()
-    grown = grown.checkpoint(eager=True)
-    storage.write_table(grown, location_path)
+    locations = W.location_dimension_from(parsed)
+    if storage.exists(spark, location_path):
+        locations = spark.read.parquet(location_path).unionByName(locations).distinct()
+    storage.write_table(locations.checkpoint(eager=True), location_path)
     return spark.read.schema(schema).parquet(fact_path)
 
 

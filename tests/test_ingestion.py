@@ -177,3 +177,12 @@ def test_fact_key_integrity_counts_violations(spark):
         "hourly_datetime": 0,
         "location_id_unique": 1,
     }
+
+
+def test_fact_upsert_into_empty_location(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    payloads = tables.weather_payloads(spark, root)
+    merged = pipelines.upsert_daily_fact(spark, f"{scratch_dir}/fact", f"{scratch_dir}/loc", payloads)
+    assert merged.count() == jobs.weather_daily_fact(spark, root).count()
+    stored = spark.read.parquet(f"{scratch_dir}/loc")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, jobs.location_dimension(spark, root).collect()))
