@@ -115,5 +115,10 @@ def fetch(
             out["fetched_at"] = pd.to_datetime(times)
             yield out
 
-    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    if partitions is None:
+        try:
+            partitions = requests.sparkSession.sparkContext.defaultParallelism
+        except Exception:
+            partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
     return requests.repartition(n).mapInPandas(run, out_schema)

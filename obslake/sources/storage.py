@@ -20,7 +20,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session without one gets a private temporary folder; a
     cluster session must name a shared folder in `spark.checkpoint.dir`.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running obslake jobs")
+        return configured.rstrip("/")
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
@@ -48,10 +54,17 @@ def resolve(root: str, path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (Hadoop file system of the session)."""
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        try:
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
+            return True
+        except Exception:
+            return False
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(hadoop_conf).exists(hpath)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

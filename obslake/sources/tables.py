@@ -106,8 +106,13 @@ def spread(df: DataFrame, key: str = "request_id") -> DataFrame:
     into at least as many tasks as the cluster runs is left as it is, so
     large inputs pay no extra shuffle. Copies of a request land together.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the
+        # scan's own partitioning.
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism, key)
