@@ -5,8 +5,9 @@ read as maps from field name to array so that the field list of a document
 is known without a second parse, while the measure lists in
 `obslake.config` decide which arrays become columns and with which type.
 
-Payload text is never shuffled: copies of the same request (identical rows)
-are removed after parsing, on the small derived rows.
+Copies of the same request (identical rows) are removed after parsing, on
+the small derived rows, never by shuffling payload text; payloads move only
+when a small table is spread over the cores before its parse.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ def payload_schema(sections: tuple[str, ...]) -> T.StructType:
         + [T.StructField(CORRUPT, T.StringType())]
     )
 
+
 # Strict JSON: double quotes only, no NaN/Infinity tokens; a record that does
 # not parse is kept with its text in the corrupt-record column.
 STRICT_JSON = {
@@ -99,6 +101,8 @@ def parsed_payloads(payloads: DataFrame, sections: tuple[str, ...] = BOTH) -> Da
 def valid_documents(
     payloads: DataFrame, dataset: str | None = None, sections: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Parsed responses that are valid documents, optionally of one dataset,
+    with the requested sections."""
     if dataset is not None:
         payloads = payloads.where(F.col("dataset") == dataset)
     return keep_where(parsed_payloads(payloads, sections), F.col("valid"))
@@ -177,14 +181,14 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def daily_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
+def daily_candidates(payloads: DataFrame, dataset: str | None = WEATHER_ARCHIVE) -> DataFrame:
     """Daily readings of valid documents before merging across documents."""
     if dataset is not None:
         payloads = payloads.where(F.col("dataset") == dataset)
     return daily_candidates_from(parsed_payloads(payloads, ("daily",)), dataset)
 
 
-def hourly_candidates(payloads: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
+def hourly_candidates(payloads: DataFrame, dataset: str | None = WEATHER_ARCHIVE) -> DataFrame:
     """Hourly readings of valid documents before merging across documents."""
     if dataset is not None:
         payloads = payloads.where(F.col("dataset") == dataset)
@@ -197,11 +201,13 @@ def _valid(parsed: DataFrame, dataset: str | None) -> DataFrame:
     return keep_where(parsed, F.col("valid"))
 
 
-def daily_candidates_from(parsed: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
+def daily_candidates_from(parsed: DataFrame, dataset: str | None = WEATHER_ARCHIVE) -> DataFrame:
+    """Daily readings of already parsed responses (with the `daily` section)."""
     return daily_positions(_valid(parsed, dataset)).where(F.col("reason").isNull()).drop("reason", "time_text")
 
 
-def hourly_candidates_from(parsed: DataFrame, dataset: str = WEATHER_ARCHIVE) -> DataFrame:
+def hourly_candidates_from(parsed: DataFrame, dataset: str | None = WEATHER_ARCHIVE) -> DataFrame:
+    """Hourly readings of already parsed responses (with the `hourly` section)."""
     return hourly_positions(_valid(parsed, dataset)).where(F.col("reason").isNull()).drop("reason", "time_text")
 
 
@@ -268,10 +274,12 @@ def merge_hourly(candidates: DataFrame, keep_source: bool = False) -> DataFrame:
 
 
 def weather_daily_fact(payloads: DataFrame) -> DataFrame:
+    """Daily fact of the archive responses among `payloads`."""
     return merge_daily(daily_candidates(payloads))
 
 
 def weather_hourly_fact(payloads: DataFrame) -> DataFrame:
+    """Hourly fact of the archive responses among `payloads`."""
     return merge_hourly(hourly_candidates(payloads))
 
 
@@ -281,6 +289,7 @@ def location_dimension(payloads: DataFrame) -> DataFrame:
 
 
 def location_dimension_from(parsed: DataFrame) -> DataFrame:
+    """Location dimension of already parsed responses."""
     locs = _valid(parsed, None).select(*LOC).distinct()
     return locs.select(location_id().alias("location_id"), *LOC)
 
