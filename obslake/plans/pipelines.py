@@ -188,20 +188,20 @@ def upsert_daily_fact(
     schema = daily_fact_schema()
     columns = [f.name for f in schema.fields]
     new_rows = new_rows.select(*columns)
-    storage.checkpoint_root(spark)
     if storage.exists(spark, fact_path):
         stored = spark.read.schema(schema).parquet(fact_path).select(*columns)
         touched = new_rows.select("year", "month").distinct()
         current = stored.join(touched, ["year", "month"], "left_semi")
         order = [F.col("source_fetched_at").desc(), F.col("source_request_id").desc()]
         new_rows = keep_first(current.unionByName(new_rows), [*LOC, "date"], order)
-    merged = new_rows.checkpoint(eager=True)
-    storage.write_partitions(merged, fact_path, ("year", "month"))
+    with storage.staged(spark, new_rows) as copy:
+        storage.write_partitions(copy, fact_path, ("year", "month"))
 
     locations = W.location_dimension_from(parsed)
     if storage.exists(spark, location_path):
         locations = spark.read.parquet(location_path).unionByName(locations).distinct()
-    storage.write_table(locations.checkpoint(eager=True), location_path)
+    with storage.staged(spark, locations) as copy:
+        storage.write_table(copy, location_path)
     return spark.read.schema(schema).parquet(fact_path)
 
 
@@ -234,7 +234,6 @@ def upsert_observations(
     new_ids = new_rows.select("request_id").distinct()
     changed = merged.join(new_ids, "request_id", "left_semi").limit(1).count() > 0
     if changed:
-        storage.checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        storage.write_table(merged, table_path)
+        with storage.staged(spark, merged) as copy:
+            storage.write_table(copy, table_path)
     return spark.read.schema(schema).parquet(table_path)

@@ -32,9 +32,8 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
         merged = good
     # Rows sharing a request_id are copies of one response: keep one.
     merged = merged.distinct()
-    # The write replaces partitions this plan reads from: materialize first
-    # in the checkpoint folder so the overwrite never reads its own output.
-    storage.checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    storage.write_partitions(merged, bronze_path, PARTITIONS)
+    # The write replaces partitions this plan reads from: it reads a staged
+    # copy instead, so it never reads its own output.
+    with storage.staged(spark, merged) as copy:
+        storage.write_partitions(copy, bronze_path, PARTITIONS)
     return spark.read.schema(schema).parquet(bronze_path).select(*columns)

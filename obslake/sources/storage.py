@@ -8,6 +8,7 @@ cluster must be a shared location.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -90,3 +91,33 @@ def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created (its staging copy)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(hadoop_conf).delete(hpath, True)
+
+
+@contextlib.contextmanager
+def staged(spark: SparkSession, df: DataFrame):
+    """Materialize `df` as a Parquet copy in a new folder under the
+    checkpoint location and yield it read back; the copy is deleted when the
+    block ends.
+
+    Used before overwriting a table the plan reads from: the overwrite then
+    reads the copy, never its own output. Unlike `checkpoint()`, whose
+    files are kept until the checkpoint folder is cleaned, the copy does not
+    accumulate across micro-batches.
+    """
+    path = f"{checkpoint_root(spark)}/obslake-stage-{uuid.uuid4().hex[:16]}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        _delete_own(spark, path)
