@@ -186,3 +186,21 @@ def test_fact_upsert_into_empty_location(spark, scratch_dir):
     assert merged.count() == jobs.weather_daily_fact(spark, root).count()
     stored = spark.read.parquet(f"{scratch_dir}/loc")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, jobs.location_dimension(spark, root).collect()))
+
+
+def test_duplicate_sites_groups_equal_places_nulls_equal(spark):
+    from obslake.plans import quality
+
+    # Made-up site registrations.
+    sites = spark.createDataFrame(
+        [
+            (3, "A", 1.5, 2.5, "GMT"),
+            (1, " a ", 1.5, 2.5, "GMT"),
+            (2, None, 1.5, 2.5, None),
+            (5, "B", 1.5, 2.5, None),
+            (4, "C", 1.5, 2.5, "Europe/Oslo"),
+        ],
+        "site_id bigint, site_name string, latitude double, longitude double, timezone string",
+    )
+    got = {(r["timezone"], tuple(r["site_ids"]), r["n_sites"]) for r in quality.duplicate_sites(sites).collect()}
+    assert got == {("GMT", (1, 3), 2), (None, (2, 5), 2)}
