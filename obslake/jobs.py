@@ -409,3 +409,9 @@ def forecast_bias_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast error by lead day and local hour of day against archived hours."""
     payloads = _payloads(spark, tables_dir)
     return forecast.forecast_bias_by_hour(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))
+
+
+def next_day_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tomorrow's mean temperature per location from the latest complete day and the location's trained model."""
+    daily = _daily(spark, tables_dir)
+    return model.next_day_forecast(daily, model.next_day_temperature_model(daily))

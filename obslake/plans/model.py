@@ -33,9 +33,9 @@ TRAIN_SHARE = 0.8
 RIDGE = 1e-6
 
 
-def training_rows(daily: DataFrame) -> DataFrame:
-    """One row per location and day with features, the next day's mean and
-    whether the day is held out."""
+def feature_rows(daily: DataFrame) -> DataFrame:
+    """One row per location and day with its features and the next day's
+    mean (`target`, null when that day is absent)."""
     w = Window.partitionBy("location_id").orderBy("date")
 
     def neighbour(offset: int) -> Column:
@@ -45,7 +45,7 @@ def training_rows(daily: DataFrame) -> DataFrame:
         return F.when(day == F.date_add("date", offset), value)
 
     angle = 2 * np.pi * (F.dayofyear("date") - 1) / 365.25
-    rows = daily.select(
+    return daily.select(
         *LOCATION,
         "date",
         F.col("temperature_2m_mean").alias("temp_mean"),
@@ -58,7 +58,12 @@ def training_rows(daily: DataFrame) -> DataFrame:
         F.cos(angle).alias("season_cos"),
         neighbour(1).alias("target"),
     )
-    complete = rows.dropna(subset=[*FEATURES, "target"])
+
+
+def training_rows(daily: DataFrame) -> DataFrame:
+    """Days with complete features and a next-day mean, each marked as
+    training (earliest 80% of the location's days) or held out."""
+    complete = feature_rows(daily).dropna(subset=[*FEATURES, "target"])
     rank = F.percent_rank().over(Window.partitionBy("location_id").orderBy("date"))
     return complete.withColumn("held_out", rank >= F.lit(TRAIN_SHARE))
 
@@ -132,3 +137,24 @@ def next_day_temperature_model(daily: DataFrame) -> DataFrame:
         "rmse_test",
         "rmse_persistence",
     )
+
+
+
+def next_day_forecast(daily: DataFrame, models: DataFrame) -> DataFrame:
+    """Tomorrow's mean temperature for each location, from its latest day
+    with complete features and its trained coefficients (`models` as
+    returned by `next_day_temperature_model`)."""
+    ready = feature_rows(daily).dropna(subset=list(FEATURES))
+    latest = ready.groupBy("location_id").agg(F.max("date").alias("date"))
+    rows = ready.join(latest, ["location_id", "date"], "inner")
+    scored = rows.join(models.select("location_id", "coefficients"), "location_id", "inner")
+    x = _design()
+    prediction = x[0] * F.col("coefficients")[0]
+    for i in range(1, len(x)):
+        prediction = prediction + x[i] * F.col("coefficients")[i]
+    return scored.select(
+        *LOCATION,
+        F.col("date").alias("based_on"),
+        F.date_add("date", 1).alias("forecast_date"),
+        prediction.alias("temperature_2m_mean"),
+    )

@@ -204,3 +204,27 @@ def test_duplicate_sites_groups_equal_places_nulls_equal(spark):
     )
     got = {(r["timezone"], tuple(r["site_ids"]), r["n_sites"]) for r in quality.duplicate_sites(sites).collect()}
     assert got == {("GMT", (1, 3), 2), (None, (2, 5), 2)}
+
+
+def test_forecast_applies_the_trained_relation(spark):
+    # Made-up series with an exact linear next-day relation.
+    rows = []
+    temps = [10.0, 11.0]
+    for i in range(300):
+        d = dt.date(2021, 1, 1) + dt.timedelta(days=i)
+        t0, t1 = temps[-1], temps[-2]
+        tmax, tmin, precip = t0 + 3 + (i % 5), t0 - 2 - (i % 3), float(i % 7)
+        rows.append((7, 1.0, 1.0, "GMT", "GMT", 0, 0.0, d, t0, tmax, tmin, precip))
+        temps.append(0.5 * t0 + 0.2 * t1 + 0.1 * tmax + 0.05 * precip + 2.0)
+    daily = spark.createDataFrame(
+        rows,
+        "location_id bigint, latitude double, longitude double, timezone string, timezone_abbreviation string,"
+        " utc_offset_seconds bigint, elevation double, date date, temperature_2m_mean double,"
+        " temperature_2m_max double, temperature_2m_min double, precipitation_sum double",
+    )
+    out = model.next_day_forecast(daily, model.next_day_temperature_model(daily)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r["based_on"] == dt.date(2021, 1, 1) + dt.timedelta(days=299)
+    assert r["forecast_date"] == r["based_on"] + dt.timedelta(days=1)
+    assert abs(r["temperature_2m_mean"] - temps[-1]) < 0.01
