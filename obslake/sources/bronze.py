@@ -1,10 +1,13 @@
 """Landing fetched responses in the bronze layer.
 
-Bronze is partitioned by dataset and chunk. Landing rewrites only the
-partitions that receive new responses: rows already landed there are kept,
-new successful responses are added, and each request is stored once. Failed
-fetches are never landed, so they can never replace a landed response.
-Landing the same input again gives the same table.
+Bronze is partitioned by dataset and chunk. A landed response never changes
+(copies of a request are identical), so landing appends the successful
+responses whose request id is not landed yet: only the partitions receiving
+new responses gain files, nothing already landed is rewritten, and a failed
+fetch never lands, so it can never replace a landed response. Landing the
+same input again finds everything landed and changes nothing; a landing
+stopped midway is completed by running it again (the commit protocol keeps
+unfinished files out of the table).
 """
 
 from __future__ import annotations
@@ -22,18 +25,16 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
     """Land the successful rows of `staged` (columns as `schema`) at
     `bronze_path` and return the bronze table after landing."""
     columns = [f.name for f in schema.fields]
-    good = staged.where(F.col("status") == 200).select(*columns)
-    if storage.exists(spark, bronze_path):
-        landed = spark.read.schema(schema).parquet(bronze_path).select(*columns)
-        touched = good.select(*PARTITIONS).distinct()
-        kept = landed.join(touched, list(PARTITIONS), "left_semi")
-        merged = kept.unionByName(good)
-    else:
-        merged = good
+    keys = [*PARTITIONS, "request_id"]
     # Rows sharing a request_id are copies of one response: keep one.
-    merged = merged.distinct()
-    # The write replaces partitions this plan reads from: it reads a staged
-    # copy instead, so it never reads its own output.
-    with storage.staged(spark, merged) as copy:
-        storage.write_partitions(copy, bronze_path, PARTITIONS)
+    good = staged.where(F.col("status") == 200).select(*columns).distinct()
+    if storage.exists(spark, bronze_path):
+        landed = spark.read.schema(schema).parquet(bronze_path).select(*keys)
+        good = good.join(landed, keys, "left_anti")
+    (
+        good.hint("rebalance", *PARTITIONS)
+        .write.mode("append")
+        .partitionBy(*PARTITIONS)
+        .parquet(bronze_path)
+    )
     return spark.read.schema(schema).parquet(bronze_path).select(*columns)
