@@ -8,7 +8,7 @@ jobs. Jobs whose rows carry `location_id` (a Spark hash) have no entry.
 
 from __future__ import annotations
 
-from obslake.config import DAILY_MEASURES, LOC
+from obslake.config import DAILY_MEASURES, HOURLY_MEASURES, LOC
 
 _DAILY_TYPES = {name: ("BIGINT" if dtype.simpleString() == "bigint" else "DOUBLE") for name, dtype in DAILY_MEASURES}
 _LOC = ", ".join(LOC)
@@ -222,3 +222,90 @@ STATEMENTS = {
     "overlapping_fetches": OVERLAPPING_FETCHES,
     "weather_revisions": WEATHER_REVISIONS,
 }
+
+
+def _hourly_fragment(dataset: str, prefix: str) -> str:
+    """CTEs `<prefix>_candidates` (readings of valid `dataset` documents,
+    first position of each local hour) and `<prefix>_latest` (one row per
+    location and hour, latest fetch winning)."""
+    types = {name: ("BIGINT" if dtype.simpleString() == "bigint" else "DOUBLE") for name, dtype in HOURLY_MEASURES}
+    arrays = ",\n    ".join(f"TRY_CAST(j->'$.hourly.{n}' AS {types[n]}[]) AS a_{n}" for n, _ in HOURLY_MEASURES)
+    elements = ",\n    ".join(f"a_{n}[i + 1] AS {n}" for n, _ in HOURLY_MEASURES)
+    return f""",
+{prefix}_arrays AS (
+  SELECT request_id, chunk, fetched_at, {_LOC},
+    TRY_CAST(j->'$.hourly.time' AS VARCHAR[]) AS t,
+    {arrays}
+  FROM docs WHERE dataset = '{dataset}'
+),
+{prefix}_positions AS (SELECT *, unnest(range(coalesce(len(t), 0))) AS i FROM {prefix}_arrays),
+{prefix}_parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(t[i + 1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+                 THEN try_strptime(t[i + 1], '%Y-%m-%dT%H:%M') END AS datetime
+  FROM {prefix}_positions
+),
+{prefix}_first AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id, datetime ORDER BY i) AS nth
+  FROM {prefix}_parsed WHERE datetime IS NOT NULL
+),
+{prefix}_candidates AS (
+  SELECT request_id, chunk, fetched_at, {_LOC}, datetime,
+    {elements}
+  FROM {prefix}_first WHERE nth = 1
+),
+{prefix}_latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_LOC}, datetime ORDER BY fetched_at DESC, request_id DESC) AS rn
+    FROM {prefix}_candidates
+  ) WHERE rn = 1
+)"""
+
+
+_HOURLY = _hourly_fragment("weather_forecast", "forecast")
+
+FORECAST_LATEST_PER_HOUR = (
+    "WITH "
+    + VALID_DOCUMENTS.strip()
+    + _HOURLY
+    + """,
+forecast_rows AS (
+  SELECT *, date_diff('day', CAST(chunk AS DATE), CAST(datetime AS DATE))::INTEGER AS lead_day FROM forecast_candidates
+)
+SELECT latitude, longitude, timezone, datetime, request_id, fetched_at, lead_day,
+  temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY latitude, longitude, timezone, datetime
+                               ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM forecast_rows
+) WHERE rn = 1
+"""
+)
+
+MEASURE_UNITS_CHECK = (
+    "WITH "
+    + VALID_DOCUMENTS.strip()
+    + """,
+units AS (
+  SELECT DISTINCT request_id, 'daily' AS section, unnest(json_keys(j, '$.daily_units')) AS measure, j FROM docs
+  WHERE json_type(j, '$.daily_units') = 'OBJECT'
+  UNION ALL
+  SELECT DISTINCT request_id, 'hourly' AS section, unnest(json_keys(j, '$.hourly_units')) AS measure, j FROM docs
+  WHERE json_type(j, '$.hourly_units') = 'OBJECT'
+),
+labels AS (
+  SELECT DISTINCT request_id, section, measure,
+    json_extract_string(j, '$.' || section || '_units."' || measure || '"') AS unit
+  FROM units WHERE measure <> 'time'
+)
+SELECT section, measure, coalesce(list_sort(list(DISTINCT unit) FILTER (WHERE unit IS NOT NULL)), []) AS units,
+  count(DISTINCT request_id) AS n_documents
+FROM labels GROUP BY section, measure
+"""
+)
+
+STATEMENTS.update(
+    {
+        "forecast_latest_per_hour": FORECAST_LATEST_PER_HOUR,
+        "measure_units_check": MEASURE_UNITS_CHECK,
+    }
+)
