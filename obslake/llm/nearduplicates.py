@@ -26,6 +26,8 @@ WIDTH = 4
 #: Coordinates on which a pair must agree to be confirmed; two sets of similarity 0.8 miss this once in a million pairs.
 LEAST_MATCHES = 2
 SHINGLE_WORDS = 5
+#: Sets gathered in a row, to be compared with those of another row at once.
+BLOCK = 64
 SIMILAR_PERCENT = 80
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -96,16 +98,72 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return against.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("matches")).where(F.col("matches") >= LEAST_MATCHES).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets have at least `percent` of their union in common."""
+def _shared(a: Column, b: Column) -> Column:
+    """Percentage of the union of two sets that both hold."""
+    common = F.size(F.array_intersect(a, b))
+    return common * 100 / (F.size(a) + F.size(b) - common)
+
+
+def full_sets(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """`id` and `shingles` of every document in `pairs`."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = staged(texts.select("doc_id", _shingles(F.col("text"), words).alias("shingles")), "shingle-sets")
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    sizes = pairs.join(first, "a").join(second, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
-    return sizes.where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b")
+    return texts.select(F.col("doc_id").alias("id"), _shingles(F.col("text"), words).alias("shingles"))
+
+
+def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`pairs` with the percentage that their full sets share."""
+    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
+    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", _shared(F.col("of_a"), F.col("of_b")).alias("percent"))
+
+
+def links_beside_pivots(tested: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (`a`, `b`) between classes of which at least one is not linked with the pivot both were measured against.
+
+    Distances on sets obey the triangle inequality, so only classes within twice the allowed distance of a pivot can be
+    linked with its neighbours. Those that no link has joined to the pivot's group yet are gathered in blocks, and so
+    are the pivot's neighbours; every two blocks of a pivot meet, and nothing but links comes out.
+    """
+    near = tested.where(F.col("percent") >= 2 * percent - 100)
+    label = groups.select(F.col("id").alias("a"), F.col("component").alias("of_a"))
+    pivot = groups.select(F.col("id").alias("b"), F.col("component").alias("of_b"))
+    apart = near.where(F.col("percent") < percent).join(label, "a", "left").join(pivot, "b", "left")
+    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    loose = _blocks(apart, sets).select("b", F.col("block").alias("i"), F.struct("ids", "sizes", "shingles").alias("loose"))
+    beside = _blocks(near.select("a", "b"), sets).select("b", F.col("block").alias("j"), F.struct("ids", "sizes", "shingles").alias("near"))
+    loose, beside = staged(loose, "loose-blocks"), staged(beside.join(loose.select("b").distinct(), "b", "left_semi"), "near-blocks")
+    met = loose.select("b", "i").join(beside.select("b", "j"), "b").join(loose, ["b", "i"]).join(beside, ["b", "j"])
+    return met.select(F.explode(_links_between(F.col("loose"), F.col("near"), percent)).alias("link")).select("link.*")
+
+
+def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets of the members `a` of each pivot `b`, about `BLOCK` to a row."""
+    blocks = members.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(blocks, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("blocks")).alias("block"))
+    rows = dealt.join(sets.withColumnRenamed("id", "a"), "a").groupBy("b", "block").agg(F.collect_list(F.struct("a", "shingles")).alias("all"))
+    return rows.select("b", "block", F.col("all.a").alias("ids"), F.transform("all", lambda x: F.size(x["shingles"])).alias("sizes"), F.flatten("all.shingles").alias("shingles"))
+
+
+def _links_between(loose: Column, near: Column, percent: int) -> Column:
+    """Links between the sets of two blocks, each held as its ids, the sizes of its sets, and all their shingles in a row."""
+
+    def links(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
+        found = []
+        for (ids, sizes, shingles), (others, other_sizes, other_shingles) in zip(left.itertuples(index=False), right.itertuples(index=False), strict=True):
+            _, code = np.unique(np.concatenate([shingles, other_shingles]), return_inverse=True)
+            own, other = np.split(code, [len(shingles)])
+            starts = np.cumsum(other_sizes) - other_sizes
+            row = []
+            for a, size, part in zip(ids, sizes, np.split(own, np.cumsum(sizes)[:-1]), strict=True):
+                held = np.zeros(len(code), dtype=np.int64)
+                held[part] = 1
+                common = np.add.reduceat(held[other], starts)
+                row += [{"a": a, "b": b} for b in others[common * 100 >= (size + other_sizes - common) * percent] if a != b]
+            found.append(row)
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(links, "array<struct<a: long, b: long>>")(loose, near)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -131,7 +189,11 @@ def grouped(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIM
     classes = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature"))
     classes = staged(classes, "classes")
     pairs = staged(candidate_pairs(classes), "pairs")
-    groups = components(confirmed(pairs, documents, words, percent))
+    sets = staged(full_sets(pairs, documents, words), "shingle-sets")
+    tested = staged(measured(pairs, sets), "measured-pairs")
+    links = tested.where(F.col("percent") >= percent).select("a", "b")
+    beside = staged(links_beside_pivots(tested, sets, components(links), percent), "links-beside-pivots")
+    groups = components(links.union(beside))
     by_key = classes.select("set_key", "id").join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     # documents without a set get a key of their own, so that they do not meet in one task
     key = F.coalesce("set_key", F.col("doc_id").cast("string").cast("binary"))
