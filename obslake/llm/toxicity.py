@@ -1,7 +1,7 @@
 """Toxicity by a support vector machine over a subsequence string kernel.
 
 The kernel compares words by the character triples they share in order, with gaps allowed at a discount, so an insult
-with a character put in or left out stays close to the plain one. A word starts with a blank, which marks prefixes.
+with a letter put in or left out stays close to the plain one; marks inside words are skipped. A word starts with a blank, which marks prefixes.
 Nyström landmarks make the kernel machine linear, and its weights fold into one table with a value per triple: scoring
 is a sum of look-ups along the text. A document's score rests on its three most suspicious words.
 
@@ -36,8 +36,9 @@ TOP_WORDS = 3
 SAMPLE_PER_LABEL = 2_500
 PREDICT_FROM = 0.7
 
-#: Characters to codes: white space 0, a-z 1 to 26, digits that stand for letters as those letters, other ASCII 27,
-#: further characters spread over the rest.
+#: Characters to codes: white space 0, a-z 1 to 26, digits that stand for letters as those letters, other ASCII
+#: `MARK`, further characters spread over the rest.
+MARK = 27
 _LOOKS_LIKE = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 
@@ -47,7 +48,7 @@ def _code(point: int) -> int:
         return 0
     if "a" <= char <= "z":
         return ord(char) - 96
-    return 27 if point < 128 else 28 + point % 36
+    return MARK if point < 128 else 28 + point % 36
 
 
 _CODE_OF = np.array([_code(p) for p in range(0x3000)], dtype=np.int32)
@@ -70,6 +71,7 @@ class Triples:
 
 def triples(text: str) -> Triples:
     c = codes(text)
+    c = c[c != MARK]
     c = c[(c != 0) | np.append(c[1:] != 0, False)]  # of blanks in a row only the last starts a word
     word = np.cumsum(c == 0) - 1
     index, weight, owner = [], [], []
