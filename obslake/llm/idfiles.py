@@ -25,8 +25,8 @@ from obslake.llm.tokens import END_ID, encoder, tokenizer_path
 #: Longest code in bits; decoding uses a table of 2 to this power.
 MOST_BITS = 20
 STRETCH = 256
-#: Files are closed once they hold this many bytes of code.
-FILE_BYTES = 16_000_000
+#: Files are closed once they hold this many bytes of ids before coding.
+FILE_BYTES = 8_000_000
 MAGIC = b"IDHUFF01"
 
 
@@ -73,18 +73,25 @@ def canonical(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def pack(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Code bits of the ids, and the bit offset of every `STRETCH`th one."""
+def pack(ids: np.ndarray, n_tokens: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Code bits of documents in a row, each on a byte boundary; `n_tokens` has the ids of each, at least one.
+
+    Also returns the first byte of each document and the bit offset of every `STRETCH`th id of each.
+    """
     size = lengths[ids].astype(np.int64)
-    ends = np.cumsum(size)
-    starts = ends - size
+    first = np.cumsum(n_tokens) - n_tokens
+    n_bytes = (np.add.reduceat(size, first) + 7) >> 3
+    byte = np.cumsum(n_bytes) - n_bytes
+    starts = np.cumsum(size) - size
+    starts += np.repeat(8 * byte - starts[first], n_tokens)
     word, shift = starts >> 5, (64 - (starts & 31) - size).astype(np.uint64)
     value = codes[ids] << shift  # an id's bits lie in at most two words of 32
-    out = np.zeros(int(ends[-1] >> 5) + 2, dtype=np.uint64)
-    first = np.flatnonzero(np.diff(word, prepend=-1))
-    out[word[first]] += np.add.reduceat(value >> np.uint64(32), first)
-    out[word[first] + 1] += np.add.reduceat(value & np.uint64(0xFFFFFFFF), first)
-    return out.astype(">u4").tobytes()[: int(ends[-1] + 7) >> 3], starts[::STRETCH]
+    out = np.zeros(int(n_bytes.sum() >> 2) + 2, dtype=np.uint64)
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    out[word[begins]] += np.add.reduceat(value >> np.uint64(32), begins)
+    out[word[begins] + 1] += np.add.reduceat(value & np.uint64(0xFFFFFFFF), begins)
+    checkpoint = (np.arange(len(ids)) - np.repeat(first, n_tokens)) % STRETCH == 0
+    return out.astype(">u4").tobytes()[: int(n_bytes.sum())], byte, starts[checkpoint]
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -115,25 +122,24 @@ def unpack(data: bytes, starts: np.ndarray, sizes: np.ndarray, table: tuple[np.n
     return out
 
 
-def tokenized(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """`doc_id` and `ids`: the ids of the whole text and the end id, as little-endian unsigned 32-bit integers."""
-    path, end = tokenizer or tokenizer_path(), np.array([END_ID], dtype="<u4").tobytes()
+def tokenized(documents: DataFrame, tokenizer: str | None = None, id_type: str = "<u4") -> DataFrame:
+    """`doc_id` and `ids`: the ids of the whole text and the end id, as integers of `id_type` in a row."""
+    path = tokenizer or tokenizer_path()
 
     def encode(texts: pd.Series) -> pd.Series:
-        tokens = encoder(path)
-        return pd.Series([tokens.encode(t) + end for t in texts], dtype=object)
+        return pd.Series([np.append(ids, END_ID).astype(id_type).tobytes() for ids in encoder(path).encode(texts)], dtype=object)
 
     return documents.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids"))
 
 
-def id_counts(rows: DataFrame) -> np.ndarray:
+def id_counts(rows: DataFrame, id_type: str = "<u4") -> np.ndarray:
     """How often each id occurs in all documents; as long as the largest id asks for."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, dtype="<u4"))
+            for at in range(0, len(batch), 500):
+                found = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[at : at + 500]), dtype=id_type))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[: len(found)] += found
@@ -150,7 +156,7 @@ def _layout(n_docs: int, n_stretches: int) -> np.dtype:
     return np.dtype([("doc_id", "<i8", n_docs), ("n_tokens", "<u8", n_docs), ("byte", "<u8", n_docs), ("bit", "<u8", n_stretches)])
 
 
-def write_files(rows: DataFrame, folder: str, counts: np.ndarray) -> DataFrame:
+def write_files(rows: DataFrame, folder: str, counts: np.ndarray, id_type: str = "<u4") -> DataFrame:
     """Write `doc_id` and `ids` as id files under `folder` in ascending order of `doc_id`; one row per file.
 
     The rows returned (`file`, `part`, `turn`, `n_tokens`) are computed once the result is used.
@@ -161,34 +167,29 @@ def write_files(rows: DataFrame, folder: str, counts: np.ndarray) -> DataFrame:
         from pyspark import TaskContext
 
         codes, part = canonical(lengths), TaskContext.get().partitionId()
-        docs: list[tuple[int, int, int]] = []
-        data: list[bytes] = []
-        bits: list[np.ndarray] = []
+        doc_ids: list[int] = []
+        held: list[bytes] = []
         size = turn = 0
 
         def close() -> pd.DataFrame:
             path = f"{folder}/part-{part:06d}-{turn:04d}.ids"
-            offsets = np.concatenate(bits)
-            head = np.zeros(1, dtype=_layout(len(docs), len(offsets)))
-            for name, values in zip(("doc_id", "n_tokens", "byte"), zip(*docs, strict=True), strict=True):
-                head[name] = values
-            head["bit"] = offsets
-            sizes = np.array([len(lengths), len(docs), len(offsets)], dtype="<u8")
-            write_file(path, [MAGIC, sizes.tobytes(), lengths.tobytes(), head.tobytes(), *data])
-            return pd.DataFrame({"file": [path], "part": [part], "turn": [turn], "n_tokens": [sum(d[1] for d in docs)]})
+            n_tokens = np.array([len(x) for x in held]) // np.dtype(id_type).itemsize
+            data, byte, bits = pack(np.frombuffer(b"".join(held), dtype=id_type), n_tokens, lengths, codes)
+            head = np.zeros(1, dtype=_layout(len(held), len(bits)))
+            head["doc_id"], head["n_tokens"], head["byte"], head["bit"] = doc_ids, n_tokens, byte, bits
+            sizes = np.array([len(lengths), len(held), len(bits)], dtype="<u8")
+            write_file(path, [MAGIC, sizes.tobytes(), lengths.tobytes(), head.tobytes(), data])
+            return pd.DataFrame({"file": [path], "part": [part], "turn": [turn], "n_tokens": [n_tokens.sum()]})
 
         for batch in batches:
             for doc_id, raw in batch.itertuples(index=False):
-                ids = np.frombuffer(raw, dtype="<u4")
-                packed, starts = pack(ids, lengths, codes)
-                docs.append((doc_id, len(ids), size))
-                data.append(packed)
-                bits.append(starts + 8 * size)
-                size += len(packed)
+                doc_ids.append(doc_id)
+                held.append(raw)
+                size += len(raw)
                 if size >= FILE_BYTES:
                     yield close()
-                    docs, data, bits, size, turn = [], [], [], 0, turn + 1
-        if docs:
+                    doc_ids, held, size, turn = [], [], 0, turn + 1
+        if held:
             yield close()
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -241,6 +242,8 @@ def read_documents(files: DataFrame) -> DataFrame:
 
 def stored(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Encode all documents, write them as id files in a new shared folder and read them back."""
-    rows = staged(tokenized(documents, tokenizer), "token-ids")
+    path = tokenizer or tokenizer_path()
+    id_type = "<u2" if len(encoder(path).ends_word) <= 2**16 else "<u4"
+    rows = staged(tokenized(documents, path, id_type), "token-ids")
     folder = new_folder(documents.sparkSession, "id-files")
-    return read_documents(staged(write_files(rows, folder, id_counts(rows)), "id-files-written"))
+    return read_documents(staged(write_files(rows, folder, id_counts(rows, id_type), id_type), "id-files-written"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -18,7 +18,7 @@ END_ID = 2
 #: Characters cut from a text at a time, so that a very long text never has all its chunks in memory at once.
 SLICE_CHARS = 1_000_000
 #: Chunks whose ids a worker keeps, and the longest chunk worth keeping.
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 400_000
 KEPT_CHARS = 48
 
 
@@ -53,6 +53,7 @@ class Encoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.marks = {mark: self._ids(mark) for mark in ",."}
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -68,40 +69,45 @@ class Encoder:
         raw, ends = ids.tobytes(), (stops * 4).tolist()
         self.words |= {w: raw[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)}
 
-    def _learn(self, new: set[str]) -> dict[str, bytes]:
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
         """Ids of chunks not seen before. A word of letters has the ids of its lower-case form, and a comma or full
         stop after it adds its own; the tokenizer itself encodes every other chunk whole."""
-        found, plain = {}, []
+        found, plain, other = {}, [], []
         for chunk in new:
-            mark = chunk[-1:] if chunk[-1:] in self.marks else ""
-            word = chunk[:-1] if mark else chunk
+            word = chunk[:-1] if chunk[-1:] in self.marks else chunk
             lower = word.lower()
             if word.isalpha() and len(lower) == len(word) and "\u03a3" not in word:
-                plain.append((chunk, lower, mark))
+                plain.append(lower)
+                found[chunk] = lower
             else:
-                found[chunk] = self._ids(chunk)
-        if unseen := list({lower for _, lower, _ in plain}.difference(self.words)):
+                other.append(chunk)
+        if len(self.words) > KEPT_CHUNKS:
+            self.words.clear()
+        if unseen := list(set(plain).difference(self.words)):
             self._learn_words(unseen)
-        for chunk, lower, mark in plain:
-            found[chunk] = self.words[lower] + self.marks[mark] if mark else self.words[lower]
+        for chunk, lower in found.items():
+            found[chunk] = self.words[lower] if len(lower) == len(chunk) else self.words[lower] + self.marks[chunk[-1]]
+        for chunk, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            found[chunk] = np.array(encoded.ids, dtype="<u4").tobytes()
         return found
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text without an end id; null gives none."""
-        out = []
-        for part in slices(text or ""):
-            chunks = part.replace("\n", " ").split(" ")
-            got = list(map(self.chunks.get, chunks))
-            if None in got:
-                found = self._learn({c for c, ids in zip(chunks, got, strict=True) if ids is None})
-                got = [found[c] if ids is None else ids for c, ids in zip(chunks, got, strict=True)]
-                if len(self.chunks) > KEPT_CHUNKS:
-                    self.chunks.clear()
-                if len(self.words) > KEPT_CHUNKS:
-                    self.words.clear()
-                self.chunks |= {c: ids for c, ids in found.items() if len(c) <= KEPT_CHARS}
-            out.append(b"".join(got))
-        return b"".join(out)
+    def _encode_part(self, part: str) -> bytes:
+        """Of two generations of known chunks the older goes when the newer is full, so words in steady use stay."""
+        chunks = part.replace("\n", " ").split(" ")
+        got = list(map(self.chunks.get, chunks))
+        if None in got:
+            found = {c: self.older.get(c) for c, ids in zip(chunks, got, strict=True) if ids is None}
+            found |= self._learn([c for c, ids in found.items() if ids is None])
+            got = [found[c] if ids is None else ids for c, ids in zip(chunks, got, strict=True)]
+            if len(self.chunks) > KEPT_CHUNKS:
+                self.older, self.chunks = self.chunks, {}
+            self.chunks |= {c: ids for c, ids in found.items() if len(c) <= KEPT_CHARS}
+        return b"".join(got)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each whole text, without an end id; null gives none."""
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self._encode_part, slices(text or ""))), dtype="<u4")
 
 
 @functools.lru_cache(maxsize=2)

@@ -22,8 +22,8 @@ def ids():
 def test_encoder_equals_the_tokenizer(ids):
     encoder = Encoder(tokenizer_path())
     for _ in range(2):
-        for text, expected in zip(TEXTS, ids, strict=True):
-            assert encoder.encode(text) == expected[:-1].tobytes()
+        for found, expected in zip(encoder.encode(TEXTS), ids, strict=True):
+            assert found.tolist() == expected[:-1].tolist()
     assert " ".join(slices("ab cd " * 50, 10)) == "ab cd " * 50
 
 
