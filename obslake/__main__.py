@@ -10,6 +10,7 @@ as Parquet to `--output` (replacing what is there) or shown.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -32,9 +33,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder with weather_payloads, weather_sites, sdmx_payloads, dataset_specs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of archive requests (yyyy-mm-dd)")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    dated = "as_of" in inspect.signature(job).parameters
+    if args.as_of and not dated:
+        parser.error(f"{args.job} takes no --as-of")
     spark = SparkSession.builder.appName(f"obslake-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, as_of=args.as_of) if args.as_of else job(spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

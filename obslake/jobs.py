@@ -356,7 +356,7 @@ def weather_forecast_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sdmx_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch the statistics requests on executors: body bytes, status, attempts, error."""
-    return fetch.fetch(sdmx_requests(spark, tables_dir), body_type="bytes", max_attempts=1)
+    return fetch.fetch(sdmx_requests(spark, tables_dir), body_type="bytes", max_attempts=1, timeout=120.0)
 
 
 def _raw_path(spark: SparkSession, tables_dir: str, dataset: str, lake_root: str) -> str:

@@ -50,6 +50,13 @@ def _repeated_positions(parsed: Column, valid_positions: Column) -> Column:
     return F.when(has_repeats, walk).otherwise(F.array().cast(EMPTY_INTS))
 
 
+def _measure(values: Column, dtype: T.DataType) -> Column:
+    """A measure's array in its type; integers may be written with a decimal point, as in `81.0`."""
+    if not isinstance(dtype, T.IntegralType):
+        return values.try_cast(T.ArrayType(dtype))
+    return F.transform(values.try_cast("array<double>"), lambda v: F.when(v == F.floor(v), v.try_cast(dtype)))
+
+
 def stage_section(
     docs: DataFrame,
     section: str,
@@ -70,7 +77,7 @@ def stage_section(
         F.transform(time, parse).alias("_parsed"),
         F.coalesce(F.size(time), F.lit(0)).alias("_n_time"),
         F.coalesce(reach, F.lit(0)).alias("_reach"),
-        *[m.getItem(name).try_cast(T.ArrayType(dtype)).alias(f"_m_{name}") for name, dtype in measures],
+        *[_measure(m.getItem(name), dtype).alias(f"_m_{name}") for name, dtype in measures],
     )
     with_valid = per_doc.withColumn(
         "_valid",

@@ -27,7 +27,11 @@ from obslake.sources import storage
 
 
 class RefreshStopped(RuntimeError):
-    """A refresh found fetch failures of its run that no later fetch fixed."""
+    """A refresh found fetch failures of its run that no later fetch fixed; `failures` holds all of them."""
+
+    def __init__(self, message: str, failures: DataFrame | None = None):
+        super().__init__(message)
+        self.failures = failures
 
 
 def _spec(specs: DataFrame, dataset: str) -> dict:
@@ -50,10 +54,10 @@ def check_fetches(staged: DataFrame | None, history: DataFrame | None, source: s
     args["weather_payloads" if source == "weather" else "sdmx_payloads"] = fetches
     outcome = quality.fetch_outcome_check(args["weather_payloads"], args["sdmx_payloads"])
     ours = outcome.join(staged.select("request_id").distinct(), "request_id", "left_semi")
-    open_failures = ours.where(~F.col("resolved")).select("request_id", "status").limit(20).collect()
-    if open_failures:
-        ids = ", ".join(f"{r['request_id']} ({r['status']})" for r in open_failures)
-        raise RefreshStopped(f"unresolved fetch failures of this run: {ids}")
+    unresolved = ours.where(~F.col("resolved"))
+    if count := unresolved.count():
+        first = unresolved.orderBy("request_id").first()
+        raise RefreshStopped(f"{count} unresolved fetch failures of this run, such as {first['request_id']} ({first['error']})", unresolved)
 
 
 def _count(spark: SparkSession, path: str) -> int:
@@ -188,20 +192,20 @@ def upsert_daily_fact(
     schema = daily_fact_schema()
     columns = [f.name for f in schema.fields]
     new_rows = new_rows.select(*columns)
+    storage.recover(spark, fact_path, ("year", "month"))
     if storage.exists(spark, fact_path):
         stored = spark.read.schema(schema).parquet(fact_path).select(*columns)
         touched = new_rows.select("year", "month").distinct()
         current = stored.join(touched, ["year", "month"], "left_semi")
         order = [F.col("source_fetched_at").desc(), F.col("source_request_id").desc()]
         new_rows = keep_first(current.unionByName(new_rows), [*LOC, "date"], order)
-    with storage.staged(spark, new_rows) as copy:
-        storage.write_partitions(copy, fact_path, ("year", "month"))
+    storage.replace(spark, new_rows, fact_path, ("year", "month"))
 
     locations = W.location_dimension_from(parsed)
+    storage.recover(spark, location_path)
     if storage.exists(spark, location_path):
         locations = spark.read.parquet(location_path).unionByName(locations).distinct()
-    with storage.staged(spark, locations) as copy:
-        storage.write_table(copy, location_path)
+    storage.replace(spark, locations, location_path)
     return spark.read.schema(schema).parquet(fact_path)
 
 
@@ -227,6 +231,7 @@ def upsert_observations(
     changes."""
     schema = observation_schema()
     columns = [f.name for f in schema.fields]
+    storage.recover(spark, table_path)
     stored = spark.read.schema(schema).parquet(table_path).select(*columns)
     new_rows = sdmx.observations_with_source(new_payloads, filters).select(*columns)
     keys = [*SDMX_DIMENSIONS, "year"]
@@ -234,6 +239,5 @@ def upsert_observations(
     new_ids = new_rows.select("request_id").distinct()
     changed = merged.join(new_ids, "request_id", "left_semi").limit(1).count() > 0
     if changed:
-        with storage.staged(spark, merged) as copy:
-            storage.write_table(copy, table_path)
+        storage.replace(spark, merged, table_path)
     return spark.read.schema(schema).parquet(table_path)

@@ -12,7 +12,7 @@ when a small table is spread over the cores before its parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,11 +49,24 @@ def payload_schema(sections: tuple[str, ...]) -> T.StructType:
     whole text is still tokenized, so a syntax error anywhere marks the
     response invalid for every job.
     """
-    return T.StructType(
-        [T.StructField(name, LOC_TYPES[name]) for name in LOC]
-        + [T.StructField(s, SECTION_TYPES[s]) for s in sections]
-        + [T.StructField(CORRUPT, T.StringType())]
+    document = T.StructType(
+        [T.StructField(name, T.StringType()) for name in LOC] + [T.StructField(s, SECTION_TYPES[s]) for s in sections]
     )
+    return T.StructType([T.StructField("doc", document), T.StructField(CORRUPT, T.StringType())])
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A top-level field as its type; whole numbers may be written with a decimal point."""
+    if isinstance(kind, T.LongType):
+        number = value.try_cast("double")
+        return F.coalesce(value.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
+    return value.try_cast(kind)
+
+
+def _readable_arrays(section: str) -> Column:
+    """The arrays of a section that also holds other values, which the schema does not take."""
+    fields = F.from_json(F.get_json_object("payload", f"$.{section}"), UNITS, STRICT_JSON_FIELDS)
+    return F.transform_values(fields, lambda _, v: F.from_json(v, "array<string>", STRICT_JSON_FIELDS))
 
 
 # Strict JSON: double quotes only, no NaN/Infinity tokens; a record that does
@@ -69,6 +82,8 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
+STRICT_JSON_FIELDS = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
+
 DOC_KEYS = ("request_id", "dataset", "chunk", "url", "fetched_at")
 
 
@@ -77,25 +92,29 @@ def parsed_payloads(payloads: DataFrame, sections: tuple[str, ...] = BOTH) -> Da
     location tuple and the requested `sections`.
 
     One row per landed row; copies of a request are still present. `valid`
-    is true for a strict JSON object with nothing after it.
+    is true for a strict JSON object with nothing but white space around it,
+    whichever sections are asked for: the text is parsed as the only field of
+    an outer object, which is null exactly when its syntax is broken.
     """
     landed = spread(payloads.where(F.col("status") == 200))
-    doc = F.from_json(F.col("payload"), payload_schema(tuple(sections)), STRICT_JSON)
-    text = F.trim(F.col("payload"))
-    parsed = landed.select(*DOC_KEYS, "payload", doc.alias("doc"))
-    valid = (
-        F.col("doc").isNotNull()
-        & F.col(f"doc.{CORRUPT}").isNull()
-        & text.startswith("{")
-        & text.endswith("}")
-    )
-    return parsed.select(
+    outer = F.concat(F.lit('{"doc":'), "payload", F.lit("}"))
+    parsed = landed.select(*DOC_KEYS, "payload", F.from_json(outer, payload_schema(tuple(sections)), STRICT_JSON).alias("outer"))
+    odd_types = F.col(f"outer.{CORRUPT}").isNotNull()
+
+    def section(name: str) -> Column:
+        whole = F.col(f"outer.doc.{name}")
+        if SECTION_TYPES[name] is not SECTION:
+            return whole
+        return F.when(odd_types & whole.isNull(), _readable_arrays(name)).otherwise(whole)
+
+    typed = parsed.select(
         *DOC_KEYS,
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.col("outer.doc").isNotNull().alias("valid"),
         F.col("payload"),
-        *normalized_loc("doc"),
-        *[F.col(f"doc.{s}").alias(s) for s in sections],
+        *[_typed(F.col(f"outer.doc.{name}"), LOC_TYPES[name]).alias(name) for name in LOC],
+        *[section(s).alias(s) for s in sections],
     )
+    return typed.select(*DOC_KEYS, "valid", "payload", *normalized_loc(), *sections)
 
 
 def valid_documents(

@@ -1,12 +1,9 @@
 """Landing fetched responses in the bronze layer.
 
-Bronze is partitioned by dataset and chunk. A landed response never changes
-(copies of a request are identical), so landing appends the successful
-responses whose request id is not landed yet: only the partitions receiving
-new responses gain files, nothing already landed is rewritten, and a failed
-fetch never lands, so it can never replace a landed response. Landing the
-same input again finds everything landed and changes nothing; a landing
-stopped midway is completed by running it again (the commit protocol keeps
+Bronze is partitioned by dataset and chunk, and landing only ever appends: successful responses whose request is not
+landed yet, and later fetches of landed requests. `read` gives the latest response of each request, so a refetch
+replaces the older values without rewriting or risking what is stored. A failed fetch never lands. Landing the same
+input again changes nothing, and a landing stopped midway is completed by running it again (the commit protocol keeps
 unfinished files out of the table).
 """
 
@@ -21,20 +18,27 @@ from obslake.sources import storage
 PARTITIONS = ("dataset", "chunk")
 
 
+def read(spark: SparkSession, bronze_path: str, schema: T.StructType) -> DataFrame:
+    """The latest landed response of each request. Only the keys are compared; response text is not shuffled unless
+    many requests were fetched again."""
+    rows = spark.read.schema(schema).parquet(bronze_path).select(*[f.name for f in schema.fields])
+    latest = rows.groupBy("request_id").agg(F.max("fetched_at").alias("latest"), F.count("*").alias("n")).where("n > 1")
+    older = rows.join(latest.select("request_id", F.col("latest").alias("fetched_at")), ["request_id", "fetched_at"], "left_semi")
+    again = rows.join(latest.select("request_id"), "request_id", "left_anti")
+    return again.unionByName(older.select(again.columns)).select(*[f.name for f in schema.fields])
+
+
 def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.StructType) -> DataFrame:
-    """Land the successful rows of `staged` (columns as `schema`) at
-    `bronze_path` and return the bronze table after landing."""
+    """Land the successful rows of `staged` (columns as `schema`) at `bronze_path` and return the latest responses.
+
+    Rows with the same request and fetch time are copies of one response.
+    """
     columns = [f.name for f in schema.fields]
-    keys = [*PARTITIONS, "request_id"]
-    # Rows sharing a request_id are copies of one response: keep one.
-    good = staged.where(F.col("status") == 200).select(*columns).distinct()
+    good = staged.where(F.col("status") == 200).select(*columns).dropDuplicates(["request_id", "fetched_at"])
     if storage.exists(spark, bronze_path):
-        landed = spark.read.schema(schema).parquet(bronze_path).select(*keys)
-        good = good.join(landed, keys, "left_anti")
-    (
-        good.hint("rebalance", *PARTITIONS)
-        .write.mode("append")
-        .partitionBy(*PARTITIONS)
-        .parquet(bronze_path)
-    )
-    return spark.read.schema(schema).parquet(bronze_path).select(*columns)
+        landed = spark.read.schema(schema).parquet(bronze_path)
+        landed = landed.groupBy("request_id").agg(F.max("fetched_at").alias("landed_at"))
+        same = (good["request_id"] == landed["request_id"]) & (good["fetched_at"] <= landed["landed_at"])
+        good = good.join(landed, same, "left_anti")
+    good.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
+    return read(spark, bronze_path, schema)

@@ -16,6 +16,7 @@ stored responses.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -25,6 +26,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+#: Responses a task holds before it passes them on.
+BATCH = 16
+
 Transport = Callable[[str, float], tuple[int, bytes]]
 
 
@@ -52,7 +56,7 @@ def fetch_one(
     for attempt in range(1, max_attempts + 1):
         try:
             status, body = transport(url, timeout)
-        except (OSError, TimeoutError) as exc:
+        except (OSError, http.client.HTTPException) as exc:
             status, body, error = None, None, f"{type(exc).__name__}: {exc}"
         else:
             if status == 200:
@@ -96,7 +100,8 @@ def fetch(
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        small = (batch.iloc[at : at + BATCH] for batch in batches for at in range(0, len(batch), BATCH))
+        for batch in small:
             bodies, statuses, attempts, errors, times = [], [], [], [], []
             for url in batch["url"]:
                 body, status, n, error = fetch_one(url, transport, max_attempts, backoff, timeout)

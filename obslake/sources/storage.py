@@ -8,10 +8,10 @@ cluster must be a shared location.
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -62,8 +62,10 @@ def exists(spark: SparkSession, path: str) -> bool:
         try:
             spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(hadoop_conf).exists(hpath)
 
@@ -104,20 +106,36 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(hadoop_conf).delete(hpath, True)
 
 
-@contextlib.contextmanager
-def staged(spark: SparkSession, df: DataFrame):
-    """Materialize `df` as a Parquet copy in a new folder under the
-    checkpoint location and yield it read back; the copy is deleted when the
-    block ends.
+def _pending(spark: SparkSession, path: str) -> list[str]:
+    """Complete copies beside the table at `path` whose overwrite did not finish."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.pending-*")
+    copies = [str(f.getPath()) for f in found.getFileSystem(conf).globStatus(found) or []]
+    return [c for c in sorted(copies) if exists(spark, f"{c}/_SUCCESS") and not exists(spark, f"{c}/_applied")]
 
-    Used before overwriting a table the plan reads from: the overwrite then
-    reads the copy, never its own output. Unlike `checkpoint()`, whose
-    files are kept until the checkpoint folder is cleaned, the copy does not
-    accumulate across micro-batches.
+
+def recover(spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Finish overwrites of the table at `path` that broke off; call this before reading it for a merge."""
+    for copy in _pending(spark, path):
+        _apply(spark, copy, path, partition_by)
+
+
+def _apply(spark: SparkSession, copy: str, path: str, partition_by: tuple[str, ...]) -> None:
+    rows = spark.read.parquet(copy)
+    if partition_by:
+        write_partitions(rows, path, partition_by)
+    else:
+        write_table(rows, path)
+    spark.range(0).write.parquet(f"{copy}/_applied")
+
+
+def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Overwrite the table at `path`, or only the partitions present in `df`, with rows that may come from it.
+
+    The rows are first written whole to a folder beside the table, and the table from there. The folder is deleted
+    after success only: when the overwrite breaks off, `recover` repeats it from the copy, so no stored row is lost.
     """
-    path = f"{checkpoint_root(spark)}/obslake-stage-{uuid.uuid4().hex[:16]}"
-    df.write.parquet(path)
-    try:
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        _delete_own(spark, path)
+    copy = f"{path.rstrip('/')}.pending-{uuid.uuid4().hex[:16]}"
+    df.write.parquet(copy)
+    _apply(spark, copy, path, partition_by)
+    _delete_own(spark, copy)

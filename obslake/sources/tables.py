@@ -97,22 +97,15 @@ def dataset_specs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dataset_specs")
 
 
+#: Session setting with the number of tasks that parse landed responses.
+PARSE_TASKS = "spark.obslake.parseTasks"
+
+
 def spread(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """Hash-distribute rows on `key` when the scan yields fewer tasks than
-    the session can run at once.
+    """Deal rows by `key` to as many tasks as the session's `spark.obslake.parseTasks` says.
 
-    Landed responses are few, large documents: a table stored as one row
-    group would otherwise be parsed by a single task. A table already split
-    into at least as many tasks as the cluster runs is left as it is, so
-    large inputs pay no extra shuffle. Copies of a request land together.
+    Without that setting rows are parsed where they are scanned, which suits tables of many splits. Set it for tables
+    that are stored as a few large row groups, whose documents a few tasks would otherwise parse alone.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the
-        # scan's own partitioning.
-        return df
-    if partitions >= parallelism:
-        return df
-    return df.repartition(parallelism, key)
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks), key) if tasks else df
