@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.llm import decontamination, idfiles, languages, licenses, nearduplicates, packing, placement, quality, toxicity, warc
+from obslake.llm.staging import small_batches
 from obslake.sources.tables import table_path
 
 #: Output shards that documents are dealt to.
@@ -16,6 +17,7 @@ SHARDS = tuple(f"shard-{n:04d}" for n in range(256))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

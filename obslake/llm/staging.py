@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from obslake.sources.storage import checkpoint_root
 
 
+#: Texts that go to a Python worker at a time. Spark's default of 10,000 suits numbers; that many whole texts, held by
+#: the executor, the worker and pandas at once, can take most of a small executor's memory.
+TEXTS_PER_BATCH = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to `TEXTS_PER_BATCH`; a lower setting stays."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= TEXTS_PER_BATCH:
+        spark.conf.set(_BATCH_SETTING, str(TEXTS_PER_BATCH))
+
+
 def new_folder(spark: SparkSession, what: str) -> str:
     """URI of a folder that no other run uses."""
     root = checkpoint_root(spark)
