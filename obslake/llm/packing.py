@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from obslake.llm.idfiles import tokenized
+from obslake.llm.tokens import END_ID, encoder, tokenizer_path
 
 
 @dataclass(frozen=True)
@@ -126,9 +126,11 @@ class Packer:
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def packed(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def packed(rows: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None) -> DataFrame:
     """One row per piece of `doc_id`, `ids` (unsigned 32-bit) and, optionally, `prompt_tokens`.
 
+    With a tokenizer file, `text` is encoded and closed by the end id in place of `ids`.
+
     `sequence_id` is unique over all tasks; the pieces of a sequence lie without gaps from `offset` 0.
     """
 
@@ -151,7 +153,11 @@ def packed(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
         for batch in batches:
             prompts = batch["prompt_tokens"] if "prompt_tokens" in batch else np.zeros(len(batch), dtype=int)
             for at in range(0, len(batch), POOL):
-                part, ids = slice(at, at + POOL), batch["ids"].iloc[at : at + POOL]
+                part = slice(at, at + POOL)
+                if tokenizer:
+                    ids = [np.append(x, END_ID).astype("<u4").tobytes() for x in encoder(tokenizer).encode(batch["text"].iloc[part])]
+                else:
+                    ids = batch["ids"].iloc[part].tolist()
                 numbers = list(range(number, number + len(ids)))
                 number += len(ids)
                 waiting |= dict(zip(numbers, zip(batch["doc_id"].iloc[part].tolist(), map(bytes, ids), strict=True), strict=True))
@@ -159,10 +165,10 @@ def packed(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
                 yield described(packer.full())
         yield described(packer.rest())
 
-    columns = [c for c in ("doc_id", "ids", "prompt_tokens") if c in rows.columns]
+    columns = ["doc_id", "text"] if tokenizer else [c for c in ("doc_id", "ids", "prompt_tokens") if c in rows.columns]
     return rows.select(columns).mapInPandas(pack, SCHEMA)
 
 
 def packed_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer: str | None = None) -> DataFrame:
     """Pack whole texts, each followed by the end id; every token bears loss."""
-    return packed(tokenized(documents, tokenizer), limits)
+    return packed(documents, limits, tokenizer or tokenizer_path())

@@ -18,7 +18,7 @@ END_ID = 2
 #: Characters cut from a text at a time, so that a very long text never has all its chunks in memory at once.
 SLICE_CHARS = 1_000_000
 #: Chunks whose ids a worker keeps, and the longest chunk worth keeping.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 200_000
 KEPT_CHARS = 48
 
 
