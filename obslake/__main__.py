@@ -34,13 +34,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of archive requests (yyyy-mm-dd)")
+    parser.add_argument("--lake-root", help="folder of the lake that landing, refresh and ingest jobs write to")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
-    dated = "as_of" in inspect.signature(job).parameters
-    if args.as_of and not dated:
-        parser.error(f"{args.job} takes no --as-of")
+    options = {name: value for name in ("as_of", "lake_root") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --{min(unknown).replace('_', '-')}")
     spark = SparkSession.builder.appName(f"obslake-{args.job}").getOrCreate()
-    result = job(spark, args.tables_dir, as_of=args.as_of) if args.as_of else job(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

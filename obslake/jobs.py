@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.config import SDMX_DATASET
-from obslake.plans import climate, demographics, forecast, hourly, model, pipelines, quality, sdmx
+from obslake.plans import climate, demographics, forecast, hourly, ingest, model, pipelines, quality, sdmx
 from obslake.plans import weather as W
 from obslake.sources import bronze, fetch, storage, tables
 from obslake.sources import requests as R
@@ -392,6 +392,18 @@ def demographics_refresh(spark: SparkSession, tables_dir: str, lake_root: str |
     )
 
 
+def weather_ingest(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, lake_root: str | None = None) -> DataFrame:
+    """Fetch all weather requests up to `as_of` (today), land them and rebuild the weather tables."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    sites, specs = tables.weather_sites(spark, tables_dir), tables.dataset_specs(spark, tables_dir)
+    return ingest.weather_ingest(spark, sites, specs, root, as_of or dt.date.today())
+
+
+def demographics_ingest(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fetch the specified statistics, land them and rebuild the statistics tables."""
+    return ingest.demographics_ingest(spark, tables.dataset_specs(spark, tables_dir), lake_root or storage.fresh_lake_root(spark))
+
+
 # Forecasting model
 
 

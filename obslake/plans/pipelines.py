@@ -34,7 +34,8 @@ class RefreshStopped(RuntimeError):
         self.failures = failures
 
 
-def _spec(specs: DataFrame, dataset: str) -> dict:
+def dataset_spec(specs: DataFrame, dataset: str) -> dict:
+    """The specification of one dataset: filters and storage paths."""
     row = specs.where(F.col("dataset") == dataset).first()
     if row is None:
         raise ValueError(f"no specification for dataset {dataset!r}")
@@ -79,7 +80,7 @@ def weather_refresh(
     """Write the weather star schema, rejects and gold tables from landed
     bronze; return one row count per table written."""
     check_fetches(staged, bronze, "weather")
-    spec = _spec(specs, WEATHER_ARCHIVE)
+    spec = dataset_spec(specs, WEATHER_ARCHIVE)
     silver = storage.resolve(lake_root, spec["silver_path"])
     gold = storage.resolve(lake_root, spec["gold_path"])
     paths = {
@@ -143,7 +144,7 @@ def demographics_refresh(
     """Write the observation table, its rejects and the indicator table from
     landed statistics bronze; return one row count per table written."""
     check_fetches(staged, bronze, "sdmx")
-    spec = _spec(specs, SDMX_DATASET)
+    spec = dataset_spec(specs, SDMX_DATASET)
     silver = storage.resolve(lake_root, spec["silver_path"])
     gold = storage.resolve(lake_root, spec["gold_path"])
     paths = {

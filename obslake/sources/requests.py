@@ -104,6 +104,13 @@ def weather_forecast_requests(sites: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def issued_on(requests: DataFrame, day: dt.date) -> DataFrame:
+    """Forecast requests as they are sent on one day: that day is their chunk and part of their id, so each issue of a
+    forecast is landed beside the earlier ones."""
+    chunk = F.lit(day.isoformat())
+    return requests.withColumns({"request_id": stable_id("wf-", F.col("request_id"), chunk), "chunk": chunk})
+
+
 def _encode(c: Column) -> Column:
     return F.url_encode(c)
 
@@ -128,7 +135,7 @@ def weather_request_urls(requests: DataFrame, specs: DataFrame) -> DataFrame:
         parts += [F.lit("&forecast_days="), F.col("forecast_days").cast("string")]
     tz = F.when(F.col("timezone").isNotNull(), F.concat(F.lit("&timezone="), _encode(F.col("timezone")))).otherwise(F.lit(""))
     query = F.concat(*parts, tz, F.lit(f"&daily={daily}&hourly={hourly}"))
-    return requests.join(F.broadcast(base), "dataset", "left").withColumn(
+    return requests.join(base, "dataset", "left").withColumn(
         "url", F.concat(F.col("base_url"), F.lit("?"), query)
     ).drop("base_url")
 
