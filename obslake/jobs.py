@@ -230,18 +230,15 @@ def site_location_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.site_location_map(tables.weather_sites(spark, tables_dir), _payloads(spark, tables_dir))
 
 
-def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Star-schema checks: grain uniqueness and key resolution, one violation count per check."""
-    payloads = _payloads(spark, tables_dir)
-    daily = W.weather_daily_fact(payloads)
-    hourly_fact = W.weather_hourly_fact(payloads)
-    return quality.fact_key_integrity(
-        W.location_dimension(payloads),
-        W.date_dimension(daily),
-        W.datetime_dimension(hourly_fact),
-        daily,
-        hourly_fact,
-    )
+def fact_key_integrity(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Star-schema checks of the stored weather tables: grain uniqueness and key resolution, one violation count each.
+
+    Without a lake to check, the tables are first written to a new one.
+    """
+    if lake_root is None:
+        lake_root = storage.fresh_lake_root(spark)
+        weather_refresh(spark, tables_dir, lake_root)
+    return pipelines.stored_key_integrity(spark, tables.dataset_specs(spark, tables_dir), lake_root)
 
 
 # Requests

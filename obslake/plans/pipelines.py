@@ -69,6 +69,13 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def stored_key_integrity(spark: SparkSession, specs: DataFrame, lake_root: str) -> DataFrame:
+    """Star-schema checks of the weather tables that a refresh wrote under `lake_root`."""
+    silver = storage.resolve(lake_root, dataset_spec(specs, WEATHER_ARCHIVE)["silver_path"])
+    names = ("location_dimension", "date_dimension", "datetime_dimension", "weather_daily_fact", "weather_hourly_fact")
+    return quality.fact_key_integrity(*[spark.read.parquet(f"{silver}/{name}") for name in names])
+
+
 def weather_refresh(
     spark: SparkSession,
     bronze: DataFrame,
@@ -116,14 +123,7 @@ def weather_refresh(
     storage.write_table(W.date_dimension(daily), paths["date_dimension"])
     storage.write_table(W.datetime_dimension(hourly_fact), paths["datetime_dimension"])
 
-    integrity = quality.fact_key_integrity(
-        spark.read.parquet(paths["location_dimension"]),
-        spark.read.parquet(paths["date_dimension"]),
-        spark.read.parquet(paths["datetime_dimension"]),
-        daily,
-        hourly_fact,
-    )
-    broken = integrity.where(F.col("violations") > 0).collect()
+    broken = stored_key_integrity(spark, specs, lake_root).where(F.col("violations") > 0).collect()
     if broken:
         raise RefreshStopped("star schema checks failed: " + ", ".join(f"{r[0]}={r[1]}" for r in broken))
 
