@@ -3,7 +3,7 @@
 Test items form a BM25 inverted index. Every passage of every document queries it; block-max WAND skips items whose
 best possible score stays below the threshold. Scores are relative to what an item scores against its own text, so one
 threshold fits short and long items. Each retrieved item is then checked: enough of its question and enough of its
-answer must stand in the passage.
+answer, if it has one, must stand in the passage.
 
 Defined results for odd input: null and empty texts and items match nothing; repeated items each match; without items
 the result is empty; equal scores report the passage that comes first.
@@ -154,14 +154,8 @@ class Index:
 
 
 def question_and_answer(items: DataFrame) -> DataFrame:
-    """Split `text` of items that come as one text: the last fifth of the words is taken as the answer."""
-    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")
-    cut = F.ceil(F.size("words") * 0.8).cast("int")
-    return items.select("item_id", words.alias("words")).select(
-        "item_id",
-        F.array_join(F.slice("words", F.lit(1), cut), " ").alias("question"),
-        F.array_join(F.expr("slice(words, cast(ceil(size(words) * 0.8) as int) + 1, size(words))"), " ").alias("answer"),
-    )
+    """`item_id`, `question` and `answer` of items that come as one `text`: all of it is the question, so that the overlap is measured over the whole item."""
+    return items.select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
 def indexes(items: DataFrame) -> list[Index]:

@@ -14,6 +14,20 @@ def test_finds_items_and_leaves_others(spark, documents):
     assert D.leaks(docs, table.limit(0)).count() == 0 and D.leaks(docs.limit(0), table).count() == 0
 
 
+def test_finds_items_with_changed_or_missing_ends(spark, documents):
+    items = [(i, prose(100 + i, n)) for i, n in enumerate([16, 24, 38, 40] * 5)]
+    changed = {0: [-2], 1: [-3], 2: [-3, -6]}  # words replaced near the end
+    texts = []
+    for i, at in changed.items():
+        words = items[i][1].split()
+        for n in at:
+            words[n] = "replaced"
+        texts.append(f"{prose(1, 100)} {' '.join(words)} {prose(2, 100)}")
+    texts.append(f"{prose(3, 100)} {' '.join(items[3][1].split()[:32])} {prose(4, 100)}")  # the first 80 %
+    table = D.question_and_answer(spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in D.leaks(documents(texts), table).collect()) == [(i, i) for i in range(4)]
+
+
 def test_search_equals_scoring_every_item():
     import pandas as pd
 
