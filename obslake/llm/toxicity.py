@@ -35,6 +35,8 @@ TOP_WORDS = 3
 #: Training documents of each label, the first in the order of a hash of their key.
 SAMPLE_PER_LABEL = 2_500
 PREDICT_FROM = 0.7
+#: A word that clean texts hold too still speaks for toxicity if at least so many toxic texts hold it and its share of them is so many times its share of the clean ones.
+LEAST_TOXIC, FAR_COMMONER = 5, 10
 
 #: Characters to codes: white space 0, a-z 1 to 26, digits that stand for letters as those letters, other ASCII
 #: `MARK`, further characters spread over the rest.
@@ -189,6 +191,12 @@ def words_of(text: str) -> set[str]:
     return {w for w in re.findall(r"[^\W\d_]{3,40}", text.lower())}
 
 
+def _harmless(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
+    """Words of clean texts, without those that are far commoner in toxic ones: a quotation or a wrong label clears no insult."""
+    bad, good = (Counter(w for words in texts for w in words) for texts in (toxic, clean))
+    return {w for w, n in good.items() if bad[w] < LEAST_TOXIC or bad[w] * len(clean) < FAR_COMMONER * n * len(toxic)}
+
+
 def train(texts: list[str], toxic: np.ndarray) -> Model:
     """Fit on whole texts and their labels."""
     bags = [words_of(t) for t in texts]
@@ -199,8 +207,10 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     positive = _first_witnesses(bad, good)
     if not positive:
         return empty
-    harmless = set().union(*good)
+    harmless = _harmless(bad, good)
     negative = sorted(harmless - set(positive))
+    if not negative:
+        return empty
     rng = np.random.default_rng(0)
     hard: list[str] = []
     everything = sorted(harmless)

@@ -1,6 +1,8 @@
 import random
 import zlib
 
+import numpy as np
+
 from obslake.llm import toxicity
 from tests.llm.conftest import ODD_TEXTS, prose
 
@@ -30,6 +32,21 @@ def test_held_out_texts_with_altered_insults(spark, documents):
     assert not rows[500].predicted
 
 
+def test_an_insult_quoted_in_a_clean_text_still_counts():
+    rng, texts, vocabulary = random.Random(2), [], prose(0, 2000).split()
+    for i in range(400):
+        words = rng.choices(vocabulary, k=60)
+        if i % 2:
+            words[rng.randrange(60)] = INSULTS[i // 2 % 3]
+        texts.append(" ".join(words))
+    texts[0] += f" {INSULTS[0]}"
+    model = toxicity.train(texts, np.arange(400) % 2 == 1)
+    unseen = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(30)]
+    for insult in INSULTS:
+        assert sum(model.score(f"{t} {insult}") >= toxicity.PREDICT_FROM for t in unseen) >= 27
+    assert sum(model.score(t) >= toxicity.PREDICT_FROM for t in unseen) <= 1
+
+
 def test_without_labels(spark, documents):
     docs = documents(["some words", None])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
