@@ -4,8 +4,8 @@ A document's set holds its distinct word shingles. A coordinate of its signature
 unrelated texts that share common phrases rarely agree on one. Documents with equal sets form a class, and each class is
 posted once under every coordinate-value pair. Values with a single posting are skipped. In each longer list the class
 with the most company elsewhere is the pivot, and the others are counted against it alone, so a list costs as much as it
-is long and no group is expanded into pairs. Pairs that agree on enough coordinates are confirmed on the full sets, and
-connected classes form a group.
+is long and no group is expanded into pairs. These pairs are confirmed on the full sets. Classes that this leaves outside
+their pivot's group are then compared with the other classes of the pivot, and connected classes form a group.
 
 Defined results for odd input: null texts and texts without a word have an empty set and no links; a text shorter than a
 shingle is one shingle; repeated rows fall into one class; an empty table gives an empty result.
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from obslake.llm.staging import staged
 
 COORDINATES = 32
-#: Minima in a coordinate. Two sets of similarity s agree on one with probability s ** WIDTH.
+#: Minima in a coordinate. Two sets of similarity s agree on one with probability s ** WIDTH; two of similarity 0.8 agree
+#: on none, and are missed, less than once in ten million pairs.
 WIDTH = 4
-#: Coordinates on which a pair must agree to be confirmed; two sets of similarity 0.8 miss this once in a million pairs.
-LEAST_MATCHES = 2
 SHINGLE_WORDS = 5
 #: Sets gathered in a row, to be compared with those of another row at once.
 BLOCK = 64
@@ -88,14 +87,14 @@ def _shingles(text: Column, words: int) -> Column:
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) of classes to confirm; `classes` has `id` and `signature`."""
+    """Every class `a` with the pivot `b` of each list it is in; `classes` has `id` and `signature`."""
     posts = classes.select("id", F.explode("signature").alias("value"))
     lists = posts.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     posts = staged(posts.join(lists, "value"), "postings")
     company = posts.groupBy("id").agg(F.sum("n").alias("company"))
     pivots = posts.join(company, "id").groupBy("value").agg(F.max(F.struct("company", (-F.col("id")).alias("negated"))).alias("top"))
     against = posts.join(pivots.select("value", (-F.col("top.negated")).alias("b")), "value").where("id != b")
-    return against.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("matches")).where(F.col("matches") >= LEAST_MATCHES).select("a", "b")
+    return against.select(F.col("id").alias("a"), "b").distinct()
 
 
 def _shared(a: Column, b: Column) -> Column:
@@ -121,28 +120,32 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def links_beside_pivots(tested: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (`a`, `b`) between classes of which at least one is not linked with the pivot both were measured against.
 
-    Distances on sets obey the triangle inequality, so only classes within twice the allowed distance of a pivot can be
-    linked with its neighbours. Those that no link has joined to the pivot's group yet are gathered in blocks, and so
-    are the pivot's neighbours; every two blocks of a pivot meet, and nothing but links comes out.
+    Classes that no link has joined to the pivot's group yet are gathered in blocks, however little they share with the
+    pivot, and so are all classes of the pivot. Distances on sets obey the triangle inequality, so linked classes lie in
+    the same ring around the pivot or in neighbouring ones, when rings are as wide as the allowed distance. Every two
+    blocks of such rings meet, and nothing but links comes out.
     """
-    near = tested.where(F.col("percent") >= 2 * percent - 100)
+    ringed = tested.withColumn("ring", F.floor(F.col("percent") / max(100 - percent, 1)))
     label = groups.select(F.col("id").alias("a"), F.col("component").alias("of_a"))
     pivot = groups.select(F.col("id").alias("b"), F.col("component").alias("of_b"))
-    apart = near.where(F.col("percent") < percent).join(label, "a", "left").join(pivot, "b", "left")
-    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    loose = _blocks(apart, sets).select("b", F.col("block").alias("i"), F.struct("ids", "sizes", "shingles").alias("loose"))
-    beside = _blocks(near.select("a", "b"), sets).select("b", F.col("block").alias("j"), F.struct("ids", "sizes", "shingles").alias("near"))
-    loose, beside = staged(loose, "loose-blocks"), staged(beside.join(loose.select("b").distinct(), "b", "left_semi"), "near-blocks")
-    met = loose.select("b", "i").join(beside.select("b", "j"), "b").join(loose, ["b", "i"]).join(beside, ["b", "j"])
+    apart = ringed.where(F.col("percent") < percent).join(label, "a", "left").join(pivot, "b", "left")
+    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "ring")
+    loose = _blocks(apart, sets).select("b", F.col("ring").alias("ring_i"), F.col("block").alias("i"), F.struct("ids", "sizes", "shingles").alias("loose"))
+    loose = staged(loose, "loose-blocks")
+    reached = loose.select("b", F.explode(F.array(*(F.col("ring_i") + n for n in (-1, 0, 1)))).alias("ring")).distinct()
+    beside = _blocks(ringed.join(reached, ["b", "ring"], "left_semi").select("a", "b", "ring"), sets)
+    beside = staged(beside.select("b", F.col("ring").alias("ring_j"), F.col("block").alias("j"), F.struct("ids", "sizes", "shingles").alias("near")), "near-blocks")
+    met = loose.select("b", "ring_i", "i").join(beside.select("b", "ring_j", "j"), "b").where(F.abs(F.col("ring_i") - F.col("ring_j")) <= 1)
+    met = met.join(loose, ["b", "ring_i", "i"]).join(beside, ["b", "ring_j", "j"])
     return met.select(F.explode(_links_between(F.col("loose"), F.col("near"), percent)).alias("link")).select("link.*")
 
 
 def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets of the members `a` of each pivot `b`, about `BLOCK` to a row."""
-    blocks = members.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("blocks")).alias("block"))
-    rows = dealt.join(sets.withColumnRenamed("id", "a"), "a").groupBy("b", "block").agg(F.collect_list(F.struct("a", "shingles")).alias("all"))
-    return rows.select("b", "block", F.col("all.a").alias("ids"), F.transform("all", lambda x: F.size(x["shingles"])).alias("sizes"), F.flatten("all.shingles").alias("shingles"))
+    """Sets of the members `a` in each `ring` of each pivot `b`, about `BLOCK` to a row."""
+    blocks = members.groupBy("b", "ring").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(blocks, ["b", "ring"]).select("a", "b", "ring", F.pmod(F.xxhash64("a"), F.col("blocks")).alias("block"))
+    rows = dealt.join(sets.withColumnRenamed("id", "a"), "a").groupBy("b", "ring", "block").agg(F.collect_list(F.struct("a", "shingles")).alias("all"))
+    return rows.select("b", "ring", "block", F.col("all.a").alias("ids"), F.transform("all", lambda x: F.size(x["shingles"])).alias("sizes"), F.flatten("all.shingles").alias("shingles"))
 
 
 def _links_between(loose: Column, near: Column, percent: int) -> Column:
