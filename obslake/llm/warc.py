@@ -28,6 +28,8 @@ from obslake.llm.staging import new_folder, read_file, write_file
 ARCHIVE_BYTES = 32_000_000
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
+_MEMBER_START = re.compile(re.escape(MEMBER))
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string, at long"
 GAPS = "archive string, at long, n_bytes long, reason string"
@@ -77,9 +79,14 @@ class Damaged(ValueError):
     pass
 
 
+def _payload(fields: dict[str, str], block: bytes) -> bytes:
+    """What a block holds after its HTTP headers, if it has any."""
+    return block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").lower().startswith("application/http") else block
+
+
 def _parse(raw: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
     """Fields, block and end of the record at `at`; raises `Damaged` when a check fails."""
-    if not re.match(rb"WARC/\d\.\d\r\n", raw[at : at + 10]):
+    if not _VERSION_LINE.match(raw, at):
         raise Damaged("no version line")
     blank = raw.find(b"\r\n\r\n", at)
     if blank < 0:
@@ -94,7 +101,7 @@ def _parse(raw: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
     if raw[end : end + 4] != b"\r\n\r\n":
         raise Damaged("block breaks off")
     stated = fields.get("warc-payload-digest", "")
-    if fields.get("warc-type") == "response" and stated.startswith("sha1:") and stated[5:] != digest(block):
+    if fields.get("warc-type") == "response" and stated.startswith("sha1:") and stated[5:] != digest(_payload(fields, block)):
         raise Damaged("digest differs")
     return fields, block, end + 4
 
@@ -131,8 +138,8 @@ def salvage(raw: bytes) -> Iterator[Record | Gap]:
         except Damaged as why:
             if lost is None:
                 lost, reason = at, str(why)
-            following = raw.find(MEMBER if packed else b"WARC/1.", at + 1)
-            at = len(raw) if following < 0 else following
+            following = (_MEMBER_START if packed else _VERSION_LINE).search(raw, at + 1)
+            at = following.start() if following else len(raw)
             continue
         if lost is not None:
             yield Gap(lost, at - lost, reason)
@@ -200,7 +207,7 @@ def _record_rows(path: str, found: Iterator[Record | Gap]) -> list[tuple]:
     return [
         (
             _page(r.fields.get("warc-record-id")),
-            int(r.fields.get("x-payload-length", len(r.payload))),
+            int(r.fields.get("x-payload-length", len(_payload(r.fields, r.payload)))),
             r.fields.get("warc-payload-digest", "").removeprefix("sha1:"),
             r.fields.get("warc-type"),
             _page(r.fields.get("warc-refers-to")),

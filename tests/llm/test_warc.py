@@ -40,3 +40,19 @@ def test_damaged_archives_are_salvaged(spark):
         assert read_file(path).startswith(b"junk")
         archives = spark.createDataFrame([(path,)], "archive string")
         assert warc.read_records(archives).count() == 3 and warc.quarantine(archives).count() == 4
+
+
+def test_http_records_of_every_version_are_read():
+    """The records are made up; the second one is damaged on purpose."""
+    for version in (b"WARC/0.17", b"WARC/0.9", b"WARC/1.0", b"WARC/1.1"):
+        parts = []
+        for i in range(4):
+            body = f"<p>page {i}</p>\r\n\r\nmore".encode()
+            block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+            head = f"WARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: sha1:{warc.digest(body)}\r\n"
+            parts.append(version + b"\r\n" + head.encode() + f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+        assert [type(x) for x in warc.salvage(b"".join(map(warc.member, parts)))] == [warc.Record] * 4
+        parts[1] = parts[1].replace(b"page 1", b"page X")
+        found = list(warc.salvage(b"".join(parts)))
+        assert [type(x) for x in found] == [warc.Record, warc.Gap, warc.Record, warc.Record]
+        assert warc._record_rows("a", found)[0][1] == len(b"<p>page 0</p>\r\n\r\nmore")
