@@ -206,5 +206,11 @@ def grouped(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIM
 
 
 def one_of_each(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The documents that stay when each group keeps the one with the smallest id, with their own columns."""
-    return documents.join(grouped(documents, words, percent).where("not kept").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """The documents that stay when each group keeps the one with the smallest id, with their own columns; a repeated row stays once."""
+    groups = grouped(documents, words, percent)
+    rows = documents.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    repeated = staged(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows
+    once = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    return rows.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(once)
