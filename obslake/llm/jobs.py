@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.llm import decontamination, idfiles, languages, licenses, nearduplicates, packing, personaldata, placement, quality, toxicity, warc
+from obslake.llm import collocations, decontamination, idfiles, languages, licenses, nearduplicates, packing, personaldata, placement, quality, toxicity, warc
 from obslake.llm.staging import small_batches
 from obslake.sources.tables import table_path
 
@@ -78,3 +78,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and the place of every span."""
     documents = _table(spark, tables_dir, "documents")
     return personaldata.personal_data(documents, personaldata.fit(documents))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
