@@ -4,11 +4,13 @@ A phrase counts when it occurs often enough, and scores high when it occurs abou
 corpus occur once or twice, so counting all of them by name would move more data than the texts hold. Instead:
 
 1. Words are counted by name.
-2. A sieve counts phrases by a 42-bit hash. Different phrases may share a hash, so its counts are never too low: whatever falls
+2. A sieve counts phrases by a 50-bit hash. Different phrases may share a hash, so its counts are never too low: whatever falls
    below the threshold can be left out, and so can every phrase around it.
+   The sieve also keeps, for each hash, a hint at one place where the phrase stands, so it need be read there only.
 3. The phrases that remain are the candidates. They are put into double-array tries of at most `PHRASES` each, which is what
    bounds a broadcast, and each trie goes over all texts once: numpy moves the state of every text position one step at a time
    and counts the accepting states. The sums over all tasks are exact.
+4. Where a hash occurs more often than the phrases found for it, another phrase shares it. Those few are counted by name.
 
 Phrases do not cross punctuation or line ends. Only ASCII letters are lower-cased. Every further trie costs two more passes
 over the texts; nothing is ever left out.
@@ -19,7 +21,7 @@ ordered by count, then by the phrase's bytes; an empty table gives no phrase; co
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count, islice, repeat
 
@@ -37,14 +39,16 @@ LEAST, LONGEST, LISTED = 10, 3, 2000
 #: Share of a phrase's occurrences, in percent, that must lie in a longer phrase for the shorter one to go.
 INSIDE = 50
 #: Most phrases in a trie, about; the sieve's hashes are dealt evenly to as many tries as that takes.
-PHRASES = 2_000_000
+PHRASES = 1_500_000
+#: Steps that a trie takes for a word: more of them leave each state fewer successors, which packs the trie closer.
+DIGITS = 3
 #: Parts of the sieve that are summed apart. A part must fit a task; give more parts for more than some terabytes of text.
 PARTS_BITS = 10
 
 MARK = b"."
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + MARK * 9)
 #: Bytes of text, words of a vocabulary and hashes that a task works on at a time.
-CHUNK, WORDS, KEYS = 4_000_000, 500_000, 4_000_000
+CHUNK, WORDS, KEYS = 2_000_000, 200_000, 4_000_000
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -85,7 +89,7 @@ def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Vocabulary,
     for lang, words in _texts(batches):
         if lang not in known or len(known[lang].ids) > WORDS:
             known[lang] = _Vocabulary(lang)
-        yield known[lang], known[lang].numbers(words)
+        yield known[lang], np.pad(known[lang].numbers(words), 1)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,80 +115,99 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(vocabulary, n)
 
 
-def _phrase_hashes(numbers: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each phrase length: the places where a phrase starts and its 64-bit hashes."""
-    one, two = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+KEY_BITS, AROUND_BITS = PARTS_BITS + 40, 8
+
+
+def _phrases(numbers: np.ndarray, hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each phrase length the places where a phrase starts and its keys: the hash of the phrase, then a few bits that
+    depend on the words around that place. `numbers` starts and ends with a mark; `bits` of the hash are used."""
+    unused = np.uint64(KEY_BITS - bits)
+    one, two, rest = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(64 - AROUND_BITS)
     places = np.flatnonzero(numbers)
     keys = hashes[numbers[places]]
     for length in range(2, LONGEST + 1):
-        inside = places + length - 1 < len(numbers)
-        places, keys = places[inside], keys[inside]
         last = numbers[places + length - 1]
         places, keys, last = places[last > 0], keys[last > 0], last[last > 0]
         keys = (keys ^ (keys >> np.uint64(31))) * one + hashes[last]
-        mixed = (keys ^ (keys >> np.uint64(32))) * two
-        yield length, places, mixed ^ (mixed >> np.uint64(29))
+        mixed = (keys ^ (keys >> np.uint64(32))) * two >> np.uint64(64 - KEY_BITS) >> unused << unused
+        around = (hashes[numbers[places - 1]] * np.uint64(3) + hashes[numbers[places + length]]) * one >> rest
+        yield length, places, mixed << np.uint64(AROUND_BITS) | around
 
 
-KEY_BITS = PARTS_BITS + 32
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each phrase starts among ascending keys; the key there has the lowest surroundings."""
+    hashes = keys >> np.uint64(AROUND_BITS)
+    return np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
 
 
-def _sieve_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash counts of a task's phrases by parts of the sieve; a count stops at 255, far above any threshold that matters."""
-    schema = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+def _sieve_counts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """A task's phrases by parts of the sieve: the lower bits of their keys and their counts."""
+    schema = pa.schema([("part", pa.int32()), ("high", pa.binary()), ("low", pa.binary()), ("counts", pa.binary())])
     held: list[np.ndarray] = []
 
     def summed() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        parts = (keys >> np.uint64(32)).astype(np.int32)
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        first = _runs(keys)
+        n, keys = np.diff(first, append=len(keys)), keys[first]
+        # A count takes one byte, so a high one becomes several entries of 255 and the rest.
+        entries = (n + 254) // 255
+        keys, counts = np.repeat(keys, entries), np.full(entries.sum(), 255, np.uint8)
+        counts[np.cumsum(entries) - 1] = n - 255 * (entries - 1)
+        parts = (keys >> np.uint64(KEY_BITS + AROUND_BITS - PARTS_BITS)).astype(np.int32)
         edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
-        low, n = keys.astype(np.uint32), np.minimum(n, 255).astype(np.uint8)
-        rows = [(parts[a], low[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:])]
+        columns = (keys >> np.uint64(16)).astype(np.uint32), keys.astype(np.uint16), counts
+        rows = [(parts[a], *(c[a:b].tobytes() for c in columns)) for a, b in zip(edges[:-1], edges[1:])]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     for vocabulary, numbers in _numbered(batches):
-        held += [keys >> np.uint64(64 - KEY_BITS) for _, _, keys in _phrase_hashes(numbers, vocabulary.hashed()) if len(keys)]
+        held += [keys for _, _, keys in _phrases(numbers, vocabulary.hashed(), bits) if len(keys)]
         if sum(map(len, held)) > KEYS:
             yield summed()
-            held = []
     if held:
         yield summed()
 
 
-def _frequent_hashes(least: int):
+def _frequent_keys(least: int):
+    """The keys of one part of the sieve that occur `least` times, each with its lowest surroundings."""
+
     def summed(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k, np.uint32) for k in rows["keys"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(c, np.uint8) for c in rows["counts"].to_pylist()])
-        keys, place = np.unique(keys, return_inverse=True)
-        often = keys[np.bincount(place, weights=counts) >= least].astype(np.int64)
-        return pa.table({"key": often + (rows["part"][0].as_py() << 32)})
+        kinds = ("high", np.uint32), ("low", np.uint16), ("counts", np.uint8)
+        high, low, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in kinds)
+        keys = high.astype(np.uint64) << np.uint64(16) | low
+        order = np.argsort(keys)
+        keys, first = keys[order], _runs(keys[order])
+        n = np.add.reduceat(n[order].astype(np.int64), first)
+        part = rows["part"][0].as_py() << KEY_BITS + AROUND_BITS - PARTS_BITS
+        return pa.table({"key": keys[first[n >= least]].astype(np.int64) + part, "n": n[n >= least]})
 
     return summed
 
 
-def _candidates(wanted: np.ndarray):
-    """The phrases behind the hashes in `wanted` (ascending), each once per task."""
+def _read(wanted: np.ndarray, bits: int, ignored: int = 0):
+    """The phrases with a key in `wanted` (ascending): their keys, texts and occurrences in that place.
+
+    A key names the surroundings in which its phrase is to be read, so that not every task reports every phrase; without its
+    last `ignored` bits, all surroundings count.
+    """
     quick = np.zeros(1 << 24, bool)
-    quick[wanted & 0xFFFFFF] = True
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string())])
+    quick[wanted >> AROUND_BITS & 0xFFFFFF] = True
+    schema = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for vocabulary, numbers in _numbered(batches):
-            words, phrases = None, []
-            for length, places, keys in _phrase_hashes(numbers, vocabulary.hashed()):
-                short = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-                hit = np.flatnonzero(quick[short & 0xFFFFFF])
-                at = np.searchsorted(wanted, short[hit])
-                hit = hit[wanted[np.minimum(at, len(wanted) - 1)] == short[hit]]
-                full, first = np.unique(keys[hit], return_index=True)
-                new = [i for key, i in zip(full.tolist(), first.tolist()) if key not in seen]
-                seen.update(full.tolist())
-                words = words or list(vocabulary.ids)
-                starts = places[hit[new]] if new else []
-                phrases += [b" ".join([words[w] for w in numbers[p : p + length]]).decode() for p in starts]
+            words, phrases = list(vocabulary.ids), Counter()
+            for length, places, keys in _phrases(numbers, vocabulary.hashed(), bits):
+                keys = keys.astype(np.int64) >> ignored << ignored
+                hit = np.flatnonzero(quick[keys >> AROUND_BITS & 0xFFFFFF])
+                at = np.minimum(np.searchsorted(wanted, keys[hit]), len(wanted) - 1)
+                hit = hit[wanted[at] == keys[hit]]
+                phrases.update((k, *numbers[p : p + length].tolist()) for k, p in zip(keys[hit].tolist(), places[hit]))
             if phrases:
-                yield pa.RecordBatch.from_arrays([pa.array([vocabulary.lang] * len(phrases), pa.string()), pa.array(phrases)], schema=schema)
+                texts = [b" ".join([words[w] for w in phrase]).decode() for _, *phrase in phrases]
+                columns = [k for k, *_ in phrases], [vocabulary.lang] * len(texts), texts, list(phrases.values())
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return found
 
@@ -192,7 +215,7 @@ def _candidates(wanted: np.ndarray):
 class Trie:
     """A double-array trie over the words of phrases.
 
-    A word is a number of two digits, and a step takes one digit: from state `s` digit `d` leads to slot `base[s] + d` if
+    A word is a number of `DIGITS` digits, and a step takes one: from state `s` digit `d` leads to slot `base[s] + d` if
     `check` there names `s`. `phrases` holds the ids of the phrases and `ends` the state in which each is complete.
     """
 
@@ -209,7 +232,7 @@ class Trie:
         for number, pair in enumerate(known.tolist(), 1):
             lang, word = divmod(pair, len(names))
             self.words[of_lang[lang]][names[word]] = number
-        self.digits = int(np.sqrt(len(known) + 1)) + 1
+        self.digits = int((len(known) + 1) ** (1 / DIGITS)) + 1
 
         table = np.zeros((len(lengths), LONGEST), np.int64)
         table[np.arange(LONGEST) < lengths[:, None]] = numbers + 1
@@ -220,40 +243,54 @@ class Trie:
         states = np.zeros(len(lengths), np.int64)
         for word in range(LONGEST):
             going = np.flatnonzero(table[:, word])
-            for digit in (table[going, word] // self.digits, table[going, word] % self.digits):
+            for step in range(DIGITS):
+                digit = self._digit(table[going, word], step)
                 edges, which = np.unique(states[going] * self.digits + digit, return_inverse=True)
                 states[going] = self._place(edges // self.digits, edges % self.digits)[which]
         self.ends = states
 
+    def _digit(self, words: np.ndarray, step: int) -> np.ndarray:
+        return words // self.digits ** (DIGITS - 1 - step) % self.digits
+
+    def _extend(self, more: int) -> int:
+        """Add free slots; returns where they start."""
+        end = len(self.check)
+        self.base = np.pad(self.base, (0, more))
+        self.check = np.pad(self.check, (0, more), constant_values=-1)
+        return end
+
     def _place(self, parents: np.ndarray, digits: np.ndarray) -> np.ndarray:
         """Slots for new states under `parents` (ascending).
 
-        States with the most successors choose first. All that wait try a random base at once; the array grows when few fit.
+        Parents with many successors get new slots of their own. The others fill what is left between them: all that wait try
+        a random base at once, those with more successors first, and the array grows when few fit.
         """
         first = np.flatnonzero(np.diff(parents, prepend=-1))
         sizes = np.diff(first, append=len(parents))
         family = np.repeat(np.arange(len(first)), sizes)
-        slots = np.zeros(len(parents), np.int64)
-        tiers, claims = np.log2(sizes).astype(int), np.empty(len(self.check), np.int32)
+        bases = np.zeros(len(first), np.int64)
+        many = np.flatnonzero(sizes * 4 >= self.digits)
+        bases[many] = self._extend(len(many) * self.digits) + np.arange(len(many)) * self.digits
+        tiers = np.where(sizes * 4 >= self.digits, -1, np.log2(sizes).astype(int))
+        self.check[(bases[family] + digits)[tiers[family] < 0]] = parents[tiers[family] < 0]
+        claims = np.empty(len(self.check), np.int32)
         for tier in range(tiers.max(initial=-1), -1, -1):
             waiting = np.flatnonzero(tiers[family] == tier)
             while len(waiting):
-                base = self._random.integers(1, len(self.check) - self.digits, len(first))
-                tried, own = base[family[waiting]] + digits[waiting], family[waiting]
+                base, own = self._random.integers(1, len(self.check) - self.digits, len(first)), family[waiting]
+                tried = base[own] + digits[waiting]
                 claims[tried] = own  # the last one to claim a slot has it
                 failed = np.zeros(len(first), bool)
                 failed[own[(self.check[tried] != -1) | (claims[tried] != own)]] = True
                 fits = ~failed[own]
-                slots[waiting[fits]] = tried[fits]
+                bases[own[fits]] = base[own[fits]]
                 self.check[tried[fits]] = parents[waiting[fits]]
-                self.base[parents[waiting[fits]]] = base[own[fits]]
+                waiting = waiting[~fits]
                 if fits.mean() < 0.05:
-                    more = len(self.check) // 16
-                    self.base = np.pad(self.base, (0, more))
-                    self.check = np.pad(self.check, (0, more), constant_values=-1)
+                    self._extend(len(self.check) // 16)
                     claims = np.empty(len(self.check), np.int32)
-                waiting = waiting[~fits]
-        return slots
+        self.base[parents] = bases[family]
+        return bases[family] + digits
 
     def accepted(self, lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
         """States of all phrases of two or more words in a text, by advancing every position at once."""
@@ -264,8 +301,8 @@ class Trie:
             inside = places + length < len(numbers)
             places, states = places[inside], states[inside]
             word = numbers[places + length]
-            for part in (0, 1):
-                following = self.base[states] + np.divmod(word, self.digits)[part]
+            for step in range(DIGITS):
+                following = self.base[states] + self._digit(word, step)
                 fits = (self.check[following] == states) & (word > 0)
                 places, states, word = places[fits], following[fits], word[fits]
             if length:
@@ -291,31 +328,51 @@ def _phrase_counts(trie: Trie):
     return counted
 
 
+def _texts_of(documents: DataFrame) -> DataFrame:
+    return documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """`lang`, `word`, `n`; the row without a word counts all words of the language."""
-    rows = documents.mapInArrow(_word_counts, "lang string, word string, n bigint")
+    rows = _texts_of(documents).mapInArrow(_word_counts, "lang string, word string, n bigint")
     return rows.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
-    """`lang`, `phrase`, `n` of all phrases of 2 to `LONGEST` words that occur at least `least` times."""
-    if not 2 <= least <= 255:
-        raise ValueError("least lies between 2 and 255")
-    sieve = documents.mapInArrow(_sieve_counts, "part int, keys binary, counts binary")
-    hashes = staged(sieve.groupBy("part").applyInArrow(_frequent_hashes(least), "key bigint"), "phrase-hashes")
-    tries = -(-hashes.count() // PHRASES)
+def phrase_counts(documents: DataFrame, least: int = LEAST, bits: int = KEY_BITS) -> DataFrame:
+    """`lang`, `phrase`, `n` of all phrases of 2 to `LONGEST` words that occur at least `least` times.
+
+    `bits` is the length of the sieve's hashes; it changes the work, never the result.
+    """
+    documents = _texts_of(documents)
+    sieve = documents.mapInArrow(lambda batches: _sieve_counts(batches, bits), "part int, high binary, low binary, counts binary")
+    keys = staged(sieve.groupBy("part").applyInArrow(_frequent_keys(least), "key bigint, n bigint"), "phrase-keys")
+    tries = -(-keys.count() // PHRASES)
     counts = documents.sparkSession.createDataFrame([], "lang string, phrase string, n bigint")
+    text = "key bigint, lang string, phrase string, n bigint"
     for i in range(tries):
-        edges = [(j << KEY_BITS) // tries for j in (i, i + 1)]
-        wanted = np.sort(hashes.where((F.col("key") >= edges[0]) & (F.col("key") < edges[1])).toArrow()["key"].to_numpy())
-        found = documents.mapInArrow(_candidates(wanted), "lang string, phrase string").distinct()
-        phrases = staged(found.select(F.xxhash64("lang", "phrase").alias("id"), "lang", "phrase"), "phrases")
-        trie = Trie(phrases.toArrow())
+        edges = [(j << KEY_BITS + AROUND_BITS) // tries for j in (i, i + 1)]
+        own = keys.where((F.col("key") >= edges[0]) & (F.col("key") < edges[1]))
+        read = documents.mapInArrow(_read(_ascending(own), bits), text).select("key", "lang", "phrase").distinct()
+        phrases = staged(read.withColumn("id", F.xxhash64("lang", "phrase")), "phrases")
+        trie = Trie(phrases.select("id", "lang", "phrase").toArrow())
         n = documents.mapInArrow(_phrase_counts(trie), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-        counts = counts.unionByName(phrases.join(n.where(F.col("n") >= least), "id").select("lang", "phrase", "n"))
+        named = staged(phrases.join(n, "id"), "phrase-counts")
+        counts = counts.unionByName(named.where(F.col("n") >= least).select("lang", "phrase", "n"))
+
+        known = named.groupBy("key").agg(F.sum("n").alias("known"))
+        shared = own.join(known, "key", "left").where(F.col("n") - F.coalesce("known", F.lit(0)) >= least)
+        shared = _ascending(shared.select((F.shiftright("key", AROUND_BITS) * (1 << AROUND_BITS)).alias("key")))
+        if len(shared):
+            others = documents.mapInArrow(_read(shared, bits, AROUND_BITS), text).join(named, ["lang", "phrase"], "left_anti")
+            others = others.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            counts = counts.unionByName(others)
     return counts
 
 
+def _ascending(keys: DataFrame) -> np.ndarray:
+    return np.unique(keys.select("key").toArrow()["key"].to_numpy())
+
+
 def collocations(documents: DataFrame, least: int = LEAST, listed: int = LISTED) -> DataFrame:
     """The best `listed` phrases of each language.
 
@@ -323,9 +380,8 @@ def collocations(documents: DataFrame, least: int = LEAST, listed: int = LISTED)
     `1000000 * a * a / (l * r)`, rounded down, at the cut where it is lowest. A phrase that mostly occurs in a longer one is
     left out.
     """
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = staged(word_counts(texts).where((F.col("n") >= least) | F.col("word").isNull()), "words")
-    counted = staged(phrase_counts(texts, least), "phrase-counts")
+    words = staged(word_counts(documents).where((F.col("n") >= least) | F.col("word").isNull()), "words")
+    counted = staged(phrase_counts(documents, least), "phrase-counts")
 
     parts = words.where("word IS NOT NULL").select("lang", F.col("word").alias("part"), F.col("n"))
     parts = parts.unionByName(counted.select("lang", F.col("phrase").alias("part"), "n"))

@@ -59,12 +59,20 @@ def test_equals_a_plain_count(spark, documents, monkeypatch, phrases):
         assert len(got) == len(set(got)) and set(got) == plain(rows, least, listed)
 
 
+def test_phrases_that_share_a_hash_are_all_counted(documents):
+    rows = sample(9)
+    docs = documents([t for t, _ in rows], ["en"] * len(rows)).repartition(4)
+    exact = {tuple(r) for r in C.phrase_counts(docs).collect()}
+    few = [tuple(r) for r in C.phrase_counts(docs, bits=9).collect()]
+    assert len(exact) > 500 and len(few) == len(exact) and set(few) == exact
+
+
 def test_trie_knows_its_phrases_and_no_others():
     rng = random.Random(8)
     phrases = {" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.randint(2, 3))) for _ in range(30_000)}
     table = pa.table({"id": list(range(len(phrases))), "lang": ["en"] * len(phrases), "phrase": sorted(phrases)})
     trie = C.Trie(table)
-    assert len(set(trie.ends.tolist())) == len(phrases) and len(trie.check) < 20 * len(phrases)
+    assert len(set(trie.ends.tolist())) == len(phrases) and len(trie.check) < 30 * len(phrases)
     ends = dict(zip(sorted(phrases), trie.ends.tolist()))
     text = [f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(50_000)]
     expected = Counter(ends[p] for n in (2, 3) for i in range(len(text)) if (p := " ".join(text[i : i + n])) in ends and i + n <= len(text))
