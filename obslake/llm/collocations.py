@@ -216,7 +216,7 @@ class Trie:
     """A double-array trie over the words of phrases.
 
     A word is a number of `DIGITS` digits, and a step takes one: from state `s` digit `d` leads to slot `base[s] + d` if
-    `check` there names `s`. `phrases` holds the ids of the phrases and `ends` the state in which each is complete.
+    `check` there names `s`. `ends` holds the states in which a phrase is complete, ascending, and `phrases` the ids of those phrases.
     """
 
     def __init__(self, phrases: pa.Table):
@@ -247,7 +247,22 @@ class Trie:
                 digit = self._digit(table[going, word], step)
                 edges, which = np.unique(states[going] * self.digits + digit, return_inverse=True)
                 states[going] = self._place(edges // self.digits, edges % self.digits)[which]
-        self.ends = states
+        order = np.argsort(states)
+        self.ends, self.phrases = states[order].astype(np.int32), self.phrases[order]
+
+    def __getstate__(self) -> dict:
+        """Only the slots in use travel to the tasks."""
+        used = np.flatnonzero(self.check != -1).astype(np.int32)
+        arrays = {"used": used, "base": self.base[used], "check": self.check[used], "slots": len(self.check)}
+        return {k: v for k, v in self.__dict__.items() if k != "_random"} | arrays
+
+    def __setstate__(self, state: dict) -> None:
+        used, slots = state.pop("used"), state.pop("slots")
+        for name, free in (("base", 0), ("check", -1)):
+            array = np.full(slots, free, np.int32)
+            array[used] = state[name]
+            state[name] = array
+        self.__dict__.update(state)
 
     def _digit(self, words: np.ndarray, step: int) -> np.ndarray:
         return words // self.digits ** (DIGITS - 1 - step) % self.digits
@@ -314,16 +329,22 @@ def _phrase_counts(trie: Trie):
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held = np.zeros(len(trie.check), np.int64), []
+        total, held = np.zeros(len(trie.ends), np.int64), []
+
+        def add() -> None:
+            states, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            place = np.minimum(np.searchsorted(trie.ends, states), len(total) - 1)
+            ends = trie.ends[place] == states  # other states are only on the way to a phrase
+            total[place[ends]] += n[ends]
+
         for lang, words in _texts(batches):
             held += trie.accepted(lang, words)
-            if sum(map(len, held)) > len(total):
-                total += np.bincount(np.concatenate(held), minlength=len(total))
-                held = []
+            if sum(map(len, held)) > KEYS // 4:
+                add()
         if held:
-            total += np.bincount(np.concatenate(held), minlength=len(total))
-        n = total[trie.ends]
-        yield pa.RecordBatch.from_arrays([pa.array(trie.phrases[n > 0]), pa.array(n[n > 0])], schema=schema)
+            add()
+        yield pa.RecordBatch.from_arrays([pa.array(trie.phrases[total > 0]), pa.array(total[total > 0])], schema=schema)
 
     return counted
 

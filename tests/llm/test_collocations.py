@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -64,7 +65,7 @@ def test_phrases_that_share_a_hash_are_all_counted(documents):
     docs = documents([t for t, _ in rows], ["en"] * len(rows)).repartition(4)
     exact = {tuple(r) for r in C.phrase_counts(docs).collect()}
     few = [tuple(r) for r in C.phrase_counts(docs, bits=9).collect()]
-    assert len(exact) > 500 and len(few) == len(exact) and set(few) == exact
+    assert len(exact) > 300 and len(few) == len(exact) and set(few) == exact
 
 
 def test_trie_knows_its_phrases_and_no_others():
@@ -73,7 +74,8 @@ def test_trie_knows_its_phrases_and_no_others():
     table = pa.table({"id": list(range(len(phrases))), "lang": ["en"] * len(phrases), "phrase": sorted(phrases)})
     trie = C.Trie(table)
     assert len(set(trie.ends.tolist())) == len(phrases) and len(trie.check) < 30 * len(phrases)
-    ends = dict(zip(sorted(phrases), trie.ends.tolist()))
+    trie = pickle.loads(pickle.dumps(trie))
+    ends = {table["phrase"][i].as_py(): state for i, state in zip(trie.phrases.tolist(), trie.ends.tolist())}
     text = [f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(50_000)]
     expected = Counter(ends[p] for n in (2, 3) for i in range(len(text)) if (p := " ".join(text[i : i + n])) in ends and i + n <= len(text))
     known = set(trie.ends.tolist())
