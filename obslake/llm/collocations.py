@@ -23,7 +23,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, islice, repeat
+from itertools import count, groupby, islice, repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ LEAST, LONGEST, LISTED = 10, 3, 2000
 INSIDE = 50
 #: Most phrases in a trie, about; the sieve's hashes are dealt evenly to as many tries as that takes.
 PHRASES = 1_500_000
+#: Phrases whose counts are summed together.
+BLOCK = 4096
 #: Steps that a trie takes for a word: more of them leave each state fewer successors, which packs the trie closer.
 DIGITS = 3
 #: Parts of the sieve that are summed apart. A part must fit a task; give more parts for more than some terabytes of text.
@@ -325,8 +328,8 @@ class Trie:
 
 
 def _phrase_counts(trie: Trie):
-    """Occurrences of the trie's phrases in the texts of a task."""
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
+    """Occurrences of the trie's phrases in the texts of a task, as arrays over `BLOCK` phrases each."""
+    schema = pa.schema([("block", pa.int32()), ("counts", pa.binary())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, held = np.zeros(len(trie.ends), np.int64), []
@@ -344,11 +347,25 @@ def _phrase_counts(trie: Trie):
                 add()
         if held:
             add()
-        yield pa.RecordBatch.from_arrays([pa.array(trie.phrases[total > 0]), pa.array(total[total > 0])], schema=schema)
+        blocks = [total[at : at + BLOCK].tobytes() for at in range(0, len(total), BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], schema=schema)
 
     return counted
 
 
+def _summed(phrases: np.ndarray):
+    """The sum of all tasks' counts for each phrase id, from blocks in order; one block is held at a time."""
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = ((block, counts) for batch in batches for block, counts in zip(*(c.to_pylist() for c in batch.columns)))
+        for block, group in groupby(arrays, key=itemgetter(0)):
+            total = sum(np.frombuffer(counts, np.int64) for _, counts in group)
+            yield pa.RecordBatch.from_arrays([pa.array(phrases[block * BLOCK :][: len(total)]), pa.array(total)], schema=schema)
+
+    return summed
+
+
 def _texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
 
@@ -376,7 +393,8 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, bits: int = KEY_BITS
         read = documents.mapInArrow(_read(_ascending(own), bits), text).select("key", "lang", "phrase").distinct()
         phrases = staged(read.withColumn("id", F.xxhash64("lang", "phrase")), "phrases")
         trie = Trie(phrases.select("id", "lang", "phrase").toArrow())
-        n = documents.mapInArrow(_phrase_counts(trie), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+        blocks = documents.mapInArrow(_phrase_counts(trie), "block int, counts binary").repartition("block").sortWithinPartitions("block")
+        n = blocks.mapInArrow(_summed(trie.phrases), "id bigint, n bigint")
         named = staged(phrases.join(n, "id"), "phrase-counts")
         counts = counts.unionByName(named.where(F.col("n") >= least).select("lang", "phrase", "n"))
 
@@ -433,8 +451,11 @@ def collocations(documents: DataFrame, least: int = LEAST, listed: int = LISTED)
     around = around.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = weakest.join(around, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < INSIDE * F.col("a"), F.lit(True)))
 
-    order = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= listed)
+    # A language may hold most phrases: the best of each of its shares first, then the best of those.
+    best = kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= listed)
     totals = words.where("word IS NULL").select("lang", "n")
     rank = F.col("rank").cast("bigint").alias("rank")
     return best.join(totals, "lang").select("lang", rank, "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
