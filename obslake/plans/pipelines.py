@@ -19,13 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obslake.config import LOC, SDMX_DATASET, SDMX_DIMENSIONS, WEATHER_ARCHIVE
+from obslake.config import DAILY_MEASURES, HOURLY_MEASURES, LOC, LOC_TYPES, SDMX_DATASET, SDMX_DIMENSIONS, WEATHER_ARCHIVE
 from obslake.operators.latest import keep_first
 from obslake.plans import climate, demographics, hourly, quality, sdmx
 from obslake.plans import weather as W
 from obslake.sources import storage
 
 
+FACTS = ("weather_daily_fact", "weather_hourly_fact")
+SILVER_TABLES = ("location_dimension", "date_dimension", "datetime_dimension", *FACTS, "weather_rejects")
+#: Gold weather tables and the fact that each is computed from.
+GOLD_SOURCES = {
+    "climate_trends_monthly": "weather_daily_fact",
+    "climate_trends_yearly": "weather_daily_fact",
+    "hourly_patterns_monthly": "weather_hourly_fact",
+    "hour_of_day_profile": "weather_hourly_fact",
+}
+GOLD = {
+    "climate_trends_monthly": climate.climate_trends_monthly,
+    "climate_trends_yearly": climate.climate_trends_yearly,
+    "hourly_patterns_monthly": hourly.hourly_patterns_monthly,
+    "hour_of_day_profile": hourly.hour_of_day_profile,
+}
+
+
 class RefreshStopped(RuntimeError):
     """A refresh found fetch failures of its run that no later fetch fixed; `failures` holds all of them."""
 
@@ -69,11 +86,19 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def weather_paths(specs: DataFrame, lake_root: str) -> dict[str, str]:
+    """Where each weather table of the silver and gold layers lies."""
+    spec = dataset_spec(specs, WEATHER_ARCHIVE)
+    silver, gold = (storage.resolve(lake_root, spec[f"{layer}_path"]) for layer in ("silver", "gold"))
+    return {name: f"{silver}/{name}" for name in SILVER_TABLES} | {name: f"{gold}/{name}" for name in GOLD}
+
+
 def stored_key_integrity(spark: SparkSession, specs: DataFrame, lake_root: str) -> DataFrame:
     """Star-schema checks of the weather tables that a refresh wrote under `lake_root`."""
-    silver = storage.resolve(lake_root, dataset_spec(specs, WEATHER_ARCHIVE)["silver_path"])
-    names = ("location_dimension", "date_dimension", "datetime_dimension", "weather_daily_fact", "weather_hourly_fact")
-    return quality.fact_key_integrity(*[spark.read.parquet(f"{silver}/{name}") for name in names])
+    paths = weather_paths(specs, lake_root)
+    dimensions = [spark.read.parquet(paths[f"{name}_dimension"]) for name in ("location", "date", "datetime")]
+    daily = storage.read(spark, paths["weather_daily_fact"], daily_fact_schema())
+    return quality.fact_key_integrity(*dimensions, daily, storage.read(spark, paths["weather_hourly_fact"], hourly_fact_schema()))
 
 
 def weather_refresh(
@@ -87,23 +112,9 @@ def weather_refresh(
     """Write the weather star schema, rejects and gold tables from landed
     bronze; return one row count per table written."""
     check_fetches(staged, bronze, "weather")
-    spec = dataset_spec(specs, WEATHER_ARCHIVE)
-    silver = storage.resolve(lake_root, spec["silver_path"])
-    gold = storage.resolve(lake_root, spec["gold_path"])
-    paths = {
-        "location_dimension": f"{silver}/location_dimension",
-        "date_dimension": f"{silver}/date_dimension",
-        "datetime_dimension": f"{silver}/datetime_dimension",
-        "weather_daily_fact": f"{silver}/weather_daily_fact",
-        "weather_hourly_fact": f"{silver}/weather_hourly_fact",
-        "weather_rejects": f"{silver}/weather_rejects",
-        "climate_trends_monthly": f"{gold}/climate_trends_monthly",
-        "climate_trends_yearly": f"{gold}/climate_trends_yearly",
-        "hourly_patterns_monthly": f"{gold}/hourly_patterns_monthly",
-        "hour_of_day_profile": f"{gold}/hour_of_day_profile",
-    }
+    paths = weather_paths(specs, lake_root)
     # Parse every landed response once for all silver tables.
-    parsed = W.parsed_payloads(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = W.without_valid_text(W.parsed_payloads(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         locations = W.location_dimension_from(parsed)
         storage.write_table(locations, paths["location_dimension"])
@@ -118,8 +129,8 @@ def weather_refresh(
     finally:
         parsed.unpersist()
 
-    daily = spark.read.parquet(paths["weather_daily_fact"])
-    hourly_fact = spark.read.parquet(paths["weather_hourly_fact"])
+    daily = storage.read(spark, paths["weather_daily_fact"], daily_fact_schema())
+    hourly_fact = storage.read(spark, paths["weather_hourly_fact"], hourly_fact_schema())
     storage.write_table(W.date_dimension(daily), paths["date_dimension"])
     storage.write_table(W.datetime_dimension(hourly_fact), paths["datetime_dimension"])
 
@@ -127,11 +138,13 @@ def weather_refresh(
     if broken:
         raise RefreshStopped("star schema checks failed: " + ", ".join(f"{r[0]}={r[1]}" for r in broken))
 
-    storage.write_table(climate.climate_trends_monthly(daily), paths["climate_trends_monthly"], gold_partition_by)
-    storage.write_table(climate.climate_trends_yearly(daily), paths["climate_trends_yearly"], gold_partition_by)
-    storage.write_table(hourly.hourly_patterns_monthly(hourly_fact), paths["hourly_patterns_monthly"], gold_partition_by)
-    storage.write_table(hourly.hour_of_day_profile(hourly_fact), paths["hour_of_day_profile"], gold_partition_by)
-    return _report(spark, [(name, _count(spark, path)) for name, path in paths.items()])
+    counts = {name: _count(spark, paths[name]) for name in SILVER_TABLES if name not in FACTS}
+    counts |= {"weather_daily_fact": daily.count(), "weather_hourly_fact": hourly_fact.count()}
+    for name, source in GOLD_SOURCES.items():
+        table = GOLD[name](daily if source == "weather_daily_fact" else hourly_fact)
+        storage.write_table(table, paths[name], gold_partition_by)
+        counts[name] = storage.read(spark, paths[name], table.schema).count()
+    return _report(spark, [(name, counts[name]) for name in paths])
 
 
 def demographics_refresh(
@@ -160,22 +173,20 @@ def demographics_refresh(
     return _report(spark, [(name, _count(spark, path)) for name, path in paths.items()])
 
 
+def _fact_schema(time: list[tuple[str, T.DataType]], measures: Sequence[tuple[str, T.DataType]]) -> T.StructType:
+    """A stored fact: its columns, the winning response, and the year/month partition columns."""
+    source = [("source_request_id", T.StringType()), ("source_fetched_at", T.TimestampNTZType())]
+    months = [("year", T.IntegerType()), ("month", T.IntegerType())]
+    location = [("location_id", T.LongType()), *((c, LOC_TYPES[c]) for c in LOC)]
+    return T.StructType([T.StructField(*f) for f in (*location, *time, *measures, *source, *months)])
+
+
 def daily_fact_schema() -> T.StructType:
-    """Stored daily fact: the fact's columns, the winning response, and the
-    year/month partition columns."""
-    from obslake.config import DAILY_MEASURES, LOC_TYPES
-
-    fields = [T.StructField("location_id", T.LongType())]
-    fields += [T.StructField(c, LOC_TYPES[c]) for c in LOC]
-    fields += [T.StructField("date_id", T.LongType()), T.StructField("date", T.DateType())]
-    fields += [T.StructField(name, dtype) for name, dtype in DAILY_MEASURES]
-    fields += [
-        T.StructField("source_request_id", T.StringType()),
-        T.StructField("source_fetched_at", T.TimestampNTZType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-    ]
-    return T.StructType(fields)
+    return _fact_schema([("date_id", T.LongType()), ("date", T.DateType())], DAILY_MEASURES)
+
+
+def hourly_fact_schema() -> T.StructType:
+    return _fact_schema([("datetime_id", T.LongType()), ("datetime", T.TimestampNTZType())], HOURLY_MEASURES)
 
 
 def upsert_daily_fact(

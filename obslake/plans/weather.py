@@ -117,6 +117,11 @@ def parsed_payloads(payloads: DataFrame, sections: tuple[str, ...] = BOTH) -> Da
     return typed.select(*DOC_KEYS, "valid", "payload", *normalized_loc(), *sections)
 
 
+def without_valid_text(parsed: DataFrame) -> DataFrame:
+    """Parsed responses that keep their text only where it is invalid, which is all that later steps read."""
+    return parsed.withColumn("payload", F.when(~F.col("valid"), F.col("payload")))
+
+
 def valid_documents(
     payloads: DataFrame, dataset: str | None = None, sections: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,18 +73,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(hadoop_conf).exists(hpath)
 
 
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at `path` with the columns of `schema` in order; an empty partitioned table has no file to tell them."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the table at `path`.
 
     A partitioned table is first rebalanced on its partition columns, so
     each task writes few directories and adaptive execution splits large
     partitions instead of leaving one task per value.
+
+    Copies of earlier merges that broke off are of no more use then: `recover` would bring their older rows back.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    for copy in _pending(df.sparkSession, path):
+        _settle(df.sparkSession, copy)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -106,6 +118,22 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(hadoop_conf).delete(hpath, True)
 
 
+@contextmanager
+def scratch(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent` that is deleted afterwards."""
+    folder = f"{parent.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    try:
+        yield folder
+    finally:
+        _delete_own(spark, folder)
+
+
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write rows that several steps read, and read them from there."""
+    df.write.parquet(path)
+    return read(df.sparkSession, path, df.schema)
+
+
 def _pending(spark: SparkSession, path: str) -> list[str]:
     """Complete copies beside the table at `path` whose overwrite did not finish."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -124,9 +152,14 @@ def _apply(spark: SparkSession, copy: str, path: str, partition_by: tuple[str, .
     rows = spark.read.parquet(copy)
     if partition_by:
         write_partitions(rows, path, partition_by)
+        _settle(spark, copy)
     else:
         write_table(rows, path)
-    spark.range(0).write.parquet(f"{copy}/_applied")
+
+
+def _settle(spark: SparkSession, copy: str) -> None:
+    """Note that a copy is not to be applied (again)."""
+    spark.range(0).write.mode("overwrite").parquet(f"{copy}/_applied")
 
 
 def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
