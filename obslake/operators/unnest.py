@@ -27,6 +27,11 @@ TIME = "time"
 EMPTY_INTS = "array<int>"
 
 
+def array_length(array: Column) -> Column:
+    """Length of an array, 0 for null whatever the session's settings (`size` may give -1)."""
+    return F.when(array.isNull(), 0).otherwise(F.size(array))
+
+
 def _repeated_positions(parsed: Column, valid_positions: Column) -> Column:
     """Positions whose valid time already occurred at an earlier position.
 
@@ -70,12 +75,12 @@ def stage_section(
     m = F.col(section)
     time = m.getItem(TIME)
     others = F.map_values(F.map_filter(m, lambda k, v: k != F.lit(TIME)))
-    reach = F.aggregate(others, F.lit(0), lambda acc, a: F.greatest(acc, F.coalesce(F.size(a), F.lit(0))))
+    reach = F.aggregate(others, F.lit(0), lambda acc, a: F.greatest(acc, array_length(a)))
     per_doc = docs.select(
         *carry,
         time.alias("_time"),
         F.transform(time, parse).alias("_parsed"),
-        F.coalesce(F.size(time), F.lit(0)).alias("_n_time"),
+        array_length(time).alias("_n_time"),
         F.coalesce(reach, F.lit(0)).alias("_reach"),
         *[_measure(m.getItem(name), dtype).alias(f"_m_{name}") for name, dtype in measures],
     )

@@ -28,7 +28,7 @@ from obslake.functions.keys import date_id, datetime_id, location_id, normalized
 from obslake.functions.timeparse import strict_date, strict_local_hour
 from obslake.operators.gate import keep_where
 from obslake.operators.latest import keep_first, latest_fetch_order
-from obslake.operators.unnest import explode_section
+from obslake.operators.unnest import array_length, explode_section
 from obslake.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
@@ -52,7 +52,7 @@ def payload_schema(sections: tuple[str, ...]) -> T.StructType:
     document = T.StructType(
         [T.StructField(name, T.StringType()) for name in LOC] + [T.StructField(s, SECTION_TYPES[s]) for s in sections]
     )
-    return T.StructType([T.StructField("doc", document), T.StructField(CORRUPT, T.StringType())])
+    return T.StructType([T.StructField("doc", T.ArrayType(document)), T.StructField(CORRUPT, T.StringType())])
 
 
 def _typed(value: Column, kind: T.DataType) -> Column:
@@ -93,25 +93,30 @@ def parsed_payloads(payloads: DataFrame, sections: tuple[str, ...] = BOTH) -> Da
 
     One row per landed row; copies of a request are still present. `valid`
     is true for a strict JSON object with nothing but white space around it,
-    whichever sections are asked for: the text is parsed as the only field of
-    an outer object, which is null exactly when its syntax is broken.
+    whichever sections are asked for: the text is parsed as the only element
+    of an array, which is null when its syntax is broken and has further
+    elements when more than one value is there. Text that ends that array
+    itself is told by the further keys beside it.
     """
     landed = spread(payloads.where(F.col("status") == 200))
-    outer = F.concat(F.lit('{"doc":'), "payload", F.lit("}"))
-    parsed = landed.select(*DOC_KEYS, "payload", F.from_json(outer, payload_schema(tuple(sections)), STRICT_JSON).alias("outer"))
+    outer = F.concat(F.lit('{"doc":['), "payload", F.lit("]}"))
+    alone = ~F.col("payload").rlike(r"[}]\s*\]") | (F.json_object_keys(outer) == F.array(F.lit("doc")))
+    parsed = landed.select(*DOC_KEYS, "payload", F.from_json(outer, payload_schema(tuple(sections)), STRICT_JSON).alias("outer"), alone.alias("alone"))
+    doc = F.get("outer.doc", F.lit(0))
+    parsed = parsed.select(*DOC_KEYS, "payload", "outer", "alone", doc.alias("doc"))
     odd_types = F.col(f"outer.{CORRUPT}").isNotNull()
 
     def section(name: str) -> Column:
-        whole = F.col(f"outer.doc.{name}")
+        whole = F.col(f"doc.{name}")
         if SECTION_TYPES[name] is not SECTION:
             return whole
         return F.when(odd_types & whole.isNull(), _readable_arrays(name)).otherwise(whole)
 
     typed = parsed.select(
         *DOC_KEYS,
-        F.col("outer.doc").isNotNull().alias("valid"),
+        F.coalesce(F.col("doc").isNotNull() & (F.size("outer.doc") == 1) & F.col("alone"), F.lit(False)).alias("valid"),
         F.col("payload"),
-        *[_typed(F.col(f"outer.doc.{name}"), LOC_TYPES[name]).alias(name) for name in LOC],
+        *[_typed(F.col(f"doc.{name}"), LOC_TYPES[name]).alias(name) for name in LOC],
         *[section(s).alias(s) for s in sections],
     )
     return typed.select(*DOC_KEYS, "valid", "payload", *normalized_loc(), *sections)
@@ -147,8 +152,8 @@ def document_parse(payloads: DataFrame) -> DataFrame:
         "chunk",
         "fetched_at",
         *LOC,
-        F.coalesce(F.size(F.col("daily").getItem("time")), F.lit(0)).cast("int").alias("n_daily"),
-        F.coalesce(F.size(F.col("hourly").getItem("time")), F.lit(0)).cast("int").alias("n_hourly"),
+        array_length(F.col("daily").getItem("time")).alias("n_daily"),
+        array_length(F.col("hourly").getItem("time")).alias("n_hourly"),
         _section_measures(F.col("daily")).alias("daily_measures"),
         _section_measures(F.col("hourly")).alias("hourly_measures"),
     )

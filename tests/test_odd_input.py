@@ -27,6 +27,11 @@ def landed(spark, payloads, dataset="weather_archive"):
         ('{"latitude": 1} x}', False),
         ('{"hourly": {"time": ["2024-01-01T00:00"], "step": 900}}', True),
         ('{"hourly": [1, 2]}', True),
+        ('{"latitude": 1},"x":{"b":2}', False),
+        ('{"latitude": 1},{"latitude": 2}', False),
+        ('{"latitude": 1}],"x":[1', False),
+        ('{"latitude": 1}],"doc":[{"latitude": 1}', False),
+        ('{"latitude": 1, "parts": [{"a": 1}], "x": [2]}', True),
         ("{'latitude': 1}", False),
         ("[1]", False),
         ("null", False),
@@ -41,6 +46,33 @@ def test_one_validity_rule(spark, payload, valid):
     assert W.weather_rejects(rows).count() == int(not valid)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_absent_sections_have_no_length(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        row = W.document_parse(landed(spark, ['{"latitude": 1, "daily": {"rain_sum": [1]}}'])).first()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert (row["n_daily"], row["n_hourly"]) == (0, 0)
+
+
+@pytest.mark.parametrize(
+    ("xml", "valid"),
+    [
+        ("<r/>", True),
+        ("<!-- a --><r></r>\n<!-- b --><?pi?>\n", True),
+        ("<r/><extra/>", False),
+        ("<r></r> junk", False),
+        ("<r><a></r>", False),
+        ("", False),
+    ],
+)
+def test_one_root_element(spark, xml, valid):
+    rows = spark.createDataFrame([("a", "d", "c", "u", xml.encode(), None, 200, 1, None, T0)], tables.SDMX_PAYLOADS)
+    assert [r["reason"] for r in sdmx.sdmx_rejects(rows).collect()] == ([] if valid else ["not_xml"])
+
+
 def test_numbers_written_with_decimals(spark):
     hourly_part = '"hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], "step": 900, "relative_humidity_2m": [81.0, 81.5]}'
     rows = landed(spark, ['{"utc_offset_seconds": -18000.0, "elevation": "12", ' + hourly_part + "}"])
