@@ -14,11 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.config import SDMX_DATASET
+from obslake.config import SDMX_DATASET, WEATHER_ARCHIVE
 from obslake.plans import climate, demographics, forecast, hourly, ingest, model, pipelines, quality, sdmx
 from obslake.plans import weather as W
-from obslake.sources import bronze, fetch, storage, tables
+from obslake.sources import bronze, fetch, replay, storage, tables
 from obslake.sources import requests as R
+from obslake.sources.replay import Service
 
 # Date up to which backfill requests are built when no other date is given:
 # the last day of the latest year the archive specification covers.
@@ -389,11 +390,42 @@ def demographics_refresh(spark: SparkSession, tables_dir: str, lake_root: str |
     )
 
 
-def weather_ingest(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, lake_root: str | None = None) -> DataFrame:
-    """Fetch all weather requests up to `as_of` (today), land them and rebuild the weather tables."""
-    root = lake_root or storage.fresh_lake_root(spark)
+def _last_listed_day(specs: DataFrame) -> dt.date:
+    """31 December of the latest year that the archive specification lists."""
+    return dt.date(max(int(y) for y in R.spec_filter(specs, WEATHER_ARCHIVE, "time")), 12, 31)
+
+
+def weather_ingest(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, lake_root: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """Request every site and archive year, land the answers and build the weather tables; returns the yearly trends.
+
+    Stored responses (`weather_payloads`) answer unless a service is given, such as `ingest.remote()`.
+    """
+    sites, specs = tables.weather_sites(spark, tables_dir), tables.dataset_specs(spark, tables_dir)
+    root, service = lake_root or storage.fresh_lake_root(spark), service or replay.weather(_payloads(spark, tables_dir))
+    return ingest.weather_ingest(spark, sites, specs, root, as_of or _last_listed_day(specs), service)
+
+
+def forecast_ingest(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, lake_root: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """Request every site's forecast, land each issue and write the current daily outlook per site.
+
+    Stored responses of every issue (`weather_payloads`) answer unless a service is given, such as `ingest.remote()`.
+    """
     sites, specs = tables.weather_sites(spark, tables_dir), tables.dataset_specs(spark, tables_dir)
-    return ingest.weather_ingest(spark, sites, specs, root, as_of or dt.date.today())
+    root, service = lake_root or storage.fresh_lake_root(spark), service or replay.weather(_payloads(spark, tables_dir), every_issue=True)
+    return ingest.forecast_ingest(spark, sites, specs, root, as_of or dt.date.today(), service)
+
+
+def statistics_ingest(spark: SparkSession, tables_dir: str, lake_root: str | None = None, service: Service | None = None) -> DataFrame:
+    """Request every specified statistics dataset, land the answers and write observations, rejects and indicators.
+
+    Stored responses (`sdmx_payloads`) answer unless a service is given, such as `ingest.remote(**ingest.SLOW)`.
+    """
+    root, service = lake_root or storage.fresh_lake_root(spark), service or replay.statistics(tables.sdmx_payloads(spark, tables_dir))
+    return ingest.statistics_ingest(spark, tables.dataset_specs(spark, tables_dir), root, service)
 
 
 def demographics_ingest(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -6,8 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obslake.config import DAILY_MEASURES, DAILY_NAMES, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE, WEATHER_FORECAST
+from obslake.functions.keys import fold_negative_zero
+from obslake.functions.timeparse import strict_date
 from obslake.operators.gate import keep_where
 from obslake.operators.latest import keep_first, latest_fetch_order
+from obslake.operators.unnest import explode_section
+from obslake.plans import weather as W
+from obslake.sources.replay import PLACE as PLACE_ASKED
+from obslake.sources.replay import asked_place
 
 PLACE = ("latitude", "longitude", "timezone")
 
@@ -112,3 +119,20 @@ def forecast_bias_by_hour(forecast_hourly: DataFrame, hourly_fact: DataFrame) ->
         F.avg(F.abs("err")).alias("mean_abs_error"),
         F.avg("err").alias("bias"),
     )
+
+
+def daily_outlook(sites: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The current daily forecast of each site: that of the latest valid response to its coordinates and time zone.
+
+    Responses are cut to one per place before their arrays are unpacked. Sites that share a place each get its rows.
+    """
+    docs = W.valid_documents(payloads, WEATHER_FORECAST, ("daily",)).select("*", *asked_place())
+    current = keep_first(docs, PLACE_ASKED, latest_fetch_order())
+    place = F.coalesce("latitude", F.lit(DEFAULT_LATITUDE)), F.coalesce("longitude", F.lit(DEFAULT_LONGITUDE)), F.coalesce("timezone", F.lit(DEFAULT_TIMEZONE))
+    asked = sites.select("site_id", *[fold_negative_zero(c).alias(n) if n != PLACE_ASKED[2] else c.alias(n) for c, n in zip(place, PLACE_ASKED)])
+    answered = asked.join(current.select(*PLACE_ASKED, "request_id", "chunk", "daily"), list(PLACE_ASKED))
+    rows = explode_section(answered, "daily", DAILY_MEASURES, strict_date, ("site_id", "request_id", "chunk"), "date")
+    issue = F.col("chunk").try_cast("date")
+    return rows.where(F.col("reason").isNull()).select(
+        "site_id", "date", "request_id", issue.alias("issue_date"), F.datediff("date", issue).alias("lead_day"), *DAILY_NAMES
+    )

@@ -93,6 +93,13 @@ def weather_paths(specs: DataFrame, lake_root: str) -> dict[str, str]:
     return {name: f"{silver}/{name}" for name in SILVER_TABLES} | {name: f"{gold}/{name}" for name in GOLD}
 
 
+def stored_gold(spark: SparkSession, specs: DataFrame, lake_root: str, name: str) -> DataFrame:
+    """A gold weather table as written under `lake_root`."""
+    paths, source = weather_paths(specs, lake_root), GOLD_SOURCES[name]
+    fact = storage.read(spark, paths[source], daily_fact_schema() if source == "weather_daily_fact" else hourly_fact_schema())
+    return storage.read(spark, paths[name], GOLD[name](fact).schema)
+
+
 def stored_key_integrity(spark: SparkSession, specs: DataFrame, lake_root: str) -> DataFrame:
     """Star-schema checks of the weather tables that a refresh wrote under `lake_root`."""
     paths = weather_paths(specs, lake_root)

@@ -1,10 +1,9 @@
 """Landing fetched responses in the bronze layer.
 
-Bronze is partitioned by dataset and chunk, and landing only ever appends: successful responses whose request is not
-landed yet, and later fetches of landed requests. `read` gives the latest response of each request, so a refetch
-replaces the older values without rewriting or risking what is stored. A failed fetch never lands. Landing the same
-input again changes nothing, and a landing stopped midway is completed by running it again (the commit protocol keeps
-unfinished files out of the table).
+Bronze is partitioned by dataset and chunk and holds one response per request. New requests are appended. A later fetch of a
+landed request takes the place of the older response, for which only the partitions it lies in are written again, from a
+complete copy. A failed fetch never lands. Landing the same input again changes nothing, and a landing stopped midway is
+completed by running it again.
 """
 
 from __future__ import annotations
@@ -19,26 +18,42 @@ PARTITIONS = ("dataset", "chunk")
 
 
 def read(spark: SparkSession, bronze_path: str, schema: T.StructType) -> DataFrame:
-    """The latest landed response of each request. Only the keys are compared; response text is not shuffled unless
-    many requests were fetched again."""
-    rows = spark.read.schema(schema).parquet(bronze_path).select(*[f.name for f in schema.fields])
-    latest = rows.groupBy("request_id").agg(F.max("fetched_at").alias("latest"), F.count("*").alias("n")).where("n > 1")
-    older = rows.join(latest.select("request_id", F.col("latest").alias("fetched_at")), ["request_id", "fetched_at"], "left_semi")
-    again = rows.join(latest.select("request_id"), "request_id", "left_anti")
-    return again.unionByName(older.select(again.columns)).select(*[f.name for f in schema.fields])
+    """The landed responses."""
+    return storage.read(spark, bronze_path, schema)
 
 
 def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.StructType) -> DataFrame:
-    """Land the successful rows of `staged` (columns as `schema`) at `bronze_path` and return the latest responses.
+    """Land the successful rows of `staged` (columns as `schema`) at `bronze_path` and return all landed responses.
 
-    Rows with the same request and fetch time are copies of one response.
+    Of several responses to a request the latest stays. Only keys are compared; the text of a response moves when it is written.
     """
-    columns = [f.name for f in schema.fields]
-    good = staged.where(F.col("status") == 200).select(*columns).dropDuplicates(["request_id", "fetched_at"])
-    if storage.exists(spark, bronze_path):
-        landed = spark.read.schema(schema).parquet(bronze_path)
-        landed = landed.groupBy("request_id").agg(F.max("fetched_at").alias("landed_at"))
-        same = (good["request_id"] == landed["request_id"]) & (good["fetched_at"] <= landed["landed_at"])
-        good = good.join(landed, same, "left_anti")
-    good.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
+    keys = ["request_id", "fetched_at"]
+    good = staged.where(F.col("status") == 200).select(*schema.names)
+    latest = good.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
+    storage.recover(spark, bronze_path, PARTITIONS)
+    if not storage.exists(spark, bronze_path):
+        _append(good.join(latest, keys, "left_semi"), bronze_path)
+        return read(spark, bronze_path, schema)
+    with storage.scratch(spark, f"{bronze_path.rstrip('/')}.landing") as folder:
+        landed = read(spark, bronze_path, schema)
+        held = landed.select("request_id", F.col("fetched_at").alias("held"))
+        latest = latest.join(held, "request_id", "left").where(F.col("held").isNull() | (F.col("fetched_at") > F.col("held")))
+        latest = storage.kept(latest, f"{folder}/latest")
+        again = latest.where(F.col("held").isNotNull()).select(*keys)
+        if not again.isEmpty():
+            touched = landed.join(again, "request_id", "left_semi").select(*PARTITIONS).distinct()
+            others = landed.join(touched, list(PARTITIONS), "left_semi").join(again, "request_id", "left_anti").select(*schema.names)
+            storage.replace(spark, others.unionByName(_one_each(good.join(again, keys, "left_semi"))), bronze_path, PARTITIONS)
+        new = latest.where(F.col("held").isNull()).select(*keys)
+        if not new.isEmpty():
+            _append(good.join(new, keys, "left_semi"), bronze_path)
     return read(spark, bronze_path, schema)
+
+
+def _append(rows: DataFrame, bronze_path: str) -> None:
+    _one_each(rows).hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
+
+
+def _one_each(rows: DataFrame) -> DataFrame:
+    """Rows that share a request and fetch time are copies of one response."""
+    return rows.dropDuplicates(["request_id"])

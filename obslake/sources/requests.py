@@ -28,6 +28,7 @@ from obslake.config import (
 )
 from obslake.functions.timeparse import strict_date
 from obslake.functions.url import query_param
+from obslake.operators.unnest import array_length
 from obslake.plans import weather as W
 
 BACKFILL_COLUMNS = (
@@ -141,25 +142,24 @@ def weather_request_urls(requests: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def sdmx_requests(specs: DataFrame) -> DataFrame:
-    """Statistics requests: one per value of the area filter (one `all`
+    """Requests of the demographic dataset, on the dimensions that its indicators need."""
+    known = [name for name, _ in SDMX_FILTER_PARAMS] + ["geo"]
+    spec = specs.where(F.col("dataset") == SDMX_DATASET)
+    return statistics_requests(spec.withColumn("filters", F.map_filter("filters", lambda k, _: k.isin(known))))
+
+
+def statistics_requests(specs: DataFrame, agency: str = SDMX_AGENCY, version: str = SDMX_VERSION) -> DataFrame:
+    """Statistics requests of every dataset in `specs`: one per value of the area filter (one `all`
     request when the area filter is empty), each carrying every other
     non-empty filter as a `c[dim]` parameter."""
-    spec = specs.where(F.col("dataset") == SDMX_DATASET)
-    filters = F.col("filters")
-    endpoint = F.concat(
-        F.col("base_url"), F.lit(f"/{SDMX_AGENCY}/"), F.col("dataset"), F.lit(f"/{SDMX_VERSION}/*.*.*.*")
-    )
-    fixed = [F.map_from_arrays(F.array(F.lit("compress")), F.array(F.lit("true")))]
-    for name, param in SDMX_FILTER_PARAMS:
-        values = filters.getItem(name)
-        fixed.append(
-            F.when(
-                F.coalesce(F.size(values), F.lit(0)) > 0,
-                F.map_from_arrays(F.array(F.lit(param)), F.array(F.array_join(values, ","))),
-            ).otherwise(F.create_map().cast("map<string,string>"))
-        )
+    spec = specs
+    filters = F.coalesce("filters", F.create_map().cast("map<string,array<string>>"))
+    endpoint = F.concat(F.col("base_url"), F.lit(f"/{agency}/"), F.col("dataset"), F.lit(f"/{version}/*.*.*.*"))
+    sent = F.map_filter(filters, lambda k, v: (k != "geo") & (array_length(v) > 0))
+    named = F.transform_keys(sent, lambda k, _: F.concat(F.lit("c["), F.when(k == "time", "TIME_PERIOD").otherwise(k), F.lit("]")))
+    fixed = [F.create_map(F.lit("compress"), F.lit("true")), F.transform_values(named, lambda _, v: F.array_join(v, ","))]
     geo = filters.getItem("geo")
-    has_geo = F.coalesce(F.size(geo), F.lit(0)) > 0
+    has_geo = array_length(geo) > 0
     rows = spec.select(
         "dataset",
         endpoint.alias("endpoint"),

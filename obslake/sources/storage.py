@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -134,6 +135,16 @@ def kept(df: DataFrame, path: str) -> DataFrame:
     return read(df.sparkSession, path, df.schema)
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose keys (nulls equal) are not stored yet."""
+    if exists(spark, path):
+        stored = read(spark, path, rows.schema).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        rows = rows.join(stored, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+        if rows.isEmpty():
+            return
+    rows.write.mode("append").parquet(path)
+
+
 def _pending(spark: SparkSession, path: str) -> list[str]:
     """Complete copies beside the table at `path` whose overwrite did not finish."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
