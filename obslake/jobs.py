@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.config import SDMX_DATASET, WEATHER_ARCHIVE
-from obslake.plans import climate, demographics, forecast, hourly, ingest, model, pipelines, quality, sdmx
+from obslake.plans import climate, coverage, demographics, forecast, hourly, ingest, legacy, model, pipelines, quality, sdmx
 from obslake.plans import weather as W
 from obslake.sources import bronze, fetch, replay, storage, tables
 from obslake.sources import requests as R
@@ -139,6 +139,11 @@ def approx_wet_day_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return climate.approx_wet_day_percentiles(_daily(spark, tables_dir))
 
 
+def heatwave_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every heatwave per location: runs of days above the location's 90th percentile for the calendar month."""
+    return climate.heatwave_events(_daily(spark, tables_dir))
+
+
 # Gold and analysis over the hourly fact
 
 
@@ -193,6 +198,12 @@ def forecast_vs_archive_error(spark: SparkSession, tables_dir: str) -> DataFrame
     return forecast.forecast_vs_archive_error(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))
 
 
+def forecast_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest forecast per place and hour, corrected by the place's own past error at the same lead day."""
+    payloads = _payloads(spark, tables_dir)
+    return forecast.forecast_calibrated(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))
+
+
 # Quality reports
 
 
@@ -242,6 +253,23 @@ def fact_key_integrity(spark: SparkSession, tables_dir: str, lake_root: str | No
     return pipelines.stored_key_integrity(spark, tables.dataset_specs(spark, tables_dir), lake_root)
 
 
+def station_coverage_by_source(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per site, the share of the specified dates and hours that archive and forecast responses hold."""
+    sites, specs = tables.weather_sites(spark, tables_dir), tables.dataset_specs(spark, tables_dir)
+    return coverage.station_coverage_by_source(sites, specs, _payloads(spark, tables_dir), as_of or _last_listed_day(specs))
+
+
+def bronze_fact_audit(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every position of each archive response traced to the stored facts and rejects; fails when one is missing.
+
+    Without a lake to check, the tables are first written to a new one.
+    """
+    if lake_root is None:
+        lake_root = storage.fresh_lake_root(spark)
+        weather_refresh(spark, tables_dir, lake_root)
+    return coverage.bronze_fact_audit(spark, _payloads(spark, tables_dir), tables.dataset_specs(spark, tables_dir), lake_root)
+
+
 # Requests
 
 
@@ -376,6 +404,12 @@ def sdmx_bronze_landing(spark: SparkSession, tables_dir: str, lake_root: str | N
     return bronze.land(spark, tables.sdmx_payloads(spark, tables_dir), path, tables.SDMX_PAYLOADS)
 
 
+def legacy_bronze_import(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Weather responses saved as Python mappings, converted to JSON documents and landed in bronze."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    return legacy.legacy_import(spark, _payloads(spark, tables_dir), _raw_path(spark, tables_dir, WEATHER_ARCHIVE, root))
+
+
 def weather_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild the weather silver and gold tables from landed bronze."""
     root = lake_root or storage.fresh_lake_root(spark)

@@ -234,3 +234,29 @@ def approx_wet_day_percentiles(daily: DataFrame, accuracy: int = 10000) -> DataF
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     )
     return out.select(*LOC, "year", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+def heatwave_events(daily: DataFrame, percent: int = 90, least_days: int = 3) -> DataFrame:
+    """Every unbroken run of at least `least_days` hot days, over the ends of months and years.
+
+    A day is hot above the threshold of its location and calendar month: the smallest reading that `percent` of all years'
+    readings do not exceed, counted in whole numbers. One shuffle by location serves thresholds and runs; a location has at most
+    one row per day.
+    """
+    t = F.col("temperature_2m_max")
+    month = Window.partitionBy("location_id", "month")
+    up_to = F.count(t).over(month.orderBy(t).rangeBetween(Window.unboundedPreceding, 0))
+    days = daily.select(*LOCATION, "month", "date", "temperature_2m_max").where(t.isNotNull()).repartition("location_id")
+    enough = days.select("*", F.when(up_to * 100 >= F.count(t).over(month) * percent, t).alias("_enough"))
+    hot = enough.withColumn("threshold", F.min("_enough").over(month)).where(t > F.col("threshold"))
+    order = F.row_number().over(Window.partitionBy("location_id").orderBy("date"))
+    runs = hot.withColumn("run", F.date_sub("date", order)).groupBy(*LOCATION, "run")
+    found = runs.agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("n_days"),
+        F.max("temperature_2m_max").alias("peak_temp"),
+        F.min_by("date", F.struct(-t, F.col("date"))).alias("peak_date"),
+        F.avg(t - F.col("threshold")).alias("mean_excess"),
+    )
+    return found.where(F.col("n_days") >= least_days).drop("run")

@@ -3,7 +3,7 @@ skill against the archive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.config import DAILY_MEASURES, DAILY_NAMES, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE, WEATHER_FORECAST
@@ -37,8 +37,8 @@ def forecast_latest_per_hour(forecast_hourly: DataFrame) -> DataFrame:
     return latest.select(*LATEST_COLUMNS)
 
 
-def forecast_vs_archive_error(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame:
-    """Temperature error of forecast hours against archived hours, by lead day.
+def error_pairs(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame:
+    """Each forecast hour that has an archived reading, with its temperature error `err`.
 
     Archive rows of one place and hour (several offsets or elevations) are
     averaged first, so each forecast hour pairs once.
@@ -52,14 +52,38 @@ def forecast_vs_archive_error(forecast_hourly: DataFrame, hourly_fact: DataFrame
         *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
     )
     cond = [fc[c].eqNullSafe(archive[c]) for c in (*PLACE, "datetime")]
-    pairs = fc.join(archive, cond, "inner").select(
-        "lead_day", (F.col("forecast") - F.col("archive")).alias("err")
-    )
-    return pairs.groupBy("lead_day").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.avg(F.abs("err")).alias("mean_abs_error"),
-        F.avg("err").alias("bias"),
-    )
+    return fc.join(archive, cond, "inner").select(*[fc[c] for c in (*PLACE, "datetime", "lead_day")], (F.col("forecast") - F.col("archive")).alias("err"))
+
+
+def _errors() -> list[Column]:
+    return [F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs("err")).alias("mean_abs_error"), F.avg("err").alias("bias")]
+
+
+def forecast_vs_archive_error(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame:
+    """Temperature error of forecast hours against archived hours, by lead day."""
+    return error_pairs(forecast_hourly, hourly_fact).groupBy("lead_day").agg(*_errors())
+
+
+def forecast_calibrated(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame:
+    """The latest forecast per place and hour, less the mean error of that place's earlier forecasts at the same lead day.
+
+    Only hours before the day of issue count, so no forecast learns from what it covers. Errors are summed per date first.
+    Forecasts and sums then lie on one time line per place and lead day, where a running total gives each forecast its past
+    without a join over ranges.
+    """
+    group = [*PLACE, "lead_day"]
+    day = F.unix_date("date")
+    past = error_pairs(forecast_hourly, hourly_fact).groupBy(*group, F.to_date("datetime").alias("date"))
+    past = past.agg(F.count("*").alias("n"), F.sum("err").alias("total")).select(*group, day.alias("day"), "n", "total")
+    latest = keep_first(forecast_hourly, [*PLACE, "datetime"], latest_fetch_order())
+    latest = latest.select(*group, F.unix_date("issue_date").alias("day"), F.struct("datetime", "request_id", "temperature_2m").alias("forecast"))
+    before = Window.partitionBy(*group).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    line = latest.unionByName(past, allowMissingColumns=True)
+    n, total = F.coalesce(F.sum("n").over(before), F.lit(0)), F.sum("total").over(before)
+    rows = line.select(*group, "forecast", n.alias("n_pairs"), total.alias("total")).where(F.col("forecast").isNotNull())
+    value = F.col("forecast.temperature_2m")
+    calibrated = value - F.when(F.col("n_pairs") > 0, F.col("total") / F.col("n_pairs")).otherwise(0.0)
+    return rows.select(*PLACE, "forecast.datetime", "forecast.request_id", "lead_day", value.alias("temperature_2m"), "n_pairs", calibrated.alias("calibrated_temperature"))
 
 
 def daily_hourly_reconciliation(daily_fact: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -102,23 +126,7 @@ def forecast_bias_by_hour(forecast_hourly: DataFrame, hourly_fact: DataFrame) ->
     """Forecast error by lead day and local hour of day, with the same pairs
     as `forecast_vs_archive_error`: whether skill depends on the time of
     day."""
-    archive = (
-        keep_where(hourly_fact, F.col("temperature_2m").isNotNull())
-        .groupBy(*PLACE, "datetime")
-        .agg(F.avg("temperature_2m").alias("archive"))
-    )
-    fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull()).select(
-        *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
-    )
-    cond = [fc[c].eqNullSafe(archive[c]) for c in (*PLACE, "datetime")]
-    pairs = fc.join(archive, cond, "inner").select(
-        "lead_day", F.hour(fc["datetime"]).alias("hour"), (F.col("forecast") - F.col("archive")).alias("err")
-    )
-    return pairs.groupBy("lead_day", "hour").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.avg(F.abs("err")).alias("mean_abs_error"),
-        F.avg("err").alias("bias"),
-    )
+    return error_pairs(forecast_hourly, hourly_fact).groupBy("lead_day", F.hour("datetime").alias("hour")).agg(*_errors())
 
 
 def daily_outlook(sites: DataFrame, payloads: DataFrame) -> DataFrame:

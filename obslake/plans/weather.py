@@ -143,9 +143,9 @@ def _section_measures(section: F.Column) -> F.Column:
     )
 
 
-def document_parse(payloads: DataFrame) -> DataFrame:
+def document_parse(payloads: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per valid weather document, with array lengths and the
-    measures each section carries."""
+    measures each section carries; `also` names further columns to keep."""
     docs = valid_documents(payloads, sections=BOTH).select(
         "request_id",
         "dataset",
@@ -156,6 +156,7 @@ def document_parse(payloads: DataFrame) -> DataFrame:
         array_length(F.col("hourly").getItem("time")).alias("n_hourly"),
         _section_measures(F.col("daily")).alias("daily_measures"),
         _section_measures(F.col("hourly")).alias("hourly_measures"),
+        *also,
     )
     # Copies of a request are identical rows, so distinct keeps one each.
     return docs.distinct()
