@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -19,6 +20,8 @@ END_ID = 2
 SLICE_CHARS = 1_000_000
 #: Chunks whose ids a worker keeps, and the longest chunk worth keeping.
 KEPT_CHUNKS = 200_000
+#: Lower-case words whose ids a worker keeps.
+KEPT_WORDS = 600_000
 KEPT_CHARS = 48
 
 
@@ -76,12 +79,14 @@ class Encoder:
         for chunk in new:
             word = chunk[:-1] if chunk[-1:] in self.marks else chunk
             lower = word.lower()
-            if word.isalpha() and len(lower) == len(word) and "\u03a3" not in word:
+            # Composed letters that the tokenizer takes apart would no longer be letters alone.
+            plain_word = word.isalpha() and len(lower) == len(word) and "\u03a3" not in word
+            if plain_word and (word.isascii() or is_normalized("NFC", word)):
                 plain.append(lower)
                 found[chunk] = lower
             else:
                 other.append(chunk)
-        if len(self.words) > KEPT_CHUNKS:
+        if len(self.words) > KEPT_WORDS:
             self.words.clear()
         if unseen := list(set(plain).difference(self.words)):
             self._learn_words(unseen)

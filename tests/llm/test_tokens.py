@@ -1,5 +1,6 @@
 """Token files and packing, compared with the tokenizer's own ids."""
 
+import random
 import zlib
 
 import numpy as np
@@ -27,6 +28,17 @@ def test_encoder_equals_the_tokenizer(ids):
     assert " ".join(slices("ab cd " * 50, 10)) == "ab cd " * 50
 
 
+def test_words_of_any_letters_equal_the_tokenizer():
+    """Every letter of Unicode in made-up words, with and without a mark after them."""
+    own, encoder, rng = Tokenizer.from_file(tokenizer_path()), Encoder(tokenizer_path()), random.Random(5)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha() and not 0x3500 < ord(c) < 0xD7A0 and ord(c) < 0x20000]
+    words = [f"{rng.choice(letters)}{c}{rng.choice(['', rng.choice(letters)])}{mark}" for c in letters for mark in ("", ",", ".")]
+    words += ["\u09ac\u09dc,", "\u095c\u0915.", "\u09ac\u09dc"]
+    texts = [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)]
+    for text, found in zip(texts, encoder.encode(texts), strict=True):
+        assert found.tolist() == own.encode(text, add_special_tokens=False).ids, text
+
+
 def test_id_files_round_trip(documents, ids):
     docs = documents(TEXTS).repartition(5)
     rows = sorted(idfiles.stored(docs).collect(), key=lambda r: r.start)
