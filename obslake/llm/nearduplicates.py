@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 #: Sets gathered in a row, to be compared with those of another row at once.
 BLOCK = 64
 SIMILAR_PERCENT = 80
+#: Size of the bitmap that tells which texts to read again: 8 MB, which tens of millions of documents do not fill.
+MARK_BITS = 2**26
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SEEDS = np.random.default_rng(20_240_601).integers(1, 2**32, size=(2, COORDINATES * WIDTH), dtype=np.uint32)
@@ -103,11 +105,25 @@ def _shared(a: Column, b: Column) -> Column:
     return common * 100 / (F.size(a) + F.size(b) - common)
 
 
+def _marked(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is among `ids`, and a few others whose hash is.
+
+    A bitmap of `MARK_BITS` bits, whatever the number of ids, goes to every task, so no text is shuffled to find them.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARK_BITS))
+    marks = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    rows = documents.select(F.col("doc_id").alias("id"), "text").withColumns(
+        {"part": F.bitmap_bucket_number(slot), "at": F.bitmap_bit_position(slot)}
+    )
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.floor(byte / F.pow(F.lit(2), F.col("at") % 8)) % 2 == 1
+    return rows.join(F.broadcast(marks), "part").where(held).select("id", "text")
+
+
 def full_sets(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """`id` and `shingles` of every document in `pairs`."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return texts.select(F.col("doc_id").alias("id"), _shingles(F.col("text"), words).alias("shingles"))
+    """`id` and `shingles` of every document in `pairs`, and of a few others."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    return _marked(ids, documents).select("id", _shingles(F.col("text"), words).alias("shingles"))
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
