@@ -30,8 +30,25 @@ MORE_PHRASES = {
     "mozilla public license": "mpl",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
+    "creative commons zero": "cc0-1.0",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under the apache license": "apache-2",
+    "eclipse public license": "epl",
+    "boost software license": "bsl-1.0",
+    "european union public licence": "eupl",
+    "artistic license": "artistic",
 }
 TAG = "spdx license identifier"
+#: Identifiers that a tag may name, by family; anything else behind a tag is prose.
+KNOWN = re.compile(
+    r"0bsd|afl-[123]\.[0-2]|apache-[12]\.[01]|artistic-[12]\.0(-perl|-cl8)?|blueoak-1\.0\.0|bsd-[1-4]-clause(-[a-z-]+)?|bsl-1\.0"
+    r"|cc0-1\.0|cc-by(-nc)?(-sa|-nd)?-[1-4]\.[05]|cddl-1\.[01]|ecl-[12]\.0|epl-[12]\.0|eupl-1\.[0-2]|[al]?gpl-[123]\.[01](\+|-only|-or-later)?"
+    r"|gfdl-1\.[1-3](-only|-or-later)?|isc|mit(-0|-[a-z]+)?|mpl-[12]\.[01](-no-copyleft-exception)?|ms-[pr]l|ncsa|odbl-1\.0|ofl-1\.[01]"
+    r"|openssl|osl-[1-3]\.[01]|postgresql|psf-2\.0|python-2\.0|ruby|unicode-(3\.0|dfs-201[56])|unlicense|upl-1\.0|vim|w3c|wtfpl|x11|zlib|zpl-[12]\.[01]"
+    r"|(documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+"
+)
 #: Identifiers of tags whose notice has a label above.
 SAME_AS = {"apache-2.0": "apache-2", "cc-by-nc-4.0": "cc-by-nc", "cc-by-nc-3.0": "cc-by-nc"}
 #: Licences that let a text be used and changed without further duties than naming its source.
@@ -94,7 +111,7 @@ def evaluate(parsed: list[str]) -> tuple[set[str], bool]:
         elif token not in PRECEDENCE:
             label = SAME_AS.get(token, token)
             stack.append(label in PERMISSIVE)
-            if parsed[i + 1 : i + 2] != ["with"]:  # else it is the exception, not a licence
+            if parsed[i + 1 : i + 2] != ["with"] and KNOWN.fullmatch(token):  # else it is the exception, not a licence
                 labels.add(label)
     return labels, bool(stack) and all(stack)
 
@@ -137,7 +154,9 @@ def scan(text: str | None) -> tuple:
         ends = [m.end() for m in re.finditer(rb"[^ ]+", spaced)]
         for word in tags:
             line = raw[ends[word + 2] :].partition(b"\n")[0].decode("utf-8", "replace")
-            if parsed := postfix(line.lstrip(": \t")):
+            written = re.match(r"[ \t]*:[ \t]*(.*)", line)
+            parsed = postfix(written[1]) if written else []
+            if any(KNOWN.fullmatch(token) for token in parsed):
                 named, permissive = evaluate(parsed)
                 labels |= named
                 verdicts.append(permissive)

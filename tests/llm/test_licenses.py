@@ -50,6 +50,21 @@ def test_expressions(expression, labels, permissive):
     assert (found - {"classpath-exception-2.0"}, free) == (labels, permissive)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("the SPDX license identifier for this project is below", ""),
+        ("SPDX-License-Identifier: see below", ""),
+        ("# SPDX-License-Identifier:MIT", "mit"),
+        ("<!-- SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 -->", "gpl-2.0-or-later"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this", "mit"),
+        ("SPDX-License-Identifier: LicenseRef-Own AND CC-BY-SA-4.0", "cc-by-sa-4.0,licenseref-own"),
+    ],
+)
+def test_only_written_tags_and_known_identifiers_count(text, labels):
+    assert licenses.scan(text)[5] == labels
+
+
 def test_tags_add_labels(documents):
     row = licenses.license_scan(documents(["// SPDX-License-Identifier: MPL-2.0 OR MIT\nunder the MIT license"])).first()
     assert row["labels"] == "mit,mpl-2.0" and row["base_labels"] == "mit" and row["score"] == 1.0 and row["permissive"]
