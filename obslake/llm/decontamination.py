@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 K1, B = 1.2, 0.75
 BLOCK = 64
@@ -30,8 +31,8 @@ LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.6
 #: Items whose common bound tells whether a passage is worth a search: at least so many, in at most so many runs.
 LEAST_RUN, MOST_RUNS = 2, 128
-#: Items of one broadcast index; a larger test set is searched in several such blocks.
-ITEMS_PER_INDEX = 20_000
+#: Items of one broadcast index; a larger test set gets several.
+ITEMS_PER_INDEX = 10_000
 
 SCHEMA = "item_id long, score double, question_overlap double, answer_overlap double, first_word long, last_word long"
 
@@ -55,22 +56,33 @@ class Item:
     answer: set[tuple[bytes, ...]]
 
 
+@dataclass
+class Statistics:
+    """Number of test items, of their words, length of the longest item, and in how many items each word occurs."""
+
+    items: int
+    words: int
+    longest: int
+    items_with: dict[bytes, int]
+
+
 class Index:
     """Postings of (item, share of the item's own score), with the highest share of each block of postings."""
 
-    def __init__(self, items: pd.DataFrame):
-        """`items` has `item_id`, `question` and `answer`."""
+    def __init__(self, items: pd.DataFrame, whole_set: Statistics | None = None):
+        """`items` has `item_id`, `question` and `answer`; `whole_set` is needed when they are only a part of the test items."""
         texts = [(int(i), words_of(q), words_of(a)) for i, q, a in items[["item_id", "question", "answer"]].itertuples(index=False)]
         texts = [t for t in texts if t[1] or t[2]]
         self.items = [Item(i, shingles(q), shingles(a)) for i, q, a in texts]
         counts = [Counter(q + a) for _, q, a in texts]
         lengths = [c.total() for c in counts]
-        mean = sum(lengths) / max(len(lengths), 1)
-        documents = Counter(w for c in counts for w in c)
+        if whole_set is None:
+            whole_set = Statistics(len(counts), sum(lengths), max(lengths, default=0), Counter(w for c in counts for w in c))
+        items_in_all, documents, mean = whole_set.items, whole_set.items_with, whole_set.words / max(whole_set.items, 1)
         postings: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for n, (count, length) in enumerate(zip(counts, lengths, strict=True)):
             score = {
-                w: math.log(1 + (len(counts) - documents[w] + 0.5) / (documents[w] + 0.5)) * f * (K1 + 1) / (f + K1 * (1 - B + B * length / mean))
+                w: math.log(1 + (items_in_all - documents[w] + 0.5) / (documents[w] + 0.5)) * f * (K1 + 1) / (f + K1 * (1 - B + B * length / mean))
                 for w, f in count.items()
             }
             whole = sum(score.values())
@@ -87,7 +99,7 @@ class Index:
         for w, n in self.number.items():
             np.maximum.at(self.run_best[n], np.array(self.items_of[w]) // run, self.shares_of[w])
         #: Twice the longest item, so that half-overlapping passages hold every item whole.
-        self.passage = 2 * max(lengths, default=0)
+        self.passage = 2 * whole_set.longest
 
     def search(self, words: set[bytes], least: float) -> list[tuple[int, float]]:
         """Items whose score against these words reaches `least`: block-max WAND over the words' postings."""
@@ -158,12 +170,30 @@ def question_and_answer(items: DataFrame) -> DataFrame:
     return items.select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
-def indexes(items: DataFrame) -> list[Index]:
-    """Indexes over all items (`item_id`, `question`, `answer`), each of a bounded number of them."""
-    blocks = max(1, math.ceil(items.count() / (ITEMS_PER_INDEX / 2)))
-    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    rows = items.where("item_id is not null")
-    return [Index(rows.where(block == b).toPandas().sort_values(["item_id", "question"])) for b in range(blocks)]
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def _item_words(question: pd.Series, answer: pd.Series) -> pd.Series:
+    return pd.Series([words_of(q) + words_of(a) for q, a in zip(question, answer, strict=True)], dtype=object)
+
+
+def indexes(items: DataFrame, size: int = ITEMS_PER_INDEX) -> list[Index]:
+    """Indexes over all items (`item_id`, `question`, `answer`), each of about `size` of them.
+
+    Word rarity, mean length and passage length are those of all items, so the matches do not depend on the split.
+    """
+    rows = items.where("item_id is not null").select("item_id", "question", "answer", _item_words("question", "answer").alias("words"))
+    n = F.size("words")
+    total = rows.where(n > 0).agg(F.count("*").alias("items"), F.sum(n).alias("words"), F.max(n).alias("longest")).first()
+    blocks = max(1, math.ceil(total["items"] / size))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    held = rows.select("block", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    held = held.agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
+    found = []
+    for block in range(blocks):
+        with_word = {bytes(r["word"]): r["n"] for r in held.where(F.array_contains("blocks", F.lit(block).cast("bigint"))).select("word", "n").collect()}
+        statistics = Statistics(total["items"], total["words"] or 0, total["longest"] or 0, with_word)
+        part = rows.where(F.col("block") == block).select("item_id", "question", "answer").toPandas()
+        found.append(Index(part.sort_values(["item_id", "question"]), statistics))
+    return found
 
 
 def _matches(documents: DataFrame, index: Index):
@@ -176,17 +206,16 @@ def _matches(documents: DataFrame, index: Index):
     return F.pandas_udf(search, f"array<struct<{fields}>>")(F.col("text"))
 
 
+def _all_matches(documents: DataFrame, items: DataFrame):
+    """The matches of all indexes in one pass over the texts."""
+    return F.concat(*[_matches(documents, index) for index in indexes(items)])
+
+
 def leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and test item found in it: `doc_id` and the columns of `SCHEMA`."""
-    found = None
-    for index in indexes(items):
-        part = documents.select("doc_id", F.explode(_matches(documents, index)).alias("m")).select("doc_id", "m.*")
-        found = part if found is None else found.unionByName(part)
-    return found
+    return documents.select("doc_id", F.explode(_all_matches(documents, items)).alias("m")).select("doc_id", "m.*")
 
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no test item, with their own columns alone."""
-    for index in indexes(items):
-        documents = documents.where(F.size(_matches(documents, index)) == 0)
-    return documents
+    return documents.where(F.size(_all_matches(documents, items)) == 0)

@@ -42,3 +42,16 @@ def test_search_equals_scoring_every_item():
         for least in (0.15, 0.3):
             found = dict(index.search(words, least))
             assert sorted(found) == [n for n, s in enumerate(scores) if s >= least]
+
+
+def test_matches_do_not_depend_on_the_number_of_indexes(spark, documents, monkeypatch):
+    items = [(i, prose(100 + i, 15 + i)) for i in range(60)]
+    table = D.question_and_answer(spark.createDataFrame(items, "item_id long, text string"))
+    docs = documents([f"{prose(i, 200)} {items[i][1]} {prose(i + 1, 90)}" for i in range(0, 60, 3)])
+
+    def found():
+        return sorted((r.doc_id, r.item_id, round(r.score, 9), r.first_word, r.last_word) for r in D.leaks(docs, table).collect())
+
+    whole, split = found(), D.indexes
+    monkeypatch.setattr(D, "indexes", lambda items: split(items, 7))
+    assert len(D.indexes(table)) > 5 and len(whole) == 20 and found() == whole
