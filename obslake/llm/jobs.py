@@ -33,8 +33,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The output shard of every document."""
-    return placement.placed(_table(spark, tables_dir, "documents").select("doc_id"), "doc_id", SHARDS)
+    """Every document, whole, with its output shard."""
+    return placement.placed(_table(spark, tables_dir, "documents"), "doc_id", SHARDS)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

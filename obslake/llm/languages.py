@@ -118,14 +118,13 @@ def held_out(key: Column) -> Column:
 
 def fit(documents: DataFrame) -> Model:
     """Learn from `text` and `lang` of documents that are not held out and have both."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        documents.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang")
-        .withColumn("turn", F.row_number().over(order))
-        .where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
-        .select("doc_id", F.col("lang").alias("language"))
-    )
+    chosen = documents.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    # A language may hold most documents: the first of each of its shares, then the first of those.
+    chosen = chosen.withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(64)))
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
+    chosen = chosen.select("doc_id", F.col("lang").alias("language"))
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
@@ -154,5 +153,7 @@ def identified(documents: DataFrame) -> DataFrame:
 
 
 def accepted(documents: DataFrame) -> DataFrame:
-    """The documents that lie near a learned language, with their own columns alone."""
-    return documents.where(~language(F.col("text"), fit(documents))["rejected"])
+    """The documents that lie near a learned language, with their own columns alone; all of them when no document has a
+    language to learn from."""
+    model = fit(documents)
+    return documents.where(~language(F.col("text"), model)["rejected"]) if model.languages else documents

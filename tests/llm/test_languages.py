@@ -17,5 +17,6 @@ def test_held_out_texts_are_recognised(documents):
 
 
 def test_without_training_rows(documents):
+    assert languages.accepted(documents(["some text", None], [None, None])).count() == 2
     assert {r.lang_pred for r in languages.identified(documents(["some text"], [None])).collect()} == {"und"}
     assert languages.identified(documents([])).count() == 0

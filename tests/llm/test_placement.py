@@ -24,3 +24,15 @@ def test_bad_tables_are_refused():
         placement.lookup_table(["a"], 100)
     with pytest.raises(ValueError):
         placement.lookup_table(["a", "a"], 7)
+
+
+def test_slots_equal_a_plain_lookup(documents):
+    """Whole rows go to the shard that the table names for their key, whatever else they hold."""
+    docs = documents([f"text {i}" for i in range(500)] + [None, ""])
+    names = [f"s{i}" for i in range(7)]
+    table = placement.lookup_table(names, 101)
+    slots = {r[0]: r[1] for r in docs.select("doc_id", placement.slot(docs.doc_id, 101)).collect()}
+    rows = placement.placed(docs, "doc_id", names, 101)
+    assert set(docs.columns) <= set(rows.columns) and rows.count() == docs.count()
+    assert all(r.shard == names[table[slots[r.doc_id]]] for r in rows.collect())
+    assert rows.drop("shard", "slot").exceptAll(docs.drop("shard")).count() == 0
