@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.operators.gate import keep_where
+
 TIME = "time"
 EMPTY_INTS = "array<int>"
 
@@ -96,6 +98,25 @@ def stage_section(
     ).drop("_valid")
 
 
+def with_rejected_positions(docs: DataFrame, section: str, parse: Callable[[Column], Column], name: str) -> DataFrame:
+    """`docs` with column `section` replaced by `name`: its rejected positions, each with section, position, reason and text."""
+    others = [c for c in docs.columns if c != section]
+    # A generator between both steps: the optimizer would otherwise compute the arrays again for every position.
+    staged = keep_where(stage_section(docs, section, (), parse, others), F.lit(True) | F.col("_n_time").isNull())
+
+    def reject(pos: Column, reason: Column, raw: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), pos.alias("position"), reason.alias("reason"), raw.alias("raw"))
+
+    times = F.zip_with("_time", "_parsed", lambda text, time: F.struct(text.alias("text"), time.isNull().alias("bad")))
+    numbered = F.transform(times, lambda t, pos: reject(pos, F.when(t["bad"], "bad_time"), t["text"]))
+    bad = F.filter(numbered, lambda r: r["reason"].isNotNull())
+    repeated = F.transform("_repeats", lambda pos: reject(pos, F.lit("repeated_time"), F.get("_time", pos)))
+    beyond = F.when(F.col("_reach") > F.col("_n_time"), F.sequence(F.col("_n_time"), F.col("_reach") - 1)).otherwise(F.array().cast(EMPTY_INTS))
+    untimed = F.transform(beyond, lambda pos: reject(pos, F.lit("no_time"), F.lit(None).cast("string")))
+    none = F.array().cast("array<struct<section:string,position:int,reason:string,raw:string>>")
+    return staged.select(*others, F.concat(F.coalesce(bad, none), repeated, untimed).alias(name))
+
+
 def explode_section(
     docs: DataFrame,
     section: str,

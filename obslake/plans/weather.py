@@ -28,7 +28,7 @@ from obslake.functions.keys import date_id, datetime_id, location_id, normalized
 from obslake.functions.timeparse import strict_date, strict_local_hour
 from obslake.operators.gate import keep_where
 from obslake.operators.latest import keep_first, latest_fetch_order
-from obslake.operators.unnest import array_length, explode_section
+from obslake.operators.unnest import array_length, explode_section, with_rejected_positions
 from obslake.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
@@ -184,31 +184,14 @@ def weather_rejects(payloads: DataFrame) -> DataFrame:
 
 
 def rejects_from(parsed: DataFrame) -> DataFrame:
-    """Rejects of already parsed payloads (see `parsed_payloads`)."""
-    bad_docs = keep_where(parsed, ~F.col("valid")).select(
-        "request_id",
-        "dataset",
-        F.lit("document").alias("section"),
-        F.lit(None).cast("int").alias("position"),
-        F.lit("not_json").alias("reason"),
-        F.col("payload").alias("raw"),
-    )
-    docs = keep_where(parsed, F.col("valid"))
-    out = bad_docs
-    for section, positions in (("daily", daily_positions), ("hourly", hourly_positions)):
-        out = out.unionByName(
-            positions(docs)
-            .where(F.col("reason").isNotNull())
-            .select(
-                "request_id",
-                "dataset",
-                F.lit(section).alias("section"),
-                F.col("position").cast("int").alias("position"),
-                "reason",
-                F.when(F.col("reason") != "no_time", F.col("time_text")).alias("raw"),
-            )
-        )
-    return out.distinct()
+    """Rejects of already parsed payloads (see `parsed_payloads`), in one pass over them."""
+    rows = parsed
+    for section, parse in (("daily", strict_date), ("hourly", strict_local_hour)):
+        rows = with_rejected_positions(rows, section, parse, f"{section}_rejects")
+    kept = "array<struct<section:string,position:int,reason:string,raw:string>>"
+    whole = F.struct(F.lit("document"), F.lit(None).cast("int"), F.lit("not_json"), F.col("payload"))
+    found = F.when(F.col("valid"), F.concat("daily_rejects", "hourly_rejects")).otherwise(F.array(whole).cast(kept))
+    return rows.select("request_id", "dataset", F.inline(found)).distinct()
 
 
 def daily_candidates(payloads: DataFrame, dataset: str | None = WEATHER_ARCHIVE) -> DataFrame:
