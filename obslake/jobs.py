@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.config import SDMX_DATASET, WEATHER_ARCHIVE
-from obslake.plans import climate, coverage, demographics, forecast, hourly, ingest, legacy, model, pipelines, quality, sdmx
+from obslake.plans import climate, coverage, demographics, forecast, hourly, ingest, legacy, model, places, pipelines, quality, sdmx
 from obslake.plans import weather as W
 from obslake.sources import bronze, fetch, replay, storage, tables
 from obslake.sources import requests as R
@@ -404,6 +404,12 @@ def sdmx_bronze_landing(spark: SparkSession, tables_dir: str, lake_root: str | N
     return bronze.land(spark, tables.sdmx_payloads(spark, tables_dir), path, tables.SDMX_PAYLOADS)
 
 
+def weather_place_merge(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Yearly climate trends per geographic place, over the locations it was split into by seasonal offsets."""
+    root = lake_root or storage.fresh_lake_root(spark)
+    return places.weather_place_merge(spark, _payloads(spark, tables_dir), f"{root.rstrip('/')}/places")
+
+
 def legacy_bronze_import(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Weather responses saved as Python mappings, converted to JSON documents and landed in bronze."""
     root = lake_root or storage.fresh_lake_root(spark)

@@ -307,6 +307,11 @@ def location_dimension_from(parsed: DataFrame) -> DataFrame:
     return locs.select(location_id().alias("location_id"), *LOC)
 
 
+def archive_locations(parsed: DataFrame) -> DataFrame:
+    """Distinct location tuples of already parsed archive responses."""
+    return _valid(parsed, WEATHER_ARCHIVE).select(*LOC).distinct()
+
+
 def date_dimension(daily_fact: DataFrame) -> DataFrame:
     """Dates present in the daily fact, with calendar parts (1 = Sunday)."""
     d = F.col("date")
