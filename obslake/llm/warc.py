@@ -11,6 +11,7 @@ stored each time; an empty table gives no files and no records.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 import zlib
@@ -39,11 +40,12 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One page as a record: its payload, or a reference to the record that has the same one."""
+def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One page as a record of `date` (`yyyy-MM-ddTHH:mm:ssZ`): its payload, or a reference to the record that has the same one."""
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%") if url else f"urn:page:{page_id}",
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "X-Payload-Length": str(len(payload)),
@@ -167,6 +169,9 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 0) -> Data
     rows = rows.join(shared.where("n > 1").select("sha", "holder"), "sha", "left")
     rows = rows.select("page_id", "url", "payload", F.coalesce("holder", "page_id").alias("holder"))
 
+    # Taken once, so that a repeated task writes the same file.
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
@@ -181,7 +186,7 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 0) -> Data
 
         for batch in batches:
             for page_id, url, payload, holder in batch.itertuples(index=False):
-                held.append(member(record(page_id, url, bytes(payload), None if holder == page_id else int(holder))))
+                held.append(member(record(page_id, url, bytes(payload), None if holder == page_id else int(holder), date)))
                 size += len(held[-1])
                 if size >= ARCHIVE_BYTES:
                     yield close()

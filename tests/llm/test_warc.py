@@ -15,7 +15,7 @@ def test_pages_come_back(spark):
 
 
 def _archive(packed):
-    raw = [warc.record(i, f"http://x/{i}", f"payload {i} ".encode() * 40, None) for i in range(6)]
+    raw = [warc.record(i, f"http://x/{i}", f"payload {i} ".encode() * 40, None, "2026-01-02T03:04:05Z") for i in range(6)]
     return [warc.member(r) for r in raw] if packed else raw
 
 
@@ -56,3 +56,9 @@ def test_http_records_of_every_version_are_read():
         found = list(warc.salvage(b"".join(parts)))
         assert [type(x) for x in found] == [warc.Record, warc.Gap, warc.Record, warc.Record]
         assert warc._record_rows("a", found)[0][1] == len(b"<p>page 0</p>\r\n\r\nmore")
+
+
+def test_records_have_the_fields_that_every_record_needs():
+    head = warc.record(1, None, b"x", 2, "2026-01-02T03:04:05Z").partition(b"\r\n\r\n")[0].decode()
+    names = {line.partition(": ")[0] for line in head.split("\r\n")[1:]}
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= names and "WARC-Date: 2026-01-02T03:04:05Z" in head
