@@ -27,7 +27,7 @@ def legacy_import(spark: SparkSession, payloads: DataFrame, bronze_path: str) ->
     `payloads` stays as it is. What cannot be read is left out, and importing the result again adds nothing.
     """
     with storage.scratch(spark, f"{bronze_path.rstrip('/')}.import") as folder:
-        documents = storage.kept(converted(payloads), f"{folder}/converted")
+        documents = storage.kept(converted(payloads), f"{folder}/converted", **storage.DOCUMENTS)
         landed = bronze.land(spark, documents, bronze_path, tables.WEATHER_PAYLOADS)
         imported = landed.join(documents.select("request_id"), "request_id", "left_semi").select(*landed.columns)
         return storage.kept(W.document_parse(imported, ("payload",)), f"{bronze_path.rstrip('/')}.imported/{folder.rsplit('/', 1)[-1]}")

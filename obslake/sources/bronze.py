@@ -30,7 +30,7 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
     keys = ["request_id", "fetched_at"]
     good = staged.where(F.col("status") == 200).select(*schema.names)
     latest = good.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
-    storage.recover(spark, bronze_path, PARTITIONS)
+    storage.recover(spark, bronze_path, PARTITIONS, **storage.DOCUMENTS)
     if not storage.exists(spark, bronze_path):
         _append(good.join(latest, keys, "left_semi"), bronze_path)
         return read(spark, bronze_path, schema)
@@ -43,7 +43,8 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
         if not again.isEmpty():
             touched = landed.join(again, "request_id", "left_semi").select(*PARTITIONS).distinct()
             others = landed.join(touched, list(PARTITIONS), "left_semi").join(again, "request_id", "left_anti").select(*schema.names)
-            storage.replace(spark, others.unionByName(_one_each(good.join(again, keys, "left_semi"))), bronze_path, PARTITIONS)
+            rows = others.unionByName(_one_each(good.join(again, keys, "left_semi")))
+            storage.replace(spark, rows, bronze_path, PARTITIONS, **storage.DOCUMENTS)
         new = latest.where(F.col("held").isNull()).select(*keys)
         if not new.isEmpty():
             _append(good.join(new, keys, "left_semi"), bronze_path)
@@ -51,7 +52,8 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
 
 
 def _append(rows: DataFrame, bronze_path: str) -> None:
-    _one_each(rows).hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
+    writer = _one_each(rows).hint("rebalance", *PARTITIONS).write.options(**storage.DOCUMENTS)
+    writer.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
 
 
 def _one_each(rows: DataFrame) -> DataFrame:
