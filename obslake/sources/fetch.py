@@ -5,8 +5,9 @@ A request table (one row per request, with a `url`) is fetched inside
 bounded by the table's partition count. Each request gets up to
 `max_attempts` attempts, with exponential backoff, when the failure is worth
 retrying: a connection error, a timeout, HTTP 429 or a 5xx status. Other
-failures end at once. Every request yields exactly one row: the body (or
-null), the last status, the attempts made and the error text.
+failures end at once. The requests of a task wait for their next attempts
+together. Every request yields exactly one row: the body (or null), the last
+status, the attempts made and the error text.
 
 The transport is a plain function `(url, timeout) -> (status, body bytes)`
 that raises `OSError` for connection failures; tests pass one that replays
@@ -20,7 +21,8 @@ import http.client
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,25 +49,32 @@ def retryable(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
-def fetch_one(
-    url: str, transport: Transport, max_attempts: int, backoff: float, timeout: float
-) -> tuple[bytes | None, int | None, int, str | None]:
-    """Fetch one URL: (body, status, attempts, error)."""
-    status: int | None = None
-    error: str | None = None
+def fetch_each(
+    urls: Iterable[str], transport: Transport, max_attempts: int, backoff: float, timeout: float
+) -> Iterator[tuple[int, bytes | None, int | None, int, str | None]]:
+    """Fetch URLs one at a time: (position, body, status, attempts, error), in the order in which they are settled.
+
+    Failed requests wait for their next attempt together, while others are fetched, so a service that fails often costs a
+    task one wait for each further attempt, not one for each request.
+    """
+    waiting = [(0.0, position, url) for position, url in enumerate(urls)]
     for attempt in range(1, max_attempts + 1):
-        try:
-            status, body = transport(url, timeout)
-        except (OSError, http.client.HTTPException) as exc:
-            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-        else:
+        failed = []
+        for due, position, url in waiting:
+            time.sleep(max(0.0, due - time.monotonic()))
+            try:
+                status, body = transport(url, timeout)
+            except (OSError, http.client.HTTPException) as exc:
+                status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+            else:
+                error = f"HTTP {status}"
             if status == 200:
-                return body, status, attempt, None
-            error = f"HTTP {status}"
-        if not retryable(status) or attempt == max_attempts:
-            return None, status, attempt, error
-        time.sleep(backoff * (2 ** (attempt - 1)))
-    return None, status, max_attempts, error
+                yield position, body, status, attempt, None
+            elif not retryable(status) or attempt == max_attempts:
+                yield position, None, status, attempt, error
+            else:
+                failed.append((time.monotonic() + backoff * 2 ** (attempt - 1), position, url))
+        waiting = failed
 
 
 def fetch(
@@ -100,25 +109,19 @@ def fetch(
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        small = (batch.iloc[at : at + BATCH] for batch in batches for at in range(0, len(batch), BATCH))
-        for batch in small:
-            bodies, statuses, attempts, errors, times = [], [], [], [], []
-            for url in batch["url"]:
-                body, status, n, error = fetch_one(url, transport, max_attempts, backoff, timeout)
-                if body is not None and body_type == "text":
-                    body = body.decode("utf-8", errors="replace")
-                bodies.append(body)
-                statuses.append(status)
-                attempts.append(n)
-                errors.append(error)
-                times.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-            out = batch.copy()
-            out[body_name] = bodies
-            out["status"] = pd.array(statuses, dtype="Int32")
-            out["attempts"] = pd.array(attempts, dtype="Int32")
-            out["error"] = errors
-            out["fetched_at"] = pd.to_datetime(times)
-            yield out
+        for batch in batches:
+            settled = fetch_each(batch["url"], transport, max_attempts, backoff, timeout)
+            while some := [(*result, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for result in islice(settled, BATCH)]:
+                positions, bodies, statuses, attempts, errors, times = zip(*some)
+                if body_type == "text":
+                    bodies = [body if body is None else body.decode("utf-8", errors="replace") for body in bodies]
+                out = batch.iloc[list(positions)].copy()
+                out[body_name] = bodies
+                out["status"] = pd.array(statuses, dtype="Int32")
+                out["attempts"] = pd.array(attempts, dtype="Int32")
+                out["error"] = errors
+                out["fetched_at"] = pd.to_datetime(times)
+                yield out
 
     if partitions is None:
         try:
