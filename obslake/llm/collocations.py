@@ -4,16 +4,16 @@ A phrase counts when it occurs often enough, and scores high when it occurs abou
 corpus occur once or twice, so counting all of them by name would move more data than the texts hold. Instead:
 
 1. Words are counted by name.
-2. A sieve counts phrases by a 50-bit hash. Different phrases may share a hash, so its counts are never too low: whatever falls
-   below the threshold can be left out, and so can every phrase around it.
-   The sieve also keeps, for each hash, a hint at one place where the phrase stands, so it need be read there only.
-3. The phrases that remain are the candidates. They are put into double-array tries of at most `PHRASES` each, which is what
-   bounds a broadcast, and each trie goes over all texts once: numpy moves the state of every text position one step at a time
-   and counts the accepting states. The sums over all tasks are exact.
-4. Where a hash occurs more often than the phrases found for it, another phrase shares it. Those few are counted by name.
+2. A sieve counts phrases by a hash of `KEY_BITS`. Different phrases may share a hash, so its counts are never too low:
+   whatever falls below the threshold can be left out. Of the frequent hashes only a bitmap goes to the tasks, whose size does
+   not depend on the texts.
+3. One more pass takes the places where a phrase may be frequent, with the words that follow there. These windows are dealt by
+   their first two words to double-array tries of about `PHRASES` phrases each. A trie has all windows with its phrases, and
+   walking them through it counts the phrases of every length by name. The counts are exact: what the bitmap lets through
+   without need is dropped here.
 
-Phrases do not cross punctuation or line ends. Only ASCII letters are lower-cased. Every further trie costs two more passes
-over the texts; nothing is ever left out.
+Phrases do not cross punctuation or line ends. Only ASCII letters are lower-cased. The texts are read three times, however many
+tries there are; nothing is ever left out.
 
 Defined results for odd input: a null text is empty; a null language is `und`; repeated rows count again; equal scores are
 ordered by count, then by the phrase's bytes; an empty table gives no phrase; columns other than `text` and `lang` are ignored.
@@ -21,10 +21,9 @@ ordered by count, then by the phrase's bytes; an empty table gives no phrase; co
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby, islice, repeat
-from operator import itemgetter
+from itertools import count, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -39,19 +38,19 @@ from obslake.llm.staging import staged
 LEAST, LONGEST, LISTED = 10, 3, 2000
 #: Share of a phrase's occurrences, in percent, that must lie in a longer phrase for the shorter one to go.
 INSIDE = 50
-#: Most phrases in a trie, about; the sieve's hashes are dealt evenly to as many tries as that takes.
-PHRASES = 1_500_000
-#: Phrases whose counts are summed together.
-BLOCK = 4096
+#: Phrases in a trie, about; there are as many tries as that takes, each a group of its own.
+PHRASES = 100_000
 #: Steps that a trie takes for a word: more of them leave each state fewer successors, which packs the trie closer.
 DIGITS = 3
 #: Parts of the sieve that are summed apart. A part must fit a task; give more parts for more than some terabytes of text.
 PARTS_BITS = 10
+#: Bits of a phrase's hash, and of its place in the bitmap of frequent hashes (32 MB).
+KEY_BITS, MAP_BITS = PARTS_BITS + 32, 28
 
 MARK = b"."
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + MARK * 9)
-#: Bytes of text, words of a vocabulary and hashes that a task works on at a time.
-CHUNK, WORDS, KEYS = 2_000_000, 200_000, 4_000_000
+#: Bytes of text, words of all vocabularies and phrases that a task works on at a time.
+CHUNK, WORDS, KEYS = 1_000_000, 200_000, 2_000_000
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -87,85 +86,72 @@ class _Vocabulary:
         return self.hashes
 
 
-def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Vocabulary, np.ndarray]]:
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Vocabulary, np.ndarray | None]]:
+    """Texts as numbers of their words. A vocabulary that will not be used again comes once more, without numbers."""
     known: dict[str, _Vocabulary] = {}
     for lang, words in _texts(batches):
-        if lang not in known or len(known[lang].ids) > WORDS:
+        if lang not in known:
             known[lang] = _Vocabulary(lang)
         yield known[lang], np.pad(known[lang].numbers(words), 1)
+        if sum(len(v.ids) for v in known.values()) > WORDS:
+            yield from zip(known.values(), repeat(None))
+            known = {}
+    yield from zip(known.values(), repeat(None))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word, and of all words of a language under a null word, as far as a task holds them."""
     schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
-    seen: dict[str, tuple[_Vocabulary, np.ndarray]] = {}
-
-    def counted(vocabulary: _Vocabulary, n: np.ndarray) -> pa.RecordBatch:
-        words = pa.array([None, *(w.decode() for w in islice(vocabulary.ids, 1, len(n)))], pa.string())
-        n[0] = n[1:].sum()
-        return pa.RecordBatch.from_arrays([pa.array([vocabulary.lang] * len(n), pa.string()), words, pa.array(n)], schema=schema)
-
+    seen: dict[str, np.ndarray] = {}
     for vocabulary, numbers in _numbered(batches):
-        before = seen.get(vocabulary.lang)
-        if before is not None and before[0] is not vocabulary:
-            yield counted(*before)
-            before = None
-        n = np.bincount(numbers, minlength=len(vocabulary.ids))
-        if before is not None:
-            n[: len(before[1])] += before[1]
-        seen[vocabulary.lang] = vocabulary, n
-    for vocabulary, n in seen.values():
-        yield counted(vocabulary, n)
-
-
-KEY_BITS, AROUND_BITS = PARTS_BITS + 40, 8
-
-
-def _phrases(numbers: np.ndarray, hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each phrase length the places where a phrase starts and its keys: the hash of the phrase, then a few bits that
-    depend on the words around that place. `numbers` starts and ends with a mark; `bits` of the hash are used."""
+        before = seen.pop(vocabulary.lang, np.zeros(0, np.int64))
+        if numbers is not None:
+            seen[vocabulary.lang] = n = np.bincount(numbers, minlength=len(vocabulary.ids))
+            n[: len(before)] += before
+        else:
+            words = pa.array([None, *(w.decode() for w in islice(vocabulary.ids, 1, None))], pa.string())
+            before[0] = before[1:].sum()
+            yield pa.RecordBatch.from_arrays([pa.array([vocabulary.lang] * len(words), pa.string()), words, pa.array(before)], schema=schema)
+
+
+def _phrases(numbers: np.ndarray, hashes: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each phrase length the places where a phrase starts and the hashes of the phrases. `numbers` starts and ends with a
+    mark; `bits` of the hash are used."""
     unused = np.uint64(KEY_BITS - bits)
-    one, two, rest = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(64 - AROUND_BITS)
+    one, two = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
     places = np.flatnonzero(numbers)
     keys = hashes[numbers[places]]
     for length in range(2, LONGEST + 1):
         last = numbers[places + length - 1]
         places, keys, last = places[last > 0], keys[last > 0], last[last > 0]
         keys = (keys ^ (keys >> np.uint64(31))) * one + hashes[last]
-        mixed = (keys ^ (keys >> np.uint64(32))) * two >> np.uint64(64 - KEY_BITS) >> unused << unused
-        around = (hashes[numbers[places - 1]] * np.uint64(3) + hashes[numbers[places + length]]) * one >> rest
-        yield length, places, mixed << np.uint64(AROUND_BITS) | around
-
-
-def _runs(keys: np.ndarray) -> np.ndarray:
-    """Where each phrase starts among ascending keys; the key there has the lowest surroundings."""
-    hashes = keys >> np.uint64(AROUND_BITS)
-    return np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        yield places, (keys ^ (keys >> np.uint64(32))) * two >> np.uint64(64 - KEY_BITS) >> unused << unused
 
 
 def _sieve_counts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """A task's phrases by parts of the sieve: the lower bits of their keys and their counts."""
-    schema = pa.schema([("part", pa.int32()), ("high", pa.binary()), ("low", pa.binary()), ("counts", pa.binary())])
+    """A task's phrases by parts of the sieve: the lower bits of their hashes and their counts."""
+    schema = pa.schema([("part", pa.int32()), ("low", pa.binary()), ("counts", pa.binary())])
     held: list[np.ndarray] = []
 
     def summed() -> pa.RecordBatch:
         keys = np.concatenate(held)
         held.clear()
         keys.sort()
-        first = _runs(keys)
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         n, keys = np.diff(first, append=len(keys)), keys[first]
         # A count takes one byte, so a high one becomes several entries of 255 and the rest.
         entries = (n + 254) // 255
         keys, counts = np.repeat(keys, entries), np.full(entries.sum(), 255, np.uint8)
         counts[np.cumsum(entries) - 1] = n - 255 * (entries - 1)
-        parts = (keys >> np.uint64(KEY_BITS + AROUND_BITS - PARTS_BITS)).astype(np.int32)
+        parts = (keys >> np.uint64(KEY_BITS - PARTS_BITS)).astype(np.int32)
         edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
-        columns = (keys >> np.uint64(16)).astype(np.uint32), keys.astype(np.uint16), counts
+        columns = keys.astype(np.uint32), counts
         rows = [(parts[a], *(c[a:b].tobytes() for c in columns)) for a, b in zip(edges[:-1], edges[1:])]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     for vocabulary, numbers in _numbered(batches):
-        held += [keys for _, _, keys in _phrases(numbers, vocabulary.hashed(), bits) if len(keys)]
+        if numbers is not None:
+            held += [keys for _, keys in _phrases(numbers, vocabulary.hashed(), bits) if len(keys)]
         if sum(map(len, held)) > KEYS:
             yield summed()
     if held:
@@ -173,44 +159,63 @@ def _sieve_counts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.R
 
 
 def _frequent_keys(least: int):
-    """The keys of one part of the sieve that occur `least` times, each with its lowest surroundings."""
+    """One part of the bitmap: the hashes that occur `least` times, and how many they are."""
 
     def summed(rows: pa.Table) -> pa.Table:
-        kinds = ("high", np.uint32), ("low", np.uint16), ("counts", np.uint8)
-        high, low, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in kinds)
-        keys = high.astype(np.uint64) << np.uint64(16) | low
+        keys, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("low", np.uint32), ("counts", np.uint8)))
         order = np.argsort(keys)
-        keys, first = keys[order], _runs(keys[order])
-        n = np.add.reduceat(n[order].astype(np.int64), first)
-        part = rows["part"][0].as_py() << KEY_BITS + AROUND_BITS - PARTS_BITS
-        return pa.table({"key": keys[first[n >= least]].astype(np.int64) + part, "n": n[n >= least]})
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        frequent = keys[first[np.add.reduceat(n[order], first, dtype=np.int64) >= least]]
+        bits = np.zeros(1 << MAP_BITS - PARTS_BITS, bool)
+        bits[frequent >> np.uint32(KEY_BITS - MAP_BITS)] = True
+        return pa.table({"part": rows["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()], "n": [len(frequent)]})
 
     return summed
 
 
-def _read(wanted: np.ndarray, bits: int, ignored: int = 0):
-    """The phrases with a key in `wanted` (ascending): their keys, texts and occurrences in that place.
+def _windows(frequent: np.ndarray, bits: int, tries: int):
+    """The places of a task's texts where a phrase may be frequent: the words there, as many as may be a frequent phrase, and how
+    often they stand so. Each row has those of one language for one trie, a line each."""
+    schema = pa.schema([("trie", pa.int32()), ("lang", pa.string()), ("windows", pa.string()), ("counts", pa.binary())])
 
-    A key names the surroundings in which its phrase is to be read, so that not every task reports every phrase; without its
-    last `ignored` bits, all surroundings count.
-    """
-    quick = np.zeros(1 << 24, bool)
-    quick[wanted >> AROUND_BITS & 0xFFFFFF] = True
-    schema = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+    def summed(vocabulary: _Vocabulary, held: list[np.ndarray]) -> pa.RecordBatch:
+        # Equal windows get one number, a word at a time.
+        words = np.concatenate(held, axis=1)
+        held.clear()
+        which, first = np.zeros(words.shape[1], np.int64), np.zeros(0, np.int64)
+        for column in words:
+            _, first, which = np.unique(which << 32 | column, return_index=True, return_inverse=True)
+        n, words = np.bincount(which).astype(np.uint32), words[:, first]
+        hashes = vocabulary.hashed()
+        trie = (hashes[words[0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[words[1]] >> np.uint64(20)) % np.uint64(tries)
+        order = np.argsort(trie)
+        trie, n, words = trie[order].astype(np.int32), n[order], words[:, order]
+        names = pa.array([None, *islice(vocabulary.ids, 1, None)], pa.binary()).cast(pa.string())
+        lines = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in words), " ", null_handling="skip")
+        edges = np.flatnonzero(np.diff(trie, prepend=-1, append=-1))
+        windows = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), lines), "\n")
+        counts = pa.array([n[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(trie[edges[:-1]]), pa.array([vocabulary.lang] * len(counts), pa.string()), windows, counts], schema=schema)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = defaultdict(list)
         for vocabulary, numbers in _numbered(batches):
-            words, phrases = list(vocabulary.ids), Counter()
-            for length, places, keys in _phrases(numbers, vocabulary.hashed(), bits):
-                keys = keys.astype(np.int64) >> ignored << ignored
-                hit = np.flatnonzero(quick[keys >> AROUND_BITS & 0xFFFFFF])
-                at = np.minimum(np.searchsorted(wanted, keys[hit]), len(wanted) - 1)
-                hit = hit[wanted[at] == keys[hit]]
-                phrases.update((k, *numbers[p : p + length].tolist()) for k, p in zip(keys[hit].tolist(), places[hit]))
-            if phrases:
-                texts = [b" ".join([words[w] for w in phrase]).decode() for _, *phrase in phrases]
-                columns = [k for k, *_ in phrases], [vocabulary.lang] * len(texts), texts, list(phrases.values())
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            own = held[vocabulary.lang]
+            if numbers is not None:
+                words = np.zeros((LONGEST, len(numbers)), np.int32)
+                for length, (places, keys) in enumerate(_phrases(numbers, vocabulary.hashed(), bits), 2):
+                    at = keys >> np.uint64(KEY_BITS - MAP_BITS)
+                    places = places[frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0]
+                    # A frequent phrase starts with frequent phrases, so a place that failed before fails for good.
+                    places = places[words[length - 2, places] > 0] if length > 2 else places
+                    for word in range(length):
+                        words[word, places] = numbers[places + word]
+                own.append(words[:, words[0] > 0])
+            if own and (numbers is None or sum(w.shape[1] for w in own) > KEYS // 2):
+                if any(w.shape[1] for w in own):
+                    yield summed(vocabulary, own)
+                own.clear()
 
     return found
 
@@ -253,20 +258,6 @@ class Trie:
         order = np.argsort(states)
         self.ends, self.phrases = states[order].astype(np.int32), self.phrases[order]
 
-    def __getstate__(self) -> dict:
-        """Only the slots in use travel to the tasks."""
-        used = np.flatnonzero(self.check != -1).astype(np.int32)
-        arrays = {"used": used, "base": self.base[used], "check": self.check[used], "slots": len(self.check)}
-        return {k: v for k, v in self.__dict__.items() if k != "_random"} | arrays
-
-    def __setstate__(self, state: dict) -> None:
-        used, slots = state.pop("used"), state.pop("slots")
-        for name, free in (("base", 0), ("check", -1)):
-            array = np.full(slots, free, np.int32)
-            array[used] = state[name]
-            state[name] = array
-        self.__dict__.update(state)
-
     def _digit(self, words: np.ndarray, step: int) -> np.ndarray:
         return words // self.digits ** (DIGITS - 1 - step) % self.digits
 
@@ -312,60 +303,52 @@ class Trie:
 
     def accepted(self, lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
         """States of all phrases of two or more words in a text, by advancing every position at once."""
+        for _, states in self.walked(lang, words, np.arange(len(words))):
+            yield states
+
+    def walked(self, lang: str, words: list[bytes], places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For two words and more: which of `places` start so many words that the trie knows, and the states they lead to."""
         numbers = np.fromiter(map(self.words.get(lang, {}).get, words, repeat(0)), np.int64, len(words))
-        places = np.flatnonzero(numbers)
-        states = np.zeros(len(places), np.int64)
+        which, states = np.arange(len(places)), np.zeros(len(places), np.int64)
         for length in range(LONGEST):
-            inside = places + length < len(numbers)
-            places, states = places[inside], states[inside]
-            word = numbers[places + length]
+            inside = places[which] + length < len(numbers)
+            which, states = which[inside], states[inside]
+            word = numbers[places[which] + length]
             for step in range(DIGITS):
                 following = self.base[states] + self._digit(word, step)
                 fits = (self.check[following] == states) & (word > 0)
-                places, states, word = places[fits], following[fits], word[fits]
+                which, states, word = which[fits], following[fits], word[fits]
             if length:
-                yield states
-
-
-def _phrase_counts(trie: Trie):
-    """Occurrences of the trie's phrases in the texts of a task, as arrays over `BLOCK` phrases each."""
-    schema = pa.schema([("block", pa.int32()), ("counts", pa.binary())])
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held = np.zeros(len(trie.ends), np.int64), []
-
-        def add() -> None:
-            states, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            place = np.minimum(np.searchsorted(trie.ends, states), len(total) - 1)
-            ends = trie.ends[place] == states  # other states are only on the way to a phrase
-            total[place[ends]] += n[ends]
-
-        for lang, words in _texts(batches):
-            held += trie.accepted(lang, words)
-            if sum(map(len, held)) > KEYS // 4:
-                add()
-        if held:
-            add()
-        blocks = [total[at : at + BLOCK].tobytes() for at in range(0, len(total), BLOCK)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], schema=schema)
+                yield which, states
+
+
+def _phrase_counts(least: int):
+    """The phrases that the windows of one trie start with, if they occur `least` times."""
+
+    def counted(rows: pa.Table) -> pa.Table:
+        found = []
+        for lang in pc.unique(rows["lang"]).to_pylist():
+            own = rows.filter(pc.equal(rows["lang"], lang))
+            windows = pc.split_pattern(own["windows"].combine_chunks(), "\n").flatten()
+            n = np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32)
+            parts = pc.split_pattern(pc.unique(windows), " ")
+            starts = [pc.binary_join(pc.list_slice(parts, 0, length), " ") for length in range(2, LONGEST + 1)]
+            phrases = pc.unique(pa.chunked_array(starts))
+            trie = Trie(pa.table({"id": np.arange(len(phrases)), "lang": pa.array([lang] * len(phrases), pa.string()), "phrase": phrases}))
+            total = np.zeros(len(phrases), np.int64)
+            for at in range(0, len(windows), KEYS // 8):
+                words = pc.split_pattern(windows[at : at + KEYS // 8], " ")
+                ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False) + 1)
+                text = b" . ".join(windows[at : at + KEYS // 8].cast(pa.binary()).to_pylist()).split()
+                for which, states in trie.walked(lang, text, np.concatenate([[0], ends[:-1]])):
+                    np.add.at(total, trie.phrases[np.searchsorted(trie.ends, states)], n[at + which])
+            often = np.flatnonzero(total >= least)
+            found.append(pa.table({"lang": pa.array([lang] * len(often), pa.string()), "phrase": phrases.take(pa.array(often)), "n": total[often]}))
+        return pa.concat_tables(found)
 
     return counted
 
 
-def _summed(phrases: np.ndarray):
-    """The sum of all tasks' counts for each phrase id, from blocks in order; one block is held at a time."""
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = ((block, counts) for batch in batches for block, counts in zip(*(c.to_pylist() for c in batch.columns)))
-        for block, group in groupby(arrays, key=itemgetter(0)):
-            total = sum(np.frombuffer(counts, np.int64) for _, counts in group)
-            yield pa.RecordBatch.from_arrays([pa.array(phrases[block * BLOCK :][: len(total)]), pa.array(total)], schema=schema)
-
-    return summed
-
-
 def _texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
 
@@ -382,34 +365,14 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, bits: int = KEY_BITS
     `bits` is the length of the sieve's hashes; it changes the work, never the result.
     """
     documents = _texts_of(documents)
-    sieve = documents.mapInArrow(lambda batches: _sieve_counts(batches, bits), "part int, high binary, low binary, counts binary")
-    keys = staged(sieve.groupBy("part").applyInArrow(_frequent_keys(least), "key bigint, n bigint"), "phrase-keys")
-    tries = -(-keys.count() // PHRASES)
-    counts = documents.sparkSession.createDataFrame([], "lang string, phrase string, n bigint")
-    text = "key bigint, lang string, phrase string, n bigint"
-    for i in range(tries):
-        edges = [(j << KEY_BITS + AROUND_BITS) // tries for j in (i, i + 1)]
-        own = keys.where((F.col("key") >= edges[0]) & (F.col("key") < edges[1]))
-        read = documents.mapInArrow(_read(_ascending(own), bits), text).select("key", "lang", "phrase").distinct()
-        phrases = staged(read.withColumn("id", F.xxhash64("lang", "phrase")), "phrases")
-        trie = Trie(phrases.select("id", "lang", "phrase").toArrow())
-        blocks = documents.mapInArrow(_phrase_counts(trie), "block int, counts binary").repartition("block").sortWithinPartitions("block")
-        n = blocks.mapInArrow(_summed(trie.phrases), "id bigint, n bigint")
-        named = staged(phrases.join(n, "id"), "phrase-counts")
-        counts = counts.unionByName(named.where(F.col("n") >= least).select("lang", "phrase", "n"))
-
-        known = named.groupBy("key").agg(F.sum("n").alias("known"))
-        shared = own.join(known, "key", "left").where(F.col("n") - F.coalesce("known", F.lit(0)) >= least)
-        shared = _ascending(shared.select((F.shiftright("key", AROUND_BITS) * (1 << AROUND_BITS)).alias("key")))
-        if len(shared):
-            others = documents.mapInArrow(_read(shared, bits, AROUND_BITS), text).join(named, ["lang", "phrase"], "left_anti")
-            others = others.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            counts = counts.unionByName(others)
-    return counts
-
-
-def _ascending(keys: DataFrame) -> np.ndarray:
-    return np.unique(keys.select("key").toArrow()["key"].to_numpy())
+    sieve = documents.mapInArrow(lambda batches: _sieve_counts(batches, bits), "part int, low binary, counts binary")
+    parts = sieve.groupBy("part").applyInArrow(_frequent_keys(least), "part int, bits binary, n bigint").toArrow()
+    frequent = np.zeros((1 << PARTS_BITS, 1 << MAP_BITS - PARTS_BITS - 3), np.uint8)
+    for part, row in zip(parts["part"].to_pylist(), parts["bits"]):
+        frequent[part] = np.frombuffer(row.as_buffer(), np.uint8)
+    tries = max(1, -(-(pc.sum(parts["n"]).as_py() or 0) // PHRASES))
+    windows = documents.mapInArrow(_windows(frequent.ravel(), bits, tries), "trie int, lang string, windows string, counts binary")
+    return windows.groupBy("trie").applyInArrow(_phrase_counts(least), "lang string, phrase string, n bigint")
 
 
 def collocations(documents: DataFrame, least: int = LEAST, listed: int = LISTED) -> DataFrame:

@@ -60,6 +60,18 @@ def test_equals_a_plain_count(spark, documents, monkeypatch, phrases):
         assert len(got) == len(set(got)) and set(got) == plain(rows, least, listed)
 
 
+def test_texts_are_read_as_often_for_many_tries_as_for_one(documents, monkeypatch):
+    docs = documents([t for t, _ in sample(5)])
+    passes, read = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, *args: passes.append(1) or read(self, *args))
+    found = []
+    for phrases in (2_000_000, 20):
+        monkeypatch.setattr(C, "PHRASES", phrases)
+        passes.clear()
+        found.append(({tuple(r) for r in C.phrase_counts(docs).collect()}, len(passes)))
+    assert found[0] == found[1] and len(found[0][0]) > 300
+
+
 def test_phrases_that_share_a_hash_are_all_counted(documents):
     rows = sample(9)
     docs = documents([t for t, _ in rows], ["en"] * len(rows)).repartition(4)
