@@ -41,16 +41,20 @@ def error_pairs(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame
     """Each forecast hour that has an archived reading, with its temperature error `err`.
 
     Archive rows of one place and hour (several offsets or elevations) are
-    averaged first, so each forecast hour pairs once.
+    averaged first, so each forecast hour pairs once. Archived hours outside the time that a place has forecasts for are left
+    out before that, where they lie; one row per place tells this time.
     """
+    fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull()).select(
+        *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
+    )
+    spans = fc.groupBy(*[F.col(c).alias(f"_{c}") for c in PLACE]).agg(F.min("datetime").alias("_since"), F.max("datetime").alias("_until"))
+    within = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE] + [F.col("datetime").between(F.col("_since"), F.col("_until"))]
     archive = (
         keep_where(hourly_fact, F.col("temperature_2m").isNotNull())
+        .join(F.broadcast(spans), within, "left_semi")
         .groupBy(*PLACE, "datetime")
         .agg(F.avg("temperature_2m").alias("archive"))
     )
-    fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull()).select(
-        *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
-    )
     cond = [fc[c].eqNullSafe(archive[c]) for c in (*PLACE, "datetime")]
     return fc.join(archive, cond, "inner").select(*[fc[c] for c in (*PLACE, "datetime", "lead_day")], (F.col("forecast") - F.col("archive")).alias("err"))
 

@@ -6,7 +6,8 @@ import datetime as dt
 import json
 
 
-from obslake.plans import quality
+from obslake.plans import forecast, quality
+from obslake.plans import weather as W
 from obslake.sources import tables
 from tests.samples import SAMPLE_DOCS
 
@@ -31,3 +32,19 @@ def test_revisions_read_each_response_once(spark):
     found = {(str(r.date), r.measure): (r.n_versions, r.earliest_value, r.latest_value) for r in got.collect()}
     assert found == {("2024-01-01", "rain_sum"): (3, 1.0, 0.0), ("2024-01-02", "rain_sum"): (2, None, None)}
     assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_archived_hours_without_forecasts_are_not_paired(spark):
+    hours = lambda first, n: [(first + dt.timedelta(hours=i)).strftime("%Y-%m-%dT%H:%M") for i in range(n)]
+    archive = {"hourly": {"time": hours(dt.datetime(2024, 1, 1), 400), "temperature_2m": [float(i) for i in range(400)]}}
+    issued = {"hourly": {"time": hours(dt.datetime(2024, 1, 3), 24), "temperature_2m": [50.0] * 24}}
+    payloads = responses(
+        spark,
+        [
+            ("a", "weather_archive", "2024", archive, dt.datetime(2026, 1, 1)),
+            ("f", "weather_forecast", "2024-01-03", issued, dt.datetime(2026, 1, 1)),
+        ],
+    )
+    pairs = forecast.error_pairs(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))
+    assert sorted(r.err for r in pairs.collect()) == [50.0 - i for i in range(71, 47, -1)]
+    assert "LeftSemi" in pairs._jdf.queryExecution().optimizedPlan().toString()
