@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
+from pyspark.sql import functions as F
 
 from obslake.plans import forecast, quality
 from obslake.plans import weather as W
 from obslake.sources import tables
+from obslake.streaming import weather as streams
 from tests.samples import SAMPLE_DOCS
 
 PLACE = {k: v for k, v in SAMPLE_DOCS[0].items() if k not in ("daily", "hourly")}
@@ -48,3 +51,13 @@ def test_archived_hours_without_forecasts_are_not_paired(spark):
     pairs = forecast.error_pairs(W.weather_forecast_hourly(payloads), W.weather_hourly_fact(payloads))
     assert sorted(r.err for r in pairs.collect()) == [50.0 - i for i in range(71, 47, -1)]
     assert "LeftSemi" in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_year_of_a_site_is_one_partition_of_a_streamed_fact(spark, scratch_dir):
+    days = [f"2024-{month:02}-15" for month in range(1, 13)]
+    document = {"daily": {"time": days, "rain_sum": [1.0] * 12}}
+    responses(spark, [("a", "weather_archive", "2024", document, dt.datetime(2026, 1, 1))]).write.parquet(f"{scratch_dir}/landing")
+    names = [f"{scratch_dir}/{n}" for n in ("landing", "fact", "rejects", "checkpoint")]
+    streams.daily_fact_stream(spark, *names).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/fact").select(F.countDistinct("date")).first()[0] == 12
+    assert len(glob.glob(f"{scratch_dir}/fact/**/*.parquet", recursive=True)) == 1
