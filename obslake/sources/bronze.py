@@ -26,36 +26,43 @@ def land(spark: SparkSession, staged: DataFrame, bronze_path: str, schema: T.Str
     """Land the successful rows of `staged` (columns as `schema`) at `bronze_path` and return all landed responses.
 
     Of several responses to a request the latest stays. Only keys are compared; the text of a response moves when it is written.
+    The keys are stored first: joins with them are then planned by their size, not by that of the texts they come from.
     """
     keys = ["request_id", "fetched_at"]
     good = staged.where(F.col("status") == 200).select(*schema.names)
-    latest = good.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
+    fetches = good.groupBy(*keys).agg(F.count("*").alias("copies"))
+    latest = fetches.groupBy("request_id").agg(F.max(F.struct("fetched_at", "copies")).alias("last")).select("request_id", "last.*")
     storage.recover(spark, bronze_path, PARTITIONS, **storage.DOCUMENTS)
-    if not storage.exists(spark, bronze_path):
-        _append(good.join(latest, keys, "left_semi"), bronze_path)
-        return read(spark, bronze_path, schema)
     with storage.scratch(spark, f"{bronze_path.rstrip('/')}.landing") as folder:
+        if not storage.exists(spark, bronze_path):
+            _append(_one_each(good, storage.kept(latest, f"{folder}/latest")), bronze_path)
+            return read(spark, bronze_path, schema)
         landed = read(spark, bronze_path, schema)
         held = landed.select("request_id", F.col("fetched_at").alias("held"))
         latest = latest.join(held, "request_id", "left").where(F.col("held").isNull() | (F.col("fetched_at") > F.col("held")))
         latest = storage.kept(latest, f"{folder}/latest")
-        again = latest.where(F.col("held").isNotNull()).select(*keys)
+        again = latest.where(F.col("held").isNotNull()).select(*keys, "copies")
         if not again.isEmpty():
             touched = landed.join(again, "request_id", "left_semi").select(*PARTITIONS).distinct()
             others = landed.join(touched, list(PARTITIONS), "left_semi").join(again, "request_id", "left_anti").select(*schema.names)
-            rows = others.unionByName(_one_each(good.join(again, keys, "left_semi")))
+            rows = others.unionByName(_one_each(good, again))
             storage.replace(spark, rows, bronze_path, PARTITIONS, **storage.DOCUMENTS)
-        new = latest.where(F.col("held").isNull()).select(*keys)
+        new = latest.where(F.col("held").isNull()).select(*keys, "copies")
         if not new.isEmpty():
-            _append(good.join(new, keys, "left_semi"), bronze_path)
+            _append(_one_each(good, new), bronze_path)
     return read(spark, bronze_path, schema)
 
 
 def _append(rows: DataFrame, bronze_path: str) -> None:
-    writer = _one_each(rows).hint("rebalance", *PARTITIONS).write.options(**storage.DOCUMENTS)
+    writer = rows.hint("rebalance", *PARTITIONS).write.options(**storage.DOCUMENTS)
     writer.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
 
 
-def _one_each(rows: DataFrame) -> DataFrame:
-    """Rows that share a request and fetch time are copies of one response."""
-    return rows.dropDuplicates(["request_id"])
+def _one_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` fetches (`request_id`, `fetched_at`, `copies`) among `rows`, one row each.
+
+    Rows that share a request and fetch time are copies of one response; only those that have copies are compared.
+    """
+    keys = ["request_id", "fetched_at"]
+    single = rows.join(wanted.where(F.col("copies") == 1), keys, "left_semi")
+    return single.unionByName(rows.join(wanted.where(F.col("copies") > 1), keys, "left_semi").dropDuplicates(["request_id"]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from obslake.functions.keys import fold_negative_zero
 from obslake.functions.url import decoded_query_param, query_param
 from obslake.operators.latest import keep_first, latest_fetch_order
+from obslake.sources import storage
 
 Service = Callable[[DataFrame], DataFrame]
 
@@ -43,7 +44,9 @@ def weather(stored: DataFrame, every_issue: bool = False) -> Service:
         known = good.select("request_id", "fetched_at", "dataset", "chunk", *asked_place()).join(asked, keys, "left_semi")
         if not every_issue:
             known = keep_first(known, keys, latest_fetch_order())
-        return good.join(known.select("request_id").distinct(), "request_id", "left_semi")
+        # Stored first, the ids are known to be few beside the responses, whose texts then stay where they are.
+        ids = storage.kept(known.select("request_id").distinct(), f"{storage.fresh_lake_root(requests.sparkSession)}/answers")
+        return good.join(ids, "request_id", "left_semi")
 
     return answer
 

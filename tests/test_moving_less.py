@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obslake.plans import forecast, quality
 from obslake.plans import weather as W
-from obslake.sources import tables
+from obslake.sources import bronze, replay, tables
 from obslake.streaming import weather as streams
 from tests.samples import SAMPLE_DOCS
 
@@ -53,6 +53,30 @@ def test_archived_hours_without_forecasts_are_not_paired(spark):
     assert "LeftSemi" in pairs._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_stored_answers_stay_where_they_are(spark):
+    """Only ids are sent to the responses, even when the tables they are found in are too large for that."""
+    document = {"daily": {"time": ["2024-01-01"]}}
+    stored = responses(spark, [(f"r{n}", "weather_archive", "2024", document, dt.datetime(2026, 1, 1, 0, n % 60, n // 60)) for n in range(600)])
+    requests = stored.limit(1).select("request_id", "dataset", "chunk", "url")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20000)
+        answers = replay.weather(stored)(requests)
+        assert "SortMergeJoin" not in answers._jdf.queryExecution().executedPlan().toString()
+        assert [r.request_id for r in answers.collect()] == ["r599"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_copies_of_a_response_land_once(spark, scratch_dir):
+    document = {"daily": {"time": ["2024-01-01"]}}
+    row = lambda i, day: (i, "weather_archive", "2024", document, dt.datetime(2026, 1, day))
+    rows = responses(spark, [row("a", 1), row("a", 2), row("a", 2), row("b", 1), row("c", 3), row("c", 3)])
+    for _ in range(2):
+        landed = bronze.land(spark, rows, f"{scratch_dir}/bronze", tables.WEATHER_PAYLOADS)
+        assert sorted((r.request_id, r.fetched_at.day) for r in landed.collect()) == [("a", 2), ("b", 1), ("c", 3)]
+
+
 def test_a_year_of_a_site_is_one_partition_of_a_streamed_fact(spark, scratch_dir):
     days = [f"2024-{month:02}-15" for month in range(1, 13)]
     document = {"daily": {"time": days, "rain_sum": [1.0] * 12}}
