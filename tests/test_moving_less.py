@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obslake.plans import forecast, quality
 from obslake.plans import weather as W
-from obslake.sources import bronze, replay, tables
+from obslake.sources import bronze, replay, storage, tables
 from obslake.streaming import weather as streams
 from tests.samples import SAMPLE_DOCS
 
@@ -85,3 +85,10 @@ def test_a_year_of_a_site_is_one_partition_of_a_streamed_fact(spark, scratch_dir
     streams.daily_fact_stream(spark, *names).awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/fact").select(F.countDistinct("date")).first()[0] == 12
     assert len(glob.glob(f"{scratch_dir}/fact/**/*.parquet", recursive=True)) == 1
+
+
+def test_a_table_of_many_small_partitions_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(60).select(F.col("id").alias("location_id"), F.lit(1.0).alias("rain"))
+    storage.write_table(rows, f"{scratch_dir}/gold", ("location_id",))
+    files = [f.rsplit("/", 1)[-1] for f in glob.glob(f"{scratch_dir}/gold/*/*.parquet")]
+    assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 1
