@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from obslake.plans import forecast, quality
+from obslake.plans import forecast, hourly, quality
 from obslake.plans import weather as W
 from obslake.sources import bronze, replay, storage, tables
 from obslake.streaming import weather as streams
@@ -92,3 +92,16 @@ def test_a_table_of_many_small_partitions_is_written_by_several_tasks(spark, scr
     storage.write_table(rows, f"{scratch_dir}/gold", ("location_id",))
     files = [f.rsplit("/", 1)[-1] for f in glob.glob(f"{scratch_dir}/gold/*/*.parquet")]
     assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 1
+
+
+def test_series_are_sorted_once_to_fill_their_gaps(spark):
+    readings = {"hourly": {"time": ["2024-01-01T00:00", "2024-01-01T03:00"], "temperature_2m": [1.0, 4.0]}}
+    fact = W.weather_hourly_fact(responses(spark, [("a", "weather_archive", "2024", readings, dt.datetime(2026, 1, 1))])).localCheckpoint()
+    got = hourly.hourly_gap_interpolation(fact)
+    assert [(r.datetime.hour, r.temperature_2m, r.filled) for r in got.orderBy("datetime").collect()] == [
+        (0, 1.0, False),
+        (1, 2.0, True),
+        (2, 3.0, True),
+        (3, 4.0, False),
+    ]
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
