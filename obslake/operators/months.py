@@ -47,11 +47,14 @@ def _time(month: Column, hour: Column) -> Column:
     return first + F.make_dt_interval(hours=hour.cast("int"))
 
 
-def latest_hours(docs: DataFrame, keys: Sequence[str], order: Sequence[Column], time_name: str, measures: Sequence[str]) -> DataFrame:
+def latest_hours(
+    docs: DataFrame, keys: Sequence[str], order: Sequence[Column], time_name: str, measures: Sequence[str], within: DataFrame | None = None
+) -> DataFrame:
     """One row per `keys` and time, from the first document in `order` that has a reading then.
 
     `docs` comes from `unnest.stage_section`, for times in whole minutes. The result has its carried columns, the time as
-    `time_name` and the `measures`.
+    `time_name` and the `measures`. `within` tells the time that is asked for: some of the `keys`, `since` and `until`, one row
+    for each of their values. Months outside are left out where they lie, the others stay whole.
     """
     carried = [c for c in docs.columns if not c.startswith("_")]
     # A generator between both steps: the optimizer would otherwise compute the arrays again for every position.
@@ -81,6 +84,13 @@ def latest_hours(docs: DataFrame, keys: Sequence[str], order: Sequence[Column],
         *[of_month(f"_m_{name}").alias(f"_{name}") for name in measures],
     )
 
+    if within is not None:
+        named = within.select([F.col(c).alias(f"_of_{c}") for c in within.columns])
+        number = lambda time: F.year(time) * 12 + F.month(time) - 1
+        asked = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in within.columns if c in keys]
+        asked.append(F.floor(F.col("_month") / 60).between(number("_of_since"), number("_of_until")))
+        months = months.join(F.broadcast(named), asked, "left_semi")
+
     documents = Window.partitionBy(*keys, "_month").orderBy(*order)
     all_of_month = documents.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     months = months.withColumn("_shared", F.count(F.lit(1)).over(all_of_month) > 1)

@@ -37,6 +37,12 @@ def forecast_latest_per_hour(forecast_hourly: DataFrame) -> DataFrame:
     return latest.select(*LATEST_COLUMNS)
 
 
+def covered(forecast_hourly: DataFrame) -> DataFrame:
+    """The time from the first to the last hour that each place has forecast temperatures for."""
+    fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull())
+    return fc.groupBy(*PLACE).agg(F.min("datetime").alias("since"), F.max("datetime").alias("until"))
+
+
 def error_pairs(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame:
     """Each forecast hour that has an archived reading, with its temperature error `err`.
 
@@ -47,7 +53,7 @@ def error_pairs(forecast_hourly: DataFrame, hourly_fact: DataFrame) -> DataFrame
     fc = keep_where(forecast_hourly, F.col("temperature_2m").isNotNull()).select(
         *PLACE, "datetime", "lead_day", F.col("temperature_2m").alias("forecast")
     )
-    spans = fc.groupBy(*[F.col(c).alias(f"_{c}") for c in PLACE]).agg(F.min("datetime").alias("_since"), F.max("datetime").alias("_until"))
+    spans = covered(forecast_hourly).select([F.col(c).alias(f"_{c}") for c in (*PLACE, "since", "until")])
     within = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE] + [F.col("datetime").between(F.col("_since"), F.col("_until"))]
     archive = (
         keep_where(hourly_fact, F.col("temperature_2m").isNotNull())

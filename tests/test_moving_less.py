@@ -105,3 +105,20 @@ def test_series_are_sorted_once_to_fill_their_gaps(spark):
         (3, 4.0, False),
     ]
     assert got._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+
+
+def test_months_without_forecasts_are_left_out_of_the_readings(spark):
+    times = ["2024-01-31T23:00", "2024-02-01T00:00", "2024-02-29T23:00", "2024-03-01T00:00"]
+    archive = {"hourly": {"time": times, "temperature_2m": [1.0, 2.0, 3.0, 4.0]}}
+    issued = {"hourly": {"time": ["2024-02-10T00:00", "2024-02-29T23:00"], "temperature_2m": [5.0, 5.0]}}
+    payloads = responses(
+        spark,
+        [
+            ("a", "weather_archive", "2024", archive, dt.datetime(2026, 1, 1)),
+            ("f", "weather_forecast", "2024-02-10", issued, dt.datetime(2026, 1, 1)),
+        ],
+    )
+    forecasts = W.weather_forecast_hourly(payloads)
+    readings = W.weather_hourly_fact(payloads, forecast.covered(forecasts))
+    assert sorted(r.temperature_2m for r in readings.collect()) == [2.0, 3.0]
+    assert [r.err for r in forecast.error_pairs(forecasts, readings).collect()] == [2.0]
