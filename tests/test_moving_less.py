@@ -122,3 +122,18 @@ def test_months_without_forecasts_are_left_out_of_the_readings(spark):
     readings = W.weather_hourly_fact(payloads, forecast.covered(forecasts))
     assert sorted(r.temperature_2m for r in readings.collect()) == [2.0, 3.0]
     assert [r.err for r in forecast.error_pairs(forecasts, readings).collect()] == [2.0]
+
+
+def test_parsed_responses_are_stored_as_numbers(spark, scratch_dir):
+    document = {
+        "daily": {"time": ["2024-01-01", "2024-01-01", "2024-02-30"], "rain_sum": [1.5, 2.5, 3.5]},
+        "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], "temperature_2m": [1.0, 4.0, 9.0]},
+    }
+    payloads = responses(spark, [("a", "weather_archive", "2024", document, dt.datetime(2026, 1, 1))])
+    staged = storage.kept(W.staged_documents(W.parsed_payloads(payloads)), f"{scratch_dir}/staged", **storage.DOCUMENTS)
+    assert not [f.name for s in ("daily", "hourly") for f in staged.schema[s].dataType if "string" in f.dataType.simpleString()]
+    rows = lambda df, want: sorted(map(tuple, df.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    assert rows(W.staged_daily_fact(staged), W.weather_daily_fact(payloads))
+    assert rows(W.staged_hourly_fact(staged), W.weather_hourly_fact(payloads))
+    reasons = [("daily", 1, "repeated_time"), ("daily", 2, "bad_time"), ("hourly", 2, "no_time")]
+    assert sorted((r.section, r.position, r.reason) for r in W.staged_rejects(staged).collect()) == reasons
